@@ -103,3 +103,54 @@ def extract_subdistritos(spark: SparkSession, tables: str) -> DataFrame:
 def extract_populacao(spark: SparkSession, tables: str) -> DataFrame:
     """Population series, one wide text row per place, without country and region totals."""
     return extract_entity(read_respostas(spark, tables), "populacao")
+
+
+def _duck_path(keys) -> str:
+    return "$" + "".join(f'."{k}"' for k in keys)
+
+
+def _used_sql(entidade: str) -> str:
+    return f"""used as (
+  select * from (
+    select r.*, row_number() over (partition by url, pagina order by recebido_em desc, resposta_id desc) as rn
+    from respostas r
+    where entidade = '{entidade}' and status = 200 and json_valid(corpo) and json_type(corpo) = 'ARRAY') t
+  where rn = 1),
+elements as (select unnest(from_json(corpo, '["JSON"]')) as el from used)"""
+
+
+def extract_sql(ent: Entity | str) -> str:
+    """Reference SQL (DuckDB JSON functions) for an entity's extraction."""
+    ent = entity(ent) if isinstance(ent, str) else ent
+    if ent.name == "populacao":
+        cols = ",\n  ".join(
+            f"json_extract_string(s, '{_duck_path(c.path)}') as {c.name}" for c in ent.columns)
+        return f"""with {_used_sql(ent.name)},
+res as (select unnest(from_json(json_extract(el, '$.resultados'), '["JSON"]')) as r from elements
+        where json_type(el, '$.resultados') = 'ARRAY'),
+ser as (select unnest(from_json(json_extract(r, '$.series'), '["JSON"]')) as s from res
+        where json_type(r, '$.series') = 'ARRAY')
+select {cols}
+from ser
+where json_extract_string(s, '$.localidade.nivel.id') is null
+   or json_extract_string(s, '$.localidade.nivel.id') not in ('N1', 'N2')"""
+    cols = []
+    for c in ent.columns:
+        p = _duck_path(c.path)
+        if c.dtype == BIGINT:
+            cols.append(f"case when json_type(el, '{p}') in ('BIGINT', 'UBIGINT') "
+                        f"then cast(json_extract(el, '{p}') as bigint) end as {c.name}")
+        else:
+            cols.append(f"json_extract_string(el, '{p}') as {c.name}")
+    return f"with {_used_sql(ent.name)}\nselect " + ",\n  ".join(cols) + "\nfrom elements"
+
+
+# Reference SQL of each entity's extraction.
+EXTRACT_REGIOES_SQL = extract_sql("regioes")
+EXTRACT_ESTADOS_SQL = extract_sql("estados")
+EXTRACT_INTERMEDIARIAS_SQL = extract_sql("intermediarias")
+EXTRACT_IMEDIATAS_SQL = extract_sql("imediatas")
+EXTRACT_MUNICIPIOS_SQL = extract_sql("municipios")
+EXTRACT_DISTRITOS_SQL = extract_sql("distritos")
+EXTRACT_SUBDISTRITOS_SQL = extract_sql("subdistritos")
+EXTRACT_POPULACAO_SQL = extract_sql("populacao")
