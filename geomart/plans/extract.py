@@ -114,7 +114,8 @@ def _used_sql(entidade: str) -> str:
   select * from (
     select r.*, row_number() over (partition by url, pagina order by recebido_em desc, resposta_id desc) as rn
     from respostas r
-    where entidade = '{entidade}' and status = 200 and json_valid(corpo) and json_type(corpo) = 'ARRAY') t
+    where entidade = '{entidade}' and status = 200
+      and case when json_valid(corpo) then json_type(corpo) = 'ARRAY' else false end) t
   where rn = 1),
 elements as (select unnest(from_json(corpo, '["JSON"]')) as el from used)"""
 
