@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from geomart.functions.json import get_bigint, get_text
 from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
-from geomart.plans.entities import BIGINT, POPULATION_YEARS, TOTAL_LEVEL_IDS, Entity, entity
+from geomart.plans.entities import BIGINT, TOTAL_LEVEL_IDS, Entity, entity
 from geomart.sources.tables import read_respostas
 
 
@@ -33,20 +33,25 @@ def population_series(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return out.select(*keep, F.explode(ser).alias("elemento"))
 
 
-def flatten_records(elements: DataFrame, ent: Entity | str, keep: tuple[str, ...] = (),
-                    years=POPULATION_YEARS) -> DataFrame:
-    """Flat rows from body elements (column ``elemento``) of one entity."""
+def records(elements: DataFrame, ent: Entity | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The entity's records as ``elemento``: body elements, or population series without totals."""
     ent = entity(ent) if isinstance(ent, str) else ent
-    if ent.name == "populacao":
-        series = population_series(elements, keep)
-        level = get_text(F.col("elemento"), ("localidade", "nivel", "id"))
-        series = series.where(level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS))
-        cols = [get_text(F.col("elemento"), ("localidade", "id")).alias("localidade_id"),
-                get_text(F.col("elemento"), ("localidade", "nivel", "nome")).alias("localidade_nivel_nome"),
-                get_text(F.col("elemento"), ("localidade", "nome")).alias("localidade_nome"),
-                *(get_text(F.col("elemento"), ("serie", str(y))).alias(f"serie_{y}") for y in years)]
-        return series.select(*keep, *cols)
-    return elements.select(*keep, *_columns(F.col("elemento"), ent))
+    if ent.name != "populacao":
+        return elements.select(*keep, "elemento")
+    series = population_series(elements, keep)
+    level = get_text(F.col("elemento"), ("localidade", "nivel", "id"))
+    return series.where(level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS))
+
+
+def record_columns(ent: Entity | str) -> list:
+    """The flat contract columns read from a record ``elemento`` by JSON path."""
+    ent = entity(ent) if isinstance(ent, str) else ent
+    return _columns(F.col("elemento"), ent)
+
+
+def flatten_records(elements: DataFrame, ent: Entity | str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flat rows from body elements (column ``elemento``) of one entity."""
+    return records(elements, ent, keep).select(*keep, *record_columns(ent))
 
 
 def extract_entity(respostas: DataFrame, ent: Entity | str, keep_page: bool = False) -> DataFrame:
