@@ -43,9 +43,9 @@ def used_exchanges(respostas: DataFrame, entidade: str | None = None) -> DataFra
             .drop("_ordem", "_utilizavel"))
 
 
-def body_elements(used: DataFrame) -> DataFrame:
+def body_elements(used: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per top-level element of each used body, with its 0-based position."""
-    return (used.select("resposta_id", "entidade", "url", "pagina", "chave_pai",
+    return (used.select("resposta_id", "entidade", "url", "pagina", "chave_pai", *extra,
                         F.posexplode("_itens").alias("posicao", "elemento")))
 
 
