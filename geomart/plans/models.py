@@ -68,13 +68,19 @@ def fato_populacao_municipio_from(populacao: DataFrame, years=POPULATION_YEARS)
 
 
 class Marts:
-    """Staging tables, dimensions and facts built lazily from a folder of flat tables."""
+    """Staging tables, dimensions and facts built lazily from the flat tables.
 
-    def __init__(self, spark: SparkSession, tables: str):
+    ``tables`` is a folder of ``<name>.parquet`` tables, or a function from a table
+    name to its DataFrame (for example a loaded raw table store).
+    """
+
+    def __init__(self, spark: SparkSession, tables):
         self.spark = spark
         self.tables = tables
 
     def flat(self, name: str) -> DataFrame:
+        if callable(self.tables):
+            return self.tables(name)
         return read_flat(self.spark, self.tables, name)
 
     def stg(self, name: str) -> DataFrame:
