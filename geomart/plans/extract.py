@@ -33,14 +33,41 @@ def population_series(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     return out.select(*keep, F.explode(ser).alias("elemento"))
 
 
-def records(elements: DataFrame, ent: Entity | str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The entity's records as ``elemento``: body elements, or population series without totals."""
+def records(elements: DataFrame, ent: Entity | str, keep: tuple[str, ...] = (), with_totals: bool = False) -> DataFrame:
+    """The entity's records as ``elemento``: body elements, or population series.
+
+    Population totals (country and regions) are dropped, unless ``with_totals``
+    keeps them with ``_linha`` false (they count as records but give no flat row).
+    """
     ent = entity(ent) if isinstance(ent, str) else ent
     if ent.name != "populacao":
-        return elements.select(*keep, "elemento")
+        out = elements.select(*keep, "elemento")
+        return out.withColumn("_linha", F.lit(True)) if with_totals else out
     series = population_series(elements, keep)
     level = get_text(F.col("elemento"), ("localidade", "nivel", "id"))
-    return series.where(level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS))
+    row = level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS)
+    if with_totals:
+        return series.withColumn("_linha", row)
+    return series.where(row)
+
+
+_NO_SERIES = "cast(array() as array<variant>)"
+_SERIES = ("flatten(transform(try_variant_get(elemento, '$.resultados', 'array<variant>'), "
+           f"r -> coalesce(try_variant_get(r, '$.series', 'array<variant>'), {_NO_SERIES})))")
+
+
+def entity_records(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records of every entity at once: body elements, or population series elements.
+
+    One projection serves all entities: population elements expand to their
+    ``resultados[].series[]`` elements, the others stay as they are. ``_linha`` is
+    false for the population totals, which are records but give no flat row.
+    """
+    pop = F.col("entidade") == "populacao"
+    recs = elements.select("entidade", *keep, F.explode(
+        F.when(pop, F.expr(_SERIES)).otherwise(F.array(F.col("elemento")))).alias("elemento"))
+    level = get_text(F.col("elemento"), ("localidade", "nivel", "id"))
+    return recs.withColumn("_linha", ~pop | level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS))
 
 
 def record_columns(ent: Entity | str) -> list:

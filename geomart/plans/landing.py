@@ -25,9 +25,9 @@ from geomart.functions.text import nfc, trim_ws
 from geomart.operators.quality import duplicate_stats
 from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
 from geomart.plans.entities import BIGINT, ENTITIES, HIERARCHY, POPULACAO, Entity, entity
-from geomart.plans.extract import record_columns, records
+from geomart.plans.extract import entity_records, record_columns, records
 from geomart.plans.models import dimension, fato_populacao, staging, staging_populacao
-from geomart.session import shared_dir
+from geomart.session import concurrently, shared_dir
 from geomart.sources.tables import TableStore, read_flat, read_respostas
 
 ENTITY_ORDER = ("regioes", "estados", "intermediarias", "imediatas", "municipios", "distritos", "subdistritos",
@@ -40,14 +40,28 @@ def expected_type(ent: Entity, dtype: str) -> str:
 
 
 def staged_extraction(respostas: DataFrame, ent: Entity) -> DataFrame:
-    """Flat rows plus ``_tipos``, the JSON type of each contract field (null when absent).
+    """One entity's flat rows plus ``_tipos`` (JSON type per contract field) and ``_linha``."""
+    recs = records(body_elements(used_exchanges(respostas, ent.name)), ent, with_totals=True)
+    return staged_columns(recs, ent)
+
+
+def staged_columns(recs: DataFrame, ent: Entity) -> DataFrame:
+    """Flat columns, field types and the row flag from records (``elemento``, ``_linha``).
 
     Flattening and type detection come from one pass over the parsed records, so
     the gate and the landing file read the same rows.
     """
-    recs = records(body_elements(used_exchanges(respostas, ent.name)), ent)
-    types = F.array(*[json_type(field(F.col("elemento"), c.path)) for c in ent.columns])
-    return recs.select(*record_columns(ent), types.alias("_tipos"))
+    return recs.select(*record_columns(ent), field_types(ent).alias("_tipos"), "_linha")
+
+
+def field_types(ent: Entity):
+    """The JSON type at each contract field of a record ``elemento``, as an array."""
+    return F.array(*[json_type(field(F.col("elemento"), c.path)) for c in ent.columns])
+
+
+def flat_rows(staged: DataFrame) -> DataFrame:
+    """The landing rows of a staged extraction (population totals excluded)."""
+    return staged.where(F.col("_linha")).drop("_tipos", "_linha")
 
 
 def field_type_counts(staged: DataFrame, ent: Entity) -> DataFrame:
@@ -58,18 +72,20 @@ def field_type_counts(staged: DataFrame, ent: Entity) -> DataFrame:
             .groupBy("campo", "tipo").agg(F.count(F.lit(1)).alias("n")))
 
 
-def dominant_types(counts: DataFrame, ent: Entity) -> DataFrame:
-    """Per contract field: expected, dominant type (ties alphabetical), its count, others, verdict."""
-    spark = counts.sparkSession
-    fields = spark.createDataFrame([(ent.name, c.name, i, expected_type(ent, c.dtype))
-                                    for i, c in enumerate(ent.columns)],
-                                   "entidade string, campo string, ordem int, esperado string")
+def _field_list(spark: SparkSession, ents) -> DataFrame:
+    return spark.createDataFrame([(e.name, c.name, i, expected_type(e, c.dtype))
+                                  for e in ents for i, c in enumerate(e.columns)],
+                                 "entidade string, campo string, ordem int, esperado string")
+
+
+def _dominant(counts: DataFrame, fields: DataFrame, keys: list[str]) -> DataFrame:
+    """Dominant type per field from ``(keys..., tipo, n)`` counts; fields without values included."""
     order = F.struct((-F.col("n")).alias("neg"), F.col("tipo"))
-    per_field = counts.groupBy("campo").agg(
+    per_field = counts.groupBy(*keys).agg(
         F.min_by("tipo", order).alias("dominante"),
         F.min_by("n", order).alias("contagem"),
         F.sum("n").alias("total"))
-    out = fields.join(per_field, "campo", "left")
+    out = fields.join(per_field, keys, "left")
     return out.select("entidade", "campo", "esperado", "dominante",
                       F.coalesce(F.col("contagem"), F.lit(0)).cast("bigint").alias("contagem"),
                       F.coalesce(F.col("total") - F.col("contagem"), F.lit(0)).cast("bigint").alias("outros"),
@@ -77,12 +93,40 @@ def dominant_types(counts: DataFrame, ent: Entity) -> DataFrame:
                       "ordem")
 
 
+def dominant_types(counts: DataFrame, ent: Entity) -> DataFrame:
+    """Per contract field of one entity: expected and dominant type (ties alphabetical), counts, verdict."""
+    return _dominant(counts.withColumn("entidade", F.lit(ent.name)),
+                     _field_list(counts.sparkSession, [ent]), ["entidade", "campo"])
+
+
+def record_field_types(recs: DataFrame, ents) -> DataFrame:
+    """``(entidade, campo, tipo)`` for every contract field of every record of ``recs``.
+
+    The field list depends on the record's entity, chosen by a CASE over the
+    entity, so one pass over the records serves every entity.
+    """
+    pairs = None
+    for e in ents:
+        arr = F.array(*[F.struct(F.lit(c.name).alias("campo"),
+                                 json_type(field(F.col("elemento"), c.path)).alias("tipo")) for c in e.columns])
+        cond = F.col("entidade") == e.name
+        pairs = F.when(cond, arr) if pairs is None else pairs.when(cond, arr)
+    return recs.select("entidade", F.inline(pairs))
+
+
 def dq_dominant_type(spark: SparkSession, tables: str) -> DataFrame:
-    """Most common JSON type of every contract field of every entity's used responses."""
-    respostas = read_respostas(spark, tables)
-    frames = [dominant_types(field_type_counts(staged_extraction(respostas, e), e), e) for e in
-              (ENTITIES[n] for n in ENTITY_ORDER)]
-    return reduce(DataFrame.unionByName, frames).drop("ordem")
+    """Most common JSON type of every contract field of every entity's used responses.
+
+    Records are the object elements of the used bodies; for the population series,
+    every series element, totals included. One scan, one parse and two small
+    aggregations cover all eight entities.
+    """
+    ents = [ENTITIES[n] for n in ENTITY_ORDER]
+    recs = entity_records(body_elements(used_exchanges(read_respostas(spark, tables))))
+    counts = (record_field_types(recs, ents).where(F.col("tipo").isNotNull())
+              .groupBy("entidade", "campo", "tipo").agg(F.count(F.lit(1)).alias("n")))
+    fields = F.broadcast(_field_list(spark, ents))
+    return _dominant(counts, fields, ["entidade", "campo"]).orderBy("entidade", "ordem").drop("ordem")
 
 
 def gate(staged: DataFrame, ent: Entity) -> dict:
@@ -91,8 +135,7 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
     Fails: no rows; a contract field no record fills; a field whose dominant JSON
     type is unexpected. Warns: rows null in every column; repeated rows.
     """
-    flat = staged.drop("_tipos")
-    stats = duplicate_stats(flat).first()
+    stats = duplicate_stats(flat_rows(staged)).first()
     types = dominant_types(field_type_counts(staged, ent), ent).collect()
     falhas = 1 if stats["linhas"] == 0 else 0
     for t in types:
@@ -126,22 +169,40 @@ class LandingArea:
         df = self.files.read(name, schema=ent.schema)
         return df.select(*[F.col(c).cast(ent.schema[c].dataType) for c in ent.column_names])
 
-    def stage(self, respostas: DataFrame, ent: Entity) -> DataFrame:
-        """Write the entity's staged extraction once, cutting the lineage back to the bodies."""
+    def stage_records(self, respostas: DataFrame) -> str:
+        """Parse every used body once and store the records of all entities, by entity.
+
+        One scan of the exchange log and one shuffle by page serve all eight
+        entities; the stored VARIANT records also cut the lineage back to the bodies.
+        """
+        path = f"{self.work}/registros/{uuid.uuid4().hex}"
+        (entity_records(body_elements(used_exchanges(respostas)))
+         .write.partitionBy("entidade").parquet(path))
+        return path
+
+    def stage(self, records_path: str, ent: Entity) -> DataFrame:
+        """Write one entity's flat rows and field types from the stored records."""
+        recs = self.spark.read.parquet(records_path).where(F.col("entidade") == ent.name)
         path = f"{self.work}/{ent.name}/{uuid.uuid4().hex}"
-        staged_extraction(respostas, ent).write.parquet(path)
+        staged_columns(recs, ent).write.parquet(path)
         return self.spark.read.parquet(path)
 
     def refresh(self, respostas: DataFrame, entities=ENTITY_ORDER) -> DataFrame:
-        """Extract, gate and land each entity; one failing entity stops no other."""
-        results = []
-        for name in entities:
+        """Extract, gate and land each entity; one failing entity stops no other.
+
+        Entities are independent, so their jobs are submitted side by side.
+        """
+        records_path = self.stage_records(respostas)
+
+        def one(name):
             ent = entity(name)
-            staged = self.stage(respostas, ent)
+            staged = self.stage(records_path, ent)
             verdict = gate(staged, ent)
             if verdict["aprovado"]:
-                self.files.write(name, staged.drop("_tipos"))
-            results.append(verdict)
+                self.files.write(name, flat_rows(staged))
+            return verdict
+
+        results = concurrently(one, entities)
         self._report_failures(respostas)
         return self.spark.createDataFrame(results, REFRESH_SCHEMA)
 
@@ -174,13 +235,13 @@ class Warehouse:
 
     def load(self, read_landing, entities=ENTITY_ORDER) -> DataFrame:
         """Replace each raw table with its landing rows; returns the row count read back."""
-        rows = []
-        for name in entities:
+        def one(name):
             ent = entity(name)
             df = read_landing(name).select(*[F.col(c).cast(ent.schema[c].dataType) for c in ent.column_names])
             self.raw.write(name, df)
-            rows.append((name, self.raw.read(name).count()))
-        return self.spark.createDataFrame(rows, "tabela string, linhas bigint")
+            return (name, self.raw.read(name).count())
+
+        return self.spark.createDataFrame(concurrently(one, entities), "tabela string, linhas bigint")
 
     def build(self) -> DataFrame:
         """Store staging tables, then define dimensions and the fact as views over them.
@@ -188,22 +249,26 @@ class Warehouse:
         A model that fails is reported with a null count; the models reading it are
         skipped and keep their previous definitions; the others still build.
         """
-        rows, built = [], {}
-        for name in ENTITY_ORDER:
+        built = {}
+
+        def stage(name):
             model = f"stg_{name}"
             try:
                 raw = self.raw.read(name)
                 stg = staging_populacao(raw) if name == "populacao" else staging(raw, name)
                 self.models.write(model, stg)
                 stored = self.models.read(model)
-                stored.createOrReplaceTempView(model)
                 built[name] = stored
-                rows.append((model, stored.count()))
+                return (model, stored.count())
             except Exception:
-                rows.append((model, None))
-        for ent in HIERARCHY:
-            rows.append(self._view(ent.mart, lambda e=ent: dimension(built[e.name], e), ent.name in built))
-        rows.append(self._view("fato_populacao", lambda: fato_populacao(built["populacao"]), "populacao" in built))
+                return (model, None)
+
+        rows = concurrently(stage, ENTITY_ORDER)
+        for name, df in built.items():
+            df.createOrReplaceTempView(f"stg_{name}")
+        views = [(ent.mart, lambda e=ent: dimension(built[e.name], e), ent.name in built) for ent in HIERARCHY]
+        views.append(("fato_populacao", lambda: fato_populacao(built["populacao"]), "populacao" in built))
+        rows += concurrently(lambda v: self._view(*v), views)
         return self.spark.createDataFrame(rows, "modelo string, linhas bigint")
 
     def _view(self, name, define, parent_ok):
@@ -258,17 +323,19 @@ def upsert_landing(spark: SparkSession, tables: str, root: str | None = None) ->
     """Merge each entity's current extraction into its landed table by id, replacing it atomically."""
     respostas = read_respostas(spark, tables)
     area = LandingArea(spark, root or _run_root(spark, "upsert"), previous=tables)
-    rows = []
-    for name in ENTITY_ORDER:
+    records_path = area.stage_records(respostas)
+    def one(name):
         ent = entity(name)
-        current = area.stage(respostas, ent).drop("_tipos")
+        current = flat_rows(area.stage(records_path, ent))
         landed = area.read(name)
         merged, counts = merge_by_id(current, landed, ent)
         area.files.write(name, merged)
         c = counts.first()
         n = area.read(name).count()
         kept = n - current.count()
-        rows.append((name, n, int(c["inseridas"]), int(c["atualizadas"]), kept))
+        return (name, n, int(c["inseridas"]), int(c["atualizadas"]), kept)
+
+    rows = concurrently(one, ENTITY_ORDER)
     return spark.createDataFrame(rows, "entidade string, linhas bigint, inseridas bigint, atualizadas bigint, "
                                        "mantidas bigint")
 

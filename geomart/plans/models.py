@@ -57,11 +57,11 @@ def fato_populacao(stg_populacao: DataFrame, level: str = LEVEL_STATE, years=POP
 def fato_populacao_municipio_from(populacao: DataFrame, years=POPULATION_YEARS) -> DataFrame:
     """Municipality-by-year facts from the valid cells only (digits after trimming)."""
     rows = populacao.where(F.col("localidade_nivel_nome") == F.lit(LEVEL_MUNICIPALITY))
-    rows = rows.where(F.col("localidade_id").rlike("^[0-9]+$"))
+    rows = rows.where(F.col("localidade_id").rlike("^[0-9]+$") & F.col("localidade_id").try_cast("bigint").isNotNull())
     long = unpivot_years(rows, ["localidade_id", "localidade_nome"], years)
     value = digits_value(F.col("valor"))
     return (long.where(value.isNotNull())
-            .select(F.col("localidade_id").cast("bigint").alias("id_municipio"),
+            .select(F.col("localidade_id").try_cast("bigint").alias("id_municipio"),
                     F.col("localidade_nome").alias("nome_municipio"),
                     F.col("ano"),
                     value.alias("populacao")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI casts (strict integer casts fail
@@ -48,3 +51,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if not current:
         spark.sparkContext.setCheckpointDir(fallback)
     return shared_dir(spark)
+
+
+def concurrently(fn: Callable, items: Iterable, max_workers: int = 8) -> list:
+    """Run ``fn`` over independent items from driver threads, results in item order.
+
+    Each call submits its own Spark jobs; running them side by side keeps the
+    executors busy while one item's small jobs wait on another's.
+    """
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
+        return list(pool.map(fn, items))

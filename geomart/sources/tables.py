@@ -55,9 +55,10 @@ def _new_version() -> str:
 class TableStore:
     """Versioned tables under ``root`` with an append-only commit log.
 
-    ``write`` stores a DataFrame in ``<root>/<name>/v=<version>`` and then appends one
-    commit record to ``<root>/_commits``; ``read`` returns the newest committed
-    version. Until a table has a committed version, ``read`` falls back to the flat
+    ``write`` stores a DataFrame in ``<root>/<name>/v=<version>`` and then writes one
+    commit record to its own folder ``<root>/_commits/tabela=<name>/versao=<version>``
+    (distinct folders, so concurrent writers never share a job's temporary files);
+    ``read`` returns the newest committed version. Until a table has a committed version, ``read`` falls back to the flat
     table of the same name under ``fallback`` (for example the previous refresh).
     """
 
@@ -78,17 +79,18 @@ class TableStore:
         if self.fmt == "json":
             writer = writer.option("ignoreNullFields", False)
         writer.save(path)
-        record = self.spark.createDataFrame(
-            [(name, version, path, self.fmt)], "tabela string, versao string, caminho string, formato string")
-        record.coalesce(1).write.mode("append").partitionBy("tabela").json(self._commits)
+        record = self.spark.createDataFrame([(path, self.fmt)], "caminho string, formato string")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/tabela={name}/versao={version}")
         return path
 
     def current_path(self, name: str) -> str | None:
         try:
-            log = self.spark.read.schema("versao string, caminho string, tabela string").json(self._commits)
+            log = (self.spark.read.option("basePath", self._commits)
+                   .schema("caminho string, formato string, versao string")
+                   .json(f"{self._commits}/tabela={name}"))
+            row = log.agg(F.max_by("caminho", "versao").alias("p")).first()
         except Exception:
             return None
-        row = log.where(F.col("tabela") == name).agg(F.max_by("caminho", "versao").alias("p")).first()
         return row["p"] if row else None
 
     def exists(self, name: str) -> bool:
