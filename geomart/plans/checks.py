@@ -255,3 +255,52 @@ def dq_report(spark: SparkSession, tables: str, entidades=LANDING_TABLES) -> Dat
         contract = [(f.name, f.dataType) for f in ent.schema.fields]
         frames.append(gate_report(read_flat(spark, tables, name), name, contract))
     return _union(frames)
+
+
+TEST_WAREHOUSE_SQL = MARTS_SQL + ",\nnn as (\n" + CHECK_NOT_NULL_SQL[len(MARTS_SQL):] + "\n)\n" + """
+select modelo, coluna, 'not_null' as teste, nulos as violacoes, nulos = 0 as aprovado from nn
+union all
+""" + "\nunion all\n".join(
+    f"select '{model}', '{col}', 'unique', count(*), count(*) = 0 from "
+    f"(select {col} from {model} where {col} is not null group by {col} having count(*) > 1)"
+    for model, col in UNIQUE_TESTS) + "\nunion all\n" + "\nunion all\n".join(
+    f"select '{c}', '{col}', 'relationships', count(*), count(*) = 0 from {c} "
+    f"where {col} is not null and {col} not in (select {pcol} from {p} where {pcol} is not null)"
+    for c, col, p, pcol in RELATIONSHIP_TESTS)
+
+_WS_SQL = r"[\s\x{0B}\x{85}\p{Z}]"
+
+TEXT_ANOMALIES_SQL = "select * from (\n" + "\nunion all\n".join(
+    f"select '{t}' as tabela, '{c}' as coluna, '{d}' as defeito, count(*) filter (where {c} is not null and ({cond})) "
+    f"as linhas from {t}"
+    for t, c in NAME_COLUMNS
+    for d, cond in (
+        ("espacos", f"regexp_replace({c}, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g') <> {c}"),
+        ("nao_nfc", f"nfc_normalize({c}) <> {c}"),
+        ("mojibake", f"regexp_matches({c}, '[ÃÂ][\\x{{80}}-\\x{{BF}}]')"),
+        ("interrogacao", f"contains({c}, '¿')"),
+        ("maiusculas", f"length(regexp_replace({c}, '[^\\p{{L}}]', '', 'g')) >= 2 "
+                       f"and not regexp_matches({c}, '\\p{{Ll}}')"),
+        ("longo", f"length({c}) > 100"))) + "\n) where linhas > 0"
+
+
+def _dq_report_sql() -> str:
+    parts = []
+    for name in LANDING_TABLES:
+        cols = ENTITIES[name].column_names
+        all_null = " and ".join(f"{c} is null" for c in cols)
+        parts.append(f"select '{name}' as entidade, 'vazio' as verificacao, null as coluna, 'erro' as severidade, "
+                     f"case when count(*) = 0 then 1 else 0 end as falhas from {name}")
+        parts.append(f"select '{name}', 'linhas_nulas', null, 'aviso', count(*) filter (where {all_null}) from {name}")
+        parts.append(f"select '{name}', 'duplicadas', null, 'aviso', "
+                     f"count(*) - (select count(*) from (select distinct * from {name})) from {name}")
+        for c in cols:
+            parts.append(f"select '{name}', 'coluna', '{c}', 'erro', 0")
+            parts.append(f"select '{name}', 'tipo', '{c}', 'erro', case when count({c}) = 0 then 1 else 0 end "
+                         f"from {name}")
+    body = "\nunion all\n".join(parts)
+    return (f"select entidade, verificacao, coluna, severidade, cast(falhas as bigint) as falhas, "
+            f"falhas = 0 or severidade = 'aviso' as aprovado from (\n{body}\n)")
+
+
+DQ_REPORT_SQL = _dq_report_sql()

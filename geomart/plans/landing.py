@@ -377,3 +377,58 @@ def landing_changes(spark: SparkSession, tables: str) -> DataFrame:
     frames = [name_changes(extract_entity(respostas, n), read_flat(spark, tables, n), entity(n))
               for n in CHANGE_ENTITIES]
     return reduce(DataFrame.unionByName, frames)
+
+
+def _landing_changes_sql() -> str:
+    from geomart.plans.extract import extract_sql
+    trim = "nfc_normalize(regexp_replace({c}, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+|[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+$', '', 'g'))"
+    parts = []
+    for name in CHANGE_ENTITIES:
+        ent = entity(name)
+        idc, namec = ent.columns[0].name, ent.columns[1].name
+        nome = trim.format(c=namec)
+        parts.append(f"""select '{name}' as entidade, id,
+       case when max(a) is null then 'removido' when max(b) is null then 'novo'
+            when max(case when a is null or b is null then 1 end) = 1 then 'renomeado' end as mudanca,
+       min(case when a = 1 then nome end) as nome_atual, min(case when b = 1 then nome end) as nome_anterior
+from (
+  select id, nome, max(a) as a, max(b) as b from (
+    select distinct {idc} as id, {nome} as nome, 1 as a, null::int as b
+    from ({extract_sql(ent)}) where {idc} is not null
+    union all
+    select distinct {idc}, {nome}, null, 1 from {name} where {idc} is not null)
+  group by id, nome)
+group by id""")
+    return "select * from (\n" + "\nunion all\n".join(parts) + "\n) where mudanca is not null"
+
+
+# Reference SQL of the change report (DuckDB orders text by code points too).
+LANDING_CHANGES_SQL = _landing_changes_sql()
+
+
+def _upsert_landing_sql() -> str:
+    from geomart.plans.extract import extract_sql
+    parts = []
+    for name in ENTITY_ORDER:
+        ent = entity(name)
+        ids = _id_columns(ent)
+        idl = ", ".join(ids)
+        notnull = " and ".join(f"{c} is not null" for c in ids)
+        match = " and ".join(f"l.{c} = c.{c}" for c in ids)
+        parts.append(f"""select '{name}' as entidade,
+  (select count(*) from cur_{name}) + (select count(*) from {name} l where not exists
+     (select 1 from cur_{name} c where {match})) as linhas,
+  (select count(*) from (select distinct {idl} from cur_{name} c where {notnull.replace(' is', ' is')}
+     and not exists (select 1 from {name} l where {match}))) as inseridas,
+  (select count(*) from (select distinct {idl} from cur_{name} c where {notnull}
+     and exists (select 1 from {name} l where {match}))) as atualizadas,
+  (select count(*) from {name} l where not exists (select 1 from cur_{name} c where {match})) as mantidas""")
+    ctes = ",\n".join(f"cur_{n} as ({extract_sql(entity(n))})" for n in ENTITY_ORDER)
+    return f"with {ctes}\n" + "\nunion all\n".join(parts)
+
+
+# Reference SQL of the merge counts.
+UPSERT_LANDING_SQL = _upsert_landing_sql()
+
+# Reference SQL of the load and build row counts.
+LOAD_RAW_TABLES_SQL = "\nunion all\n".join(f"select '{n}' as tabela, count(*) as linhas from {n}" for n in ENTITY_ORDER)
