@@ -18,10 +18,23 @@ from geomart.functions.json import is_object, parse_array
 PAGE = ("url", "pagina")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch over the cores when it arrives in fewer partitions than there are.
+
+    A log stored in a few large row groups would otherwise be parsed by a few
+    tasks. On a cluster the input already has far more partitions than cores, so
+    nothing is added there.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def with_body(respostas: DataFrame) -> DataFrame:
     """Add ``_itens`` (the parsed array or null) and ``_utilizavel`` (usable flag)."""
     items = parse_array(F.col("corpo"))
-    return (respostas.withColumn("_itens", items)
+    return (spread(respostas).withColumn("_itens", items)
             .withColumn("_utilizavel", (F.col("status") == 200) & F.col("_itens").isNotNull())
             .withColumn("_utilizavel", F.coalesce(F.col("_utilizavel"), F.lit(False))))
 
@@ -29,17 +42,20 @@ def with_body(respostas: DataFrame) -> DataFrame:
 def used_exchanges(respostas: DataFrame, entidade: str | None = None) -> DataFrame:
     """One row per page with a usable exchange: that page's latest usable exchange.
 
-    The entity filter is applied before parsing so only that entity's bodies are read.
-    ``row_number() == 1`` over the page lets Spark keep only the per-partition
-    winner before the shuffle (a window group limit), so extra copies of a page
-    are dropped map-side.
+    The entity filter reaches the Parquet scan, so only that entity's bodies are
+    read. Usable exchanges sort first within a page and the first row wins;
+    filtering on usability after the window keeps the body parsed once (a filter
+    below the projection would parse it a second time). ``row_number() == 1``
+    lets Spark keep only each partition's winner before the shuffle (a window
+    group limit), so extra copies of a page are dropped map-side.
     """
     if entidade is not None:
         respostas = respostas.where(F.col("entidade") == entidade)
-    parsed = with_body(respostas).where(F.col("_utilizavel"))
-    w = Window.partitionBy(*PAGE).orderBy(F.col("recebido_em").desc(), F.col("resposta_id").desc())
+    parsed = with_body(respostas)
+    w = Window.partitionBy(*PAGE).orderBy(F.col("_utilizavel").desc(), F.col("recebido_em").desc(),
+                                          F.col("resposta_id").desc())
     return (parsed.withColumn("_ordem", F.row_number().over(w))
-            .where(F.col("_ordem") == 1)
+            .where((F.col("_ordem") == 1) & F.col("_utilizavel"))
             .drop("_ordem", "_utilizavel"))
 
 

@@ -135,8 +135,9 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
     Fails: no rows; a contract field no record fills; a field whose dominant JSON
     type is unexpected. Warns: rows null in every column; repeated rows.
     """
-    stats = duplicate_stats(flat_rows(staged)).first()
-    types = dominant_types(field_type_counts(staged, ent), ent).collect()
+    stats, types = concurrently(lambda f: f(), [
+        lambda: duplicate_stats(flat_rows(staged)).first(),
+        lambda: dominant_types(field_type_counts(staged, ent), ent).collect()])
     falhas = 1 if stats["linhas"] == 0 else 0
     for t in types:
         if t["contagem"] == 0:
@@ -202,9 +203,8 @@ class LandingArea:
                 self.files.write(name, flat_rows(staged))
             return verdict
 
-        results = concurrently(one, entities)
-        self._report_failures(respostas)
-        return self.spark.createDataFrame(results, REFRESH_SCHEMA)
+        results = concurrently(lambda n: one(n) if n else self._report_failures(respostas), [None, *entities])
+        return self.spark.createDataFrame(results[1:], REFRESH_SCHEMA)
 
     def _report_failures(self, respostas: DataFrame) -> None:
         """Keep the pages without a usable exchange beside the landing files."""
