@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geomart.functions.text import digits_value, is_unavailable, trim_ws
 from geomart.operators.reshape import unpivot_years
-from geomart.plans.entities import LEVEL_MUNICIPALITY, LEVEL_STATE, POPULATION_YEARS
+from geomart.plans.entities import LEVEL_MUNICIPALITY, LEVEL_REGION, LEVEL_STATE, POPULATION_YEARS
 from geomart.plans.models import MARTS_SQL, Marts
 from geomart.sources.tables import read_flat
 
@@ -282,3 +282,54 @@ union all
 select e.id_estado, y.ano, v21 + (v24 - v21) * (y.ano - 2021) / 3.0, true
 from e, (values (2022), (2023)) y(ano) where v21 is not null and v24 is not null
 """
+
+
+def population_region_vs_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Per macro-region and year: the region's own figure against the sum of its states' figures.
+
+    State series rows link to a region through the state table (a fixed-size
+    list, broadcast); cells count when valid (digits after trimming).
+    """
+    pop = read_flat(spark, tables, "populacao")
+
+    def level_cells(level):
+        rows = pop.where(F.col("localidade_nivel_nome") == level)
+        return (unpivot_years(rows, ["localidade_id"], POPULATION_YEARS, value="celula")
+                .withColumn("valor", digits_value(F.col("celula")))
+                .withColumn("id", F.col("localidade_id").try_cast("bigint"))
+                .where(F.col("valor").isNotNull() & F.col("id").isNotNull()))
+
+    region = (level_cells(LEVEL_REGION).groupBy(F.col("id").alias("id_regiao"), "ano")
+              .agg(F.sum("valor").cast("bigint").alias("populacao_regiao")))
+    links = (read_flat(spark, tables, "estados").where(F.col("estado_id").isNotNull() & F.col("regiao_id").isNotNull())
+             .select(F.col("estado_id").alias("id"), F.col("regiao_id").alias("id_regiao")).distinct())
+    states = (level_cells(LEVEL_STATE).join(F.broadcast(links), "id")
+              .groupBy("id_regiao", "ano")
+              .agg(F.sum("valor").cast("bigint").alias("soma_estados"),
+                   F.count(F.lit(1)).cast("bigint").alias("linhas_estados")))
+    out = region.join(states, ["id_regiao", "ano"], "full")
+    return (out.select("id_regiao", "ano", "populacao_regiao",
+                       F.coalesce("soma_estados", F.lit(0)).cast("bigint").alias("soma_estados"),
+                       F.coalesce("linhas_estados", F.lit(0)).cast("bigint").alias("linhas_estados"))
+            .withColumn("diferenca", F.col("soma_estados") - F.col("populacao_regiao"))
+            .orderBy("id_regiao", "ano"))
+
+
+POPULATION_REGION_VS_STATES_SQL = f"""
+with cells as (
+  select p.localidade_nivel_nome as nivel, try_cast(p.localidade_id as bigint) as id, y.ano,
+         {_VALID_SQL.format(c='y.celula')} as valor
+  from populacao p, lateral (values {YEARS_SQL}) y(ano, celula)
+  where p.localidade_nivel_nome in ('{LEVEL_REGION}', '{LEVEL_STATE}')),
+r as (select id as id_regiao, ano, sum(valor) as pop from cells
+      where nivel = '{LEVEL_REGION}' and valor is not null and id is not null group by 1, 2),
+l as (select distinct estado_id, regiao_id from estados where estado_id is not null and regiao_id is not null),
+s as (select l.regiao_id as id_regiao, c.ano, sum(c.valor) as soma, count(*) as n
+      from cells c join l on c.id = l.estado_id
+      where c.nivel = '{LEVEL_STATE}' and c.valor is not null group by 1, 2)
+select coalesce(r.id_regiao, s.id_regiao) as id_regiao, coalesce(r.ano, s.ano) as ano,
+       cast(r.pop as bigint) as populacao_regiao, cast(coalesce(s.soma, 0) as bigint) as soma_estados,
+       cast(coalesce(s.n, 0) as bigint) as linhas_estados,
+       cast(coalesce(s.soma, 0) - r.pop as bigint) as diferenca
+from r full join s on r.id_regiao = s.id_regiao and r.ano = s.ano
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geomart.functions.text import compared_name
 from geomart.sources.tables import read_flat
 
 
@@ -174,3 +175,46 @@ def approx_heavy_districts(spark: SparkSession, tables: str, fracao: float = 0.0
             .where(F.col("linhas_estimadas") > (fracao - 0.0005) * F.col("n"))
             .select("distrito_id", "linhas_estimadas")
             .orderBy(F.col("linhas_estimadas").desc()))
+
+
+def municipality_seat_districts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per municipality id: its districts and whether one of them is its seat.
+
+    A municipality's seat district carries the municipality's name; names compare
+    trimmed, in NFC and lower case. Both sides are reduced to distinct
+    ``(municipality, name)`` pairs before they meet, so repeated rows cost nothing.
+    """
+    mun = (read_flat(spark, tables, "municipios").where(F.col("municipio_id").isNotNull())
+           .select("municipio_id", compared_name(F.col("municipio_nome"), lower=True).alias("nome"))
+           .distinct())
+    dist = (read_flat(spark, tables, "distritos").where(F.col("municipio_id").isNotNull())
+            .select("municipio_id", "distrito_id",
+                    compared_name(F.col("distrito_nome"), lower=True).alias("nome")))
+    counts = (dist.where(F.col("distrito_id").isNotNull()).groupBy("municipio_id")
+              .agg(F.count_distinct("distrito_id").alias("distritos")))
+    seats = (dist.where(F.col("nome").isNotNull()).select("municipio_id", "nome").distinct()
+             .join(mun.where(F.col("nome").isNotNull()), ["municipio_id", "nome"])
+             .select("municipio_id").distinct().withColumn("sede", F.lit(True)))
+    names = mun.groupBy("municipio_id").agg(F.min("nome").alias("nome_municipio"))
+    return (names.join(counts, "municipio_id", "left").join(seats, "municipio_id", "left")
+            .select(F.col("municipio_id").alias("id_municipio"), "nome_municipio",
+                    F.coalesce("distritos", F.lit(0)).cast("bigint").alias("distritos"),
+                    F.coalesce("sede", F.lit(False)).alias("sede"))
+            .orderBy("id_municipio"))
+
+
+_CMP_SQL = ("lower(nfc_normalize(regexp_replace({c}, '^[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+|"
+            "[\\s\\x{{0B}}\\x{{85}}\\p{{Z}}]+$', '', 'g')))")
+
+MUNICIPALITY_SEAT_DISTRICTS_SQL = f"""
+with m as (select distinct municipio_id, {_CMP_SQL.format(c='municipio_nome')} as nome
+           from municipios where municipio_id is not null),
+d as (select municipio_id, distrito_id, {_CMP_SQL.format(c='distrito_nome')} as nome
+      from distritos where municipio_id is not null),
+seat as (select distinct d.municipio_id from d join m on d.municipio_id = m.municipio_id and d.nome = m.nome),
+cnt as (select municipio_id, count(distinct distrito_id) as n from d group by 1)
+select m.municipio_id as id_municipio, min(m.nome) as nome_municipio,
+       cast(coalesce(max(cnt.n), 0) as bigint) as distritos, max(seat.municipio_id) is not null as sede
+from m left join cnt using (municipio_id) left join seat using (municipio_id)
+group by m.municipio_id
+"""
