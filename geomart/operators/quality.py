@@ -17,23 +17,27 @@ from pyspark.sql.types import DataType
 from geomart.operators.reshape import quote
 
 
-def duplicate_stats(df: DataFrame) -> DataFrame:
+def duplicate_stats(df: DataFrame, filled: Sequence[str] = ()) -> DataFrame:
     """One row: ``linhas``, ``distintas``, ``excedentes``, ``max_repeticoes`` and ``nulas``.
 
     ``nulas`` counts rows null in every column. Grouping by all columns treats null
-    as equal to null and compares text exactly.
+    as equal to null and compares text exactly. For each column named in
+    ``filled``, ``_preenchidas_<i>`` counts its non-null values from the same groups.
     """
     cols = [F.col(quote(c)) for c in df.columns]
     all_null = F.lit(True)
     for c in cols:
         all_null = all_null & c.isNull()
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).withColumn("_vazia", all_null)
+    extra = [F.coalesce(F.sum(F.when(F.col(quote(c)).isNotNull(), F.col("_n"))), F.lit(0)).alias(f"_preenchidas_{i}")
+             for i, c in enumerate(filled)]
     return groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("linhas"),
         F.count(F.lit(1)).cast("bigint").alias("distintas"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("excedentes"),
         F.coalesce(F.max("_n"), F.lit(0)).cast("bigint").alias("max_repeticoes"),
         F.coalesce(F.sum(F.when(F.col("_vazia"), F.col("_n"))), F.lit(0)).cast("bigint").alias("nulas"),
+        *extra,
     )
 
 
@@ -46,11 +50,9 @@ def gate_report(df: DataFrame, entidade: str, contract: Sequence[tuple[str, Data
     """
     spark = df.sparkSession
     present = {f.name: f.dataType for f in df.schema.fields}
-    stats = duplicate_stats(df)
     counted = [c for c, _ in contract if c in present]
-    filled = df.agg(*[F.count(F.col(quote(c))).alias(c) for c in counted]) if counted else None
-    nonnull = filled.first().asDict() if filled is not None else {}
-    s = stats.first()
+    s = duplicate_stats(df, counted).first()
+    nonnull = {c: s[f"_preenchidas_{i}"] for i, c in enumerate(counted)}
     rows = [
         (entidade, "vazio", None, "erro", 1 if s["linhas"] == 0 else 0),
         (entidade, "linhas_nulas", None, "aviso", int(s["nulas"])),

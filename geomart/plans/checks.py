@@ -13,6 +13,7 @@ from geomart.operators.constraints import duplicate_keys, null_counts, orphan_su
 from geomart.operators.quality import duplicate_stats, gate_report
 from geomart.plans.entities import ENTITIES
 from geomart.plans.models import MARTS_SQL, Marts
+from geomart.session import concurrently
 from geomart.sources.tables import read_flat
 
 # The eight models with a not-null test on every column.
@@ -249,12 +250,11 @@ DQ_DUPLICATE_ROWS_SQL = "\nunion all\n".join(
 
 def dq_report(spark: SparkSession, tables: str, entidades=LANDING_TABLES) -> DataFrame:
     """The quality gate's report for each named landing table against its contract."""
-    frames = []
-    for name in entidades:
-        ent = ENTITIES[name]
-        contract = [(f.name, f.dataType) for f in ent.schema.fields]
-        frames.append(gate_report(read_flat(spark, tables, name), name, contract))
-    return _union(frames)
+    def one(name):
+        contract = [(f.name, f.dataType) for f in ENTITIES[name].schema.fields]
+        return gate_report(read_flat(spark, tables, name), name, contract)
+
+    return _union(concurrently(one, entidades))
 
 
 TEST_WAREHOUSE_SQL = MARTS_SQL + ",\nnn as (\n" + CHECK_NOT_NULL_SQL[len(MARTS_SQL):] + "\n)\n" + """
