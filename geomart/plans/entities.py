@@ -28,6 +28,12 @@ TOTAL_LEVEL_IDS = ("N1", "N2")
 
 DEFAULT_BASE_URL = "https://dados.exemplo.test/api/v1/localidades"
 
+# The statistics query for the yearly population of every level (country, regions,
+# states, municipalities); the years are joined with an encoded "|".
+DEFAULT_STATISTICS_URL = ("https://dados.exemplo.test/api/v3/agregados/4410/periodos/"
+                          + "%7C".join(str(y) for y in POPULATION_YEARS)
+                          + "/variaveis/7707?localidades=N1[all]|N2[all]|N3[all]|N6[all]")
+
 
 @dataclass(frozen=True)
 class Column:
