@@ -1,42 +1,73 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every vertex starts labelled with itself and repeatedly
-takes the least label among itself and its neighbours until no label changes.
-The final label of a vertex is the least vertex of its component. Each round is
-a join and an aggregation; labels are checkpointed to the shared checkpoint folder
-every round so the lineage stays one round deep and a lost executor recomputes
-at most one round.
+Min-label propagation with pointer jumping: each vertex that has an edge starts
+with the least of itself and its neighbours; every round it takes the least label
+among its neighbours' labels and then the label of its own label, which halves
+the remaining distance along chains, so long chains converge in a logarithmic
+number of rounds. A vertex's final label is the least vertex of its component.
+Vertices without edges are their own component and never enter the rounds.
+Labels are checkpointed to the shared checkpoint folder after every round of a
+few steps, so the lineage stays one round deep and a lost executor recomputes at
+most one round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared folder, computing the plan once.
+
+    Writing a checkpoint runs the plan a second time unless it is cached, so it
+    is persisted for the duration of the write.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = (),
+                         steps_per_round: int = 3) -> DataFrame:
     """Label each vertex with the least vertex of its component.
 
     ``vertices`` has ``keys`` + ``v``; ``edges`` has ``keys`` + ``a``, ``b``. Keys
-    partition the graph (edges never cross them). Returns ``keys`` + ``v``,
-    ``componente``.
+    partition the graph (edges never cross them). Each checkpointed round runs
+    ``steps_per_round`` propagate-and-jump steps in one job. Returns ``keys`` +
+    ``v``, ``componente``.
     """
     keys = list(keys)
     und = (edges.select(*keys, F.col("a").alias("src"), F.col("b").alias("dst"))
            .unionByName(edges.select(*keys, F.col("b").alias("src"), F.col("a").alias("dst")))
+           .where(F.col("src") != F.col("dst"))
            .distinct())
-    labels = vertices.select(*keys, "v", F.col("v").alias("c")).distinct().checkpoint()
+    und = durable(und)
+    labels = durable(und.groupBy(*keys, F.col("src").alias("v"))
+                     .agg(F.least(F.min("dst"), F.first("src")).alias("c")))
+    def step(current):
+        neighbour = (und.join(current.select(*keys, F.col("v").alias("dst"), F.col("c").alias("cn")),
+                              [*keys, "dst"])
+                     .groupBy(*keys, F.col("src").alias("v")).agg(F.min("cn").alias("m")))
+        stepped = (current.join(neighbour, [*keys, "v"], "left")
+                   .select(*keys, "v", F.least("c", F.coalesce("m", "c")).alias("c")))
+        return (stepped.join(stepped.select(*keys, F.col("v").alias("c"), F.col("c").alias("cc")), [*keys, "c"],
+                             "left")
+                .select(*keys, "v", F.least("c", F.coalesce("cc", "c")).alias("c")))
+
     while True:
-        src = labels.select(*keys, F.col("v").alias("src"), F.col("c").alias("cs"))
-        best = (und.join(src, [*keys, "src"])
-                .groupBy(*keys, F.col("dst").alias("v")).agg(F.min("cs").alias("m")))
-        new = (labels.join(best, [*keys, "v"], "left")
-               .select(*keys, "v", F.least(F.col("c"), F.coalesce(F.col("m"), F.col("c"))).alias("c"))
-               .checkpoint())
-        changed = (new.join(labels.withColumnRenamed("c", "antes"), [*keys, "v"])
-                   .where(F.col("c") != F.col("antes")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("c", "componente")
+        jumped = labels
+        for _ in range(steps_per_round):
+            jumped = step(jumped)
+        new = durable(jumped.join(labels.withColumnRenamed("c", "antes"), [*keys, "v"])
+                      .withColumn("_mudou", F.col("c") != F.col("antes")).drop("antes"))
+        labels = new.drop("_mudou")
+        if new.where(F.col("_mudou")).limit(1).count() == 0:
+            break
+    singles = vertices.select(*keys, "v").distinct().join(labels.select(*keys, "v"), [*keys, "v"], "left_anti")
+    return (labels.unionByName(singles.withColumn("c", F.col("v")))
+            .withColumnRenamed("c", "componente"))

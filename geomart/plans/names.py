@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.text import compared_name
-from geomart.operators.graph import connected_components
+from geomart.operators.graph import connected_components, durable
 from geomart.sources.tables import read_flat
 
 _DELETIONS = ("transform(sequence(1, char_length(nome)), i -> "
@@ -44,7 +44,7 @@ def name_clusters(municipios: DataFrame) -> DataFrame:
              .select(F.col("mesorregiao_uf_id").alias("id_estado"),
                      compared_name(F.col("municipio_nome"), lower=True).alias("nome"))
              .distinct())
-    names = names.checkpoint()
+    names = durable(names)
     comps = connected_components(names.withColumnRenamed("nome", "v"),
                                  edit_links(names), keys=["id_estado"])
     sizes = comps.groupBy("id_estado", "componente").agg(F.count(F.lit(1)).alias("tamanho"))
