@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.json import field, json_type
-from geomart.functions.text import nfc, trim_ws
+from geomart.functions.text import with_compared_name
 from geomart.operators.quality import duplicate_stats
 from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
 from geomart.plans.entities import BIGINT, ENTITIES, HIERARCHY, POPULACAO, Entity, entity
@@ -353,8 +353,8 @@ def name_changes(current: DataFrame, landed: DataFrame, ent: Entity) -> DataFram
     idc, namec = ent.columns[0].name, ent.columns[1].name
 
     def side(df, flag):
-        return (df.where(F.col(idc).isNotNull())
-                .select(F.col(idc).alias("id"), nfc(trim_ws(F.col(namec))).alias("nome"))
+        rows = df.where(F.col(idc).isNotNull()).select(F.col(idc).alias("id"), namec)
+        return (with_compared_name(rows, namec, "nome").select("id", "nome")
                 .distinct().withColumn(flag, F.lit(1)))
 
     pairs = (side(current, "_a").unionByName(side(landed, "_b"), allowMissingColumns=True)

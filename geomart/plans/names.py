@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.functions.text import compared_name
+from geomart.functions.text import with_compared_name
 from geomart.operators.graph import connected_components, durable
 from geomart.sources.tables import read_flat
 
@@ -40,10 +40,9 @@ def edit_links(names: DataFrame) -> DataFrame:
 
 def name_clusters(municipios: DataFrame) -> DataFrame:
     """Per state and compared name: its cluster's least name and the cluster's size."""
-    names = (municipios.where(F.col("municipio_nome").isNotNull() & F.col("mesorregiao_uf_id").isNotNull())
-             .select(F.col("mesorregiao_uf_id").alias("id_estado"),
-                     compared_name(F.col("municipio_nome"), lower=True).alias("nome"))
-             .distinct())
+    rows = (municipios.where(F.col("municipio_nome").isNotNull() & F.col("mesorregiao_uf_id").isNotNull())
+            .select(F.col("mesorregiao_uf_id").alias("id_estado"), "municipio_nome"))
+    names = with_compared_name(rows, "municipio_nome", "nome", lower=True).select("id_estado", "nome").distinct()
     names = durable(names)
     comps = connected_components(names.withColumnRenamed("nome", "v"),
                                  edit_links(names), keys=["id_estado"])

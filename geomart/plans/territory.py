@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.text import compared_name
+from geomart.functions.text import with_compared_name
 from geomart.sources.tables import read_flat
 
 
@@ -184,12 +184,12 @@ def municipality_seat_districts(spark: SparkSession, tables: str) -> DataFrame:
     trimmed, in NFC and lower case. Both sides are reduced to distinct
     ``(municipality, name)`` pairs before they meet, so repeated rows cost nothing.
     """
-    mun = (read_flat(spark, tables, "municipios").where(F.col("municipio_id").isNotNull())
-           .select("municipio_id", compared_name(F.col("municipio_nome"), lower=True).alias("nome"))
-           .distinct())
-    dist = (read_flat(spark, tables, "distritos").where(F.col("municipio_id").isNotNull())
-            .select("municipio_id", "distrito_id",
-                    compared_name(F.col("distrito_nome"), lower=True).alias("nome")))
+    mun = with_compared_name(read_flat(spark, tables, "municipios").where(F.col("municipio_id").isNotNull())
+                             .select("municipio_id", "municipio_nome"), "municipio_nome", "nome", lower=True)
+    mun = mun.select("municipio_id", "nome").distinct()
+    dist = with_compared_name(read_flat(spark, tables, "distritos").where(F.col("municipio_id").isNotNull())
+                              .select("municipio_id", "distrito_id", "distrito_nome"), "distrito_nome", "nome",
+                              lower=True).select("municipio_id", "distrito_id", "nome")
     counts = (dist.where(F.col("distrito_id").isNotNull()).groupBy("municipio_id")
               .agg(F.count_distinct("distrito_id").alias("distritos")))
     seats = (dist.where(F.col("nome").isNotNull()).select("municipio_id", "nome").distinct()
