@@ -123,6 +123,18 @@ class Marts:
     def fato_populacao(self):
         return fato_populacao(self.stg("populacao"))
 
+    def fato_anos(self, *anos: int) -> DataFrame:
+        """The state fact restricted to some years, unpivoting only those year columns.
+
+        A year filter cannot reach the Parquet scan through the unpivot, so the
+        years are chosen before it: the scan then reads only their columns.
+        Years that are not published give no rows.
+        """
+        years = [y for y in POPULATION_YEARS if y in anos]
+        if not years:
+            return self.fato_populacao.limit(0)
+        return fato_populacao(self.stg("populacao"), years=years)
+
     def model(self, name: str) -> DataFrame:
         """Any of the 16 models by name (``stg_*``, ``dim_*`` or ``fato_populacao``)."""
         if name.startswith("stg_"):

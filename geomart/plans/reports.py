@@ -37,7 +37,7 @@ def population_by_state_df(fato: DataFrame, estado: DataFrame, ano: int = 2024)
 def population_by_state(spark: SparkSession, tables: str, ano: int = 2024) -> DataFrame:
     """Population per state name in one year, largest first."""
     m = Marts(spark, tables)
-    return population_by_state_df(m.fato_populacao, m.dim_estado, ano)
+    return population_by_state_df(m.fato_anos(ano), m.dim_estado, ano)
 
 
 POPULATION_BY_STATE_SQL = MARTS_SQL + """
@@ -78,7 +78,7 @@ group by r.nome_regiao, f.ano
 def population_by_region_growth(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024) -> DataFrame:
     """Absolute growth of each macro-region's total between two years."""
     m = Marts(spark, tables)
-    totals = (_fact_region(m.fato_populacao, m.dim_estado, m.dim_regiao)
+    totals = (_fact_region(m.fato_anos(inicio, fim), m.dim_estado, m.dim_regiao)
               .groupBy("nome_regiao", "ano").agg(F.sum("populacao").cast("bigint").alias("populacao_total")))
     out = (totals.where(F.col("ano").isin(inicio, fim))
            .groupBy("nome_regiao")
@@ -135,7 +135,7 @@ def population_growth_df(fato: DataFrame, estado: DataFrame, inicio: int = 2014,
 def population_growth(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024) -> DataFrame:
     """Absolute growth per state name between two years, largest first, nulls first."""
     m = Marts(spark, tables)
-    return population_growth_df(m.fato_populacao, m.dim_estado, inicio, fim)
+    return population_growth_df(m.fato_anos(inicio, fim), m.dim_estado, inicio, fim)
 
 
 POPULATION_GROWTH_SQL = MARTS_SQL + """
@@ -152,7 +152,7 @@ group by e.nome_estado
 def population_growth_pct(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024) -> DataFrame:
     """Relative growth per state name between two years, in percent."""
     m = Marts(spark, tables)
-    g = _growth_pair(m.fato_populacao, m.dim_estado, inicio, fim)
+    g = _growth_pair(m.fato_anos(inicio, fim), m.dim_estado, inicio, fim)
     pct = F.when(F.col("_ini") != 0, 100.0 * (F.col("_fim") - F.col("_ini")).cast("double") / F.col("_ini"))
     return (g.select("nome_estado", F.col("_ini").alias("pop_inicio"), F.col("_fim").alias("pop_fim"),
                      pct.alias("crescimento_pct"))
