@@ -1,8 +1,8 @@
 """Streaming landing of subdistricts: keep the flat table current as responses arrive.
 
 Each micro-batch keeps, per page, its latest usable exchange within the batch and
-appends that exchange's flat rows, tagged with the exchange's receipt time and id,
-to a log partitioned by batch id. Writing a batch replaces only its own partition
+appends that exchange's flat rows plus one marker row, tagged with the exchange's
+receipt time and id, to a log partitioned by batch id. Writing a batch replaces only its own partition
 (dynamic partition overwrite), so a batch replayed after a failure rewrites the
 same rows instead of adding copies. The current table resolves the log: per page,
 only the rows of its latest exchange across all batches survive, so a newer usable
@@ -17,30 +17,49 @@ from pyspark.sql import functions as F
 from geomart.operators.responses import body_elements, used_exchanges
 from geomart.plans.entities import entity
 from geomart.plans.extract import record_columns, records
+from geomart.sources.tables import TableStore
 from geomart.streaming.common import respostas_stream, run_folder, table_glob
 
 VERSION = ("recebido_em", "resposta_id")
+PAGE_KEYS = ("url", "pagina", "recebido_em", "resposta_id")
 
 
 def page_rows(exchanges: DataFrame, name: str) -> DataFrame:
-    """Flat rows of each page's latest usable exchange in ``exchanges``, with url, pagina and version."""
+    """Flat rows of each page's latest usable exchange in ``exchanges``, with url, pagina and version.
+
+    Every used exchange also leaves one marker row (``_marca``), so an exchange
+    whose array is empty still records that its page now has no rows.
+    """
     ent = entity(name)
     used = used_exchanges(exchanges, name)
-    elements = body_elements(used, extra=("recebido_em",))
-    keep = ("url", "pagina", "recebido_em", "resposta_id")
-    return records(elements, ent, keep).select(*keep, *record_columns(ent))
+    rows = (records(body_elements(used, extra=("recebido_em",)), ent, PAGE_KEYS)
+            .select(*PAGE_KEYS, *record_columns(ent), F.lit(False).alias("_marca")))
+    marks = used.select(*PAGE_KEYS, *[F.lit(None).cast(c.dtype).alias(c.name) for c in ent.columns],
+                        F.lit(True).alias("_marca"))
+    return rows.unionByName(marks)
 
 
 def current_rows(log: DataFrame, columns: list[str]) -> DataFrame:
-    """Resolve the page log: rows of each page's latest exchange only."""
+    """Resolve the page log: the rows of each page's latest exchange only (markers dropped)."""
     latest = F.max(F.struct(*VERSION)).over(Window.partitionBy("url", "pagina"))
     return (log.withColumn("_ultima", latest)
-            .where(F.struct(*VERSION) == F.col("_ultima"))
+            .where((F.struct(*VERSION) == F.col("_ultima")) & ~F.col("_marca"))
             .select("url", "pagina", *columns))
 
 
+def _latest_versions(log: DataFrame) -> DataFrame:
+    """Rows and markers of each page's latest exchange, versions kept (the compacted form)."""
+    latest = F.max(F.struct(*VERSION)).over(Window.partitionBy("url", "pagina"))
+    return log.withColumn("_ultima", latest).where(F.struct(*VERSION) == F.col("_ultima")).drop("_ultima")
+
+
 class StreamingLanding:
-    """Lands one entity's pages from a stream of exchanges into a log under ``root``."""
+    """Lands one entity's pages from a stream of exchanges into a log under ``root``.
+
+    ``compact`` folds the batches seen so far into a base table (each page's latest
+    exchange only); reads then resolve the base plus the newer batches, so the
+    work of a read does not grow with the history of the stream.
+    """
 
     def __init__(self, spark: SparkSession, source: str, root: str, name: str = "subdistritos",
                  max_files_per_trigger: int | None = None):
@@ -49,6 +68,7 @@ class StreamingLanding:
         self.root = root.rstrip("/")
         self.name = name
         self.max_files = max_files_per_trigger
+        self.base = TableStore(spark, f"{self.root}/base")
 
     @property
     def log_path(self) -> str:
@@ -66,15 +86,35 @@ class StreamingLanding:
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def table(self) -> DataFrame:
-        columns = entity(self.name).column_names
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.parquet(self.log_path)
+            return self.spark.read.parquet(self.log_path)
         except Exception:
-            schema = "url string, pagina int, " + ", ".join(
-                f"{c.name} {c.dtype}" for c in entity(self.name).columns)
+            return None
+
+    def _pending(self) -> DataFrame | None:
+        """The compacted base plus the log batches written after it."""
+        log = self._log()
+        if not self.base.exists("paginas"):
+            return log
+        base = self.base.read("paginas")
+        upto = base.agg(F.max("lote")).scalar()
+        newer = log.where(F.col("lote") > upto) if log is not None else None
+        return base if newer is None else base.unionByName(newer)
+
+    def compact(self) -> None:
+        """Publish each page's latest exchange so far as the new base (a new table version)."""
+        pending = self._pending()
+        if pending is not None:
+            self.base.write("paginas", _latest_versions(pending))
+
+    def table(self) -> DataFrame:
+        columns = entity(self.name).column_names
+        pending = self._pending()
+        if pending is None:
+            schema = "url string, pagina int, " + ", ".join(f"{c.name} {c.dtype}" for c in entity(self.name).columns)
             return self.spark.createDataFrame([], schema)
-        return current_rows(log, columns)
+        return current_rows(pending, columns)
 
 
 def stream_land_subdistritos(spark: SparkSession, tables: str) -> DataFrame:

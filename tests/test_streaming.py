@@ -50,3 +50,35 @@ def test_streaming_landing_keeps_latest_usable_copy_per_page(spark, sf0001):
     landing.start().awaitTermination()
     got = rows_of(landing.table().drop("url", "pagina"))
     assert got == rows_of(extract_entity(resp, "subdistritos"))
+
+
+def test_newer_empty_page_replaces_older_rows(spark):
+    """Made-up exchanges: a page first lists one subdistrict, later an empty array."""
+    from datetime import datetime
+
+    from geomart.plans.restart import RestartableRefresh
+    url = "https://svc.test/distritos/9/subdistritos"
+    schema = ("resposta_id long, entidade string, url string, chave_pai long, pagina int, recebido_em timestamp, "
+              "status int, corpo string, erro string")
+    first = [(1, "subdistritos", url, 9, 1, datetime(2026, 1, 1, 10), 200,
+              '[{"id": 5, "nome": "Centro", "distrito": {"id": 9, "municipio": {"nome": "Vila"}}}]', None),
+             (2, "subdistritos", url + "?x", 9, 1, datetime(2026, 1, 1, 10), 200,
+              '[{"id": 6, "nome": "Alto", "distrito": {"id": 9, "municipio": {"nome": "Vila"}}}]', None)]
+    later = [(3, "subdistritos", url, 9, 1, datetime(2026, 1, 1, 12), 200, "[]", None),
+             (4, "subdistritos", url + "?x", 9, 1, datetime(2026, 1, 1, 9), 200, "[]", None)]
+    source = tempfile.mkdtemp(prefix="fonte-", dir="/tmp")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(source, "parte=0"))
+    root = tempfile.mkdtemp(prefix="pousar-", dir="/tmp")
+    landing = StreamingLanding(spark, source + "/*", root)
+    landing.start().awaitTermination()
+    landing.compact()
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(os.path.join(source, "parte=1"))
+    landing.start().awaitTermination()
+    # The first page is now empty; the second keeps its row (the empty copy is older).
+    assert [r.bairro_id for r in landing.table().collect()] == [6]
+    landing.compact()
+    assert [r.bairro_id for r in landing.table().collect()] == [6]
+    job = RestartableRefresh(spark, source + "/*", tempfile.mkdtemp(prefix="ret-", dir="/tmp"))
+    job.consume().awaitTermination()
+    job.finish()
+    assert [r.bairro_id for r in job.area.read("subdistritos").collect()] == [6]
