@@ -7,8 +7,6 @@ UDF (one Arrow batch per call), used only where names must compare in NFC form.
 
 from __future__ import annotations
 
-import functools
-import sys
 import unicodedata
 
 import pandas as pd
@@ -31,59 +29,36 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
-def compared_name(c: Column, lower: bool = False) -> Column:
-    """A name as the comparisons see it: trimmed, NFC and optionally lower-cased."""
-    out = nfc(trim_ws(c))
-    return F.lower(out) if lower else out
+# Every character that can make a text differ from its NFC form (characters NFC
+# changes on their own, characters that compose with a preceding one, combining
+# marks) lies at or above U+0300; the Latin letters with accents below it are
+# already composed. Text with no character in this range is in NFC.
+NFC_CANDIDATES = "[\\x{300}-\\x{10FFFF}]"
+
+
+def maybe_not_nfc(c: Column) -> Column:
+    """True when the text holds a character that NFC could change (a JVM-side pre-check)."""
+    return F.coalesce(c.rlike(NFC_CANDIDATES), F.lit(False))
 
 
-@functools.cache
-def _nfc_candidate_class() -> str:
-    """Java regex class of the characters that can make a text differ from its NFC form.
+def nfc_where_needed(c: Column) -> Column:
+    """NFC form of ``c``, sending to Python only the values that NFC could change.
 
-    Derived from the running Python's Unicode tables: characters that NFC changes
-    on their own, characters that compose with a preceding one, and every
-    combining mark (whose order NFC may change). Text without any of them is
-    already in NFC.
+    Values without any candidate character reach the normaliser as nulls (an Arrow
+    validity bit, no text) and keep their JVM value.
     """
-    cps = set()
-    for cp in range(sys.maxunicode + 1):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        if unicodedata.combining(ch) or unicodedata.normalize("NFC", ch) != ch:
-            cps.add(cp)
-        d = unicodedata.decomposition(ch)
-        if d and not d.startswith("<") and len(d.split()) == 2:
-            cps.add(int(d.split()[1], 16))
-    cps |= set(range(0x1161, 0x1176)) | set(range(0x11A8, 0x11C3))  # Hangul vowels and trailing consonants
-    ranges: list[list[int]] = []
-    for cp in sorted(cps):
-        if ranges and ranges[-1][1] == cp - 1:
-            ranges[-1][1] = cp
-        else:
-            ranges.append([cp, cp])
-    return "[" + "".join(f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges) + "]"
+    return F.coalesce(nfc(F.when(maybe_not_nfc(c), c)), c)
 
 
-def maybe_not_nfc(c: Column) -> Column:
-    """True when the text holds a character that NFC could change (a JVM-side pre-check)."""
-    return F.coalesce(c.rlike(_nfc_candidate_class()), F.lit(False))
+def compared_name(c: Column, lower: bool = False) -> Column:
+    """A name as the comparisons see it: trimmed, NFC and optionally lower-cased."""
+    out = nfc_where_needed(trim_ws(c))
+    return F.lower(out) if lower else out
 
 
 def with_compared_name(df: DataFrame, column: str, alias: str, lower: bool = False) -> DataFrame:
-    """Add ``alias``, the compared form of ``column`` (trimmed, NFC, optionally lower-cased).
-
-    Only rows holding a character that NFC could change go through the Python
-    normaliser; every other row is already in NFC and stays on the JVM. The two
-    branches read the same input, which is cheaper than sending every row to Python.
-    """
-    trimmed = trim_ws(F.col(column))
-    finish = (lambda x: F.lower(x)) if lower else (lambda x: x)
-    candidate = maybe_not_nfc(F.col(column))
-    plain = df.where(~candidate).withColumn(alias, finish(trimmed))
-    odd = df.where(candidate).withColumn(alias, finish(nfc(trimmed)))
-    return plain.unionByName(odd)
+    """Add ``alias``, the compared form of ``column`` (trimmed, NFC, optionally lower-cased)."""
+    return df.withColumn(alias, compared_name(F.col(column), lower))
 
 
 def digits_value(c: Column) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.functions.text import maybe_not_nfc, nfc, trim_ws, with_compared_name
+from geomart.functions.text import nfc_where_needed, trim_ws, with_compared_name
 from geomart.operators.constraints import duplicate_keys, null_counts, orphan_summary, orphan_values
 from geomart.operators.quality import duplicate_stats, gate_report
 from geomart.plans.entities import ENTITIES
@@ -174,12 +174,10 @@ NAME_COLUMNS = (("regioes", "regiao_nome"), ("estados", "estado_nome"),
 
 
 def text_defects(c):
-    """Defect flags of a text value, as (name, condition) pairs, all evaluated on the JVM.
-
-    The NFC defect needs Python and is counted separately (see ``text_anomalies``).
-    """
+    """Defect flags of a text value, as (name, condition) pairs."""
     letters = F.length(F.regexp_replace(c, r"[^\p{L}]", ""))
     return (("espacos", trim_ws(c) != c),
+            ("nao_nfc", nfc_where_needed(c) != c),
             ("mojibake", c.rlike("[ÃÂ][\u0080-¿]")),
             ("interrogacao", c.contains("¿")),
             ("maiusculas", (letters >= 2) & ~c.rlike(r"\p{Ll}")),
@@ -190,9 +188,8 @@ def text_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per table, name column and defect: outer blanks, non-NFC, mojibake, stray '¿',
     all capitals and overlong values.
 
-    One JVM-side aggregation per table counts every defect but NFC; the NFC defect
-    is counted over the few values holding a character NFC could change, so only
-    those reach the Python normaliser.
+    One aggregation per table counts every defect; only values holding a character
+    NFC could change reach the Python normaliser.
     """
     frames = []
     by_table: dict[str, list[str]] = {}
@@ -212,11 +209,6 @@ def text_anomalies(spark: SparkSession, tables: str) -> DataFrame:
                                   F.split("chave", r"\|").getItem(0).alias("coluna"),
                                   F.split("chave", r"\|").getItem(1).alias("defeito"),
                                   F.col("linhas").cast("bigint")))
-        for c in cols:
-            odd = df.where(maybe_not_nfc(F.col(c))).select(F.col(c).alias("v"))
-            frames.append(odd.where(nfc(F.col("v")) != F.col("v")).agg(F.count(F.lit(1)).alias("linhas"))
-                          .select(F.lit(t).alias("tabela"), F.lit(c).alias("coluna"), F.lit("nao_nfc").alias("defeito"),
-                                  F.col("linhas").cast("bigint")))
     return _union(frames).where(F.col("linhas") > 0)
 
 

@@ -353,7 +353,7 @@ def name_changes(current: DataFrame, landed: DataFrame, ent: Entity) -> DataFram
     idc, namec = ent.columns[0].name, ent.columns[1].name
 
     def side(df, flag):
-        rows = df.where(F.col(idc).isNotNull()).select(F.col(idc).alias("id"), namec)
+        rows = df.where(F.col(idc).isNotNull()).select(F.col(idc).alias("id"), namec).distinct()
         return (with_compared_name(rows, namec, "nome").select("id", "nome")
                 .distinct().withColumn(flag, F.lit(1)))
 

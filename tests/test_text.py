@@ -40,3 +40,17 @@ def test_trim_and_digit_cells(spark):
     rows = df.select(trim_ws(df.s).alias("t"), digits_value(df.s).alias("v")).collect()
     assert [(r.t, r.v) for r in rows] == [("12", 12), ("7", 7), ("...", None), ("-", None), ("1.5", None),
                                          ("", None), (None, None)]
+
+
+def test_every_character_nfc_can_change_lies_in_the_precheck_range():
+    import sys
+    for cp in range(0x300):
+        ch = chr(cp)
+        assert not unicodedata.combining(ch) and unicodedata.normalize("NFC", ch) == ch
+    # No composition pair has a second character below U+0300.
+    for cp in range(sys.maxunicode + 1):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        d = unicodedata.decomposition(chr(cp))
+        if d and not d.startswith("<") and len(d.split()) == 2:
+            assert int(d.split()[1], 16) >= 0x300
