@@ -15,21 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def durable(df: DataFrame) -> DataFrame:
-    """Checkpoint to the shared folder, computing the plan once.
-
-    Writing a checkpoint runs the plan a second time unless it is cached, so it
-    is persisted for the duration of the write.
-    """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+from geomart.session import durable
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, keys: Sequence[str] = (),

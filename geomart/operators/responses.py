@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.json import is_object, parse_array
+from geomart.session import durable
 
 PAGE = ("url", "pagina")
 
@@ -83,16 +84,22 @@ def latest_responses(respostas: DataFrame) -> DataFrame:
 
 
 def response_errors(respostas: DataFrame) -> DataFrame:
-    """Unusable exchanges with their reason and whether the page was ever recovered."""
-    parsed = with_body(respostas).drop("corpo", "_itens")
-    recovered = F.max(F.col("_utilizavel").cast("int")).over(Window.partitionBy(*PAGE)) == 1
+    """Unusable exchanges, why, and whether the same page was recovered by another exchange.
+
+    Recovery is one flag per page from a partial aggregation (a page retried a
+    huge number of times still reduces map-side) joined back to the failures,
+    rather than a window that would gather all of a page's exchanges in one task.
+    The narrow per-exchange outcome is checkpointed so bodies are parsed once.
+    """
+    parsed = durable(with_body(respostas).drop("corpo", "_itens"))
+    recovered = (parsed.groupBy(*PAGE)
+                 .agg(F.max(F.col("_utilizavel").cast("int")).alias("_ok")))
     motivo = (F.when(F.col("status").isNull(), "sem_resposta")
               .when(F.col("status") != 200, "http")
               .otherwise("corpo_invalido"))
-    return (parsed.withColumn("recuperada", recovered)
-            .where(~F.col("_utilizavel"))
+    return (parsed.where(~F.col("_utilizavel")).join(recovered, list(PAGE))
             .select("resposta_id", "entidade", "url", "pagina", "recebido_em", "status", "erro",
-                    motivo.alias("motivo"), "recuperada"))
+                    motivo.alias("motivo"), (F.col("_ok") == 1).alias("recuperada")))
 
 
 def parse_response_records(respostas: DataFrame) -> DataFrame:

@@ -197,11 +197,15 @@ class LandingArea:
 
         def one(name):
             ent = entity(name)
-            staged = self.stage(records_path, ent)
-            verdict = gate(staged, ent)
-            if verdict["aprovado"]:
-                self.files.write(name, flat_rows(staged))
-            return verdict
+            try:
+                staged = self.stage(records_path, ent)
+                verdict = gate(staged, ent)
+                if verdict["aprovado"]:
+                    self.files.write(name, flat_rows(staged))
+                return verdict
+            except Exception:
+                # A job that dies is a failed gate: the previous landing file stays.
+                return {"entidade": name, "linhas": None, "falhas": 1, "avisos": 0, "aprovado": False}
 
         results = concurrently(lambda n: one(n) if n else self._report_failures(respostas), [None, *entities])
         return self.spark.createDataFrame(results[1:], REFRESH_SCHEMA)

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.text import with_compared_name
-from geomart.operators.graph import connected_components, durable
+from geomart.operators.graph import connected_components
+from geomart.session import durable
 from geomart.sources.tables import read_flat
 
 _DELETIONS = ("transform(sequence(1, char_length(nome)), i -> "

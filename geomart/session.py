@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, ANSI casts (strict integer casts fail
 # the job instead of silently losing rows) and adaptive execution for skewed keys.
@@ -64,3 +65,16 @@ def concurrently(fn: Callable, items: Iterable, max_workers: int = 8) -> list:
         return [fn(i) for i in items]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(items))) as pool:
         return list(pool.map(fn, items))
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Checkpoint to the shared checkpoint folder, computing the plan once.
+
+    The result reads from reliable storage, so its lineage is cut and a lost
+    executor never forces the plan to run again. Writing a checkpoint runs the
+    plan a second time unless it is cached, so it is persisted during the write.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
