@@ -193,6 +193,8 @@ class LandingArea:
 
         Entities are independent, so their jobs are submitted side by side.
         """
+        for name in entities:
+            entity(name)  # an unknown entity is an error, before anything is written
         records_path = self.stage_records(respostas)
 
         def one(name):
