@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.text import digits_value, is_unavailable, trim_ws
+from geomart.functions.text import digits_value, is_unavailable
 from geomart.operators.reshape import unpivot_years
 from geomart.plans.entities import LEVEL_MUNICIPALITY, LEVEL_REGION, LEVEL_STATE, POPULATION_YEARS
 from geomart.plans.models import MARTS_SQL, Marts

@@ -1,7 +1,6 @@
 """Properties: results do not depend on partitioning, and a hot district is handled whole."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from geomart.plans import reports, requests, territory
 from tests.helpers import write_tables
