@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from geomart.functions.json import field, json_type
 from geomart.functions.text import with_compared_name
-from geomart.operators.quality import duplicate_stats
+from geomart.operators.quality import duplicate_stats, gate_report
 from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
 from geomart.plans.entities import BIGINT, ENTITIES, HIERARCHY, POPULACAO, Entity, entity
 from geomart.plans.extract import entity_records, record_columns, records
@@ -152,6 +152,10 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
 REFRESH_SCHEMA = "entidade string, linhas bigint, falhas int, avisos int, aprovado boolean"
 
 
+class GateFailed(Exception):
+    """A landing candidate failed its quality gate; the previous landing file is kept."""
+
+
 class LandingArea:
     """The landing files of a refresh, versioned under ``root``.
 
@@ -212,6 +216,20 @@ class LandingArea:
         results = concurrently(lambda n: one(n) if n else self._report_failures(respostas), [None, *entities])
         return self.spark.createDataFrame(results[1:], REFRESH_SCHEMA)
 
+    def land(self, name: str, df: DataFrame) -> str:
+        """Land an already flat candidate only if its gate report passes; else raise.
+
+        The candidate is checked against the entity's contract (required columns,
+        their types, emptiness; all-null and repeated rows only warn). On failure
+        nothing is written and :class:`GateFailed` carries the failed checks.
+        """
+        ent = entity(name)
+        contract = [(f.name, f.dataType) for f in ent.schema.fields]
+        failed = [r for r in gate_report(df, name, contract).collect() if not r["aprovado"]]
+        if failed:
+            raise GateFailed(f"{name}: " + ", ".join(f"{r['verificacao']}({r['coluna'] or ''})" for r in failed))
+        return self.files.write(name, df.select(*ent.column_names))
+
     def _report_failures(self, respostas: DataFrame) -> None:
         """Keep the pages without a usable exchange beside the landing files."""
         TableStore(self.spark, f"{self.root}/relatorios").write("paginas_sem_resposta",

@@ -53,3 +53,22 @@ def test_restarted_refresh_lands_the_same_rows(spark, sf0001):
     assert verdicts == rows_of(plain.refresh(resp))
     for name in ("municipios", "subdistritos", "populacao"):
         assert rows_of(job.area.read(name)) == rows_of(plain.read(name))
+
+
+def test_land_raises_on_a_failed_gate_and_keeps_the_old_file(spark, sf0001):
+    from geomart.plans.landing import GateFailed
+    area = LandingArea(spark, tempfile.mkdtemp(prefix="area-", dir="/tmp"), previous=sf0001)
+    good = spark.createDataFrame([(1, "AA", "Alfa"), (1, "AA", "Alfa"), (None, None, None)],
+                                 "regiao_id long, regiao_sigla string, regiao_nome string")
+    area.land("regioes", good)  # repeated and all-null rows only warn
+    assert area.read("regioes").count() == 3
+    with pytest.raises(GateFailed, match="coluna"):
+        area.land("regioes", spark.createDataFrame([(1, "A")], "regiao_id long, REGIAO_SIGLA string"))
+    with pytest.raises(GateFailed, match="tipo"):
+        area.land("regioes", spark.createDataFrame([("1", "A", "x")],
+                                                   "regiao_id string, regiao_sigla string, regiao_nome string"))
+    with pytest.raises(GateFailed, match="vazio"):
+        area.land("regioes", good.limit(0))
+    with pytest.raises(ValueError):
+        area.land("paises", good)
+    assert area.read("regioes").count() == 3
