@@ -1,7 +1,7 @@
 """Warehouse models: staging tables, snowflake dimensions and the population facts.
 
-Staging keeps each entity's contract columns unchanged; a dimension only renames
-them; the state fact unpivots the wide yearly series into ``(ano, populacao)`` rows
+Staging keeps each entity's contract columns unchanged (stored as a table); a
+dimension only renames them (a view over its staging table); the state fact unpivots the wide yearly series into ``(ano, populacao)`` rows
 with strict integer casts. None of them filters, trims, deduplicates or casts
 anything else, so every defect of the input stays visible to the checks.
 """
@@ -148,84 +148,89 @@ DIMENSIONS = {e.mart: e for e in HIERARCHY}
 
 
 
+def _stored(spark: SparkSession, tables: str, model: str) -> DataFrame:
+    from geomart.plans.warehouse import stored_model
+    return stored_model(spark, tables, model)
+
+
 def stg_regioes(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of regioes: its 3 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("regioes")
+    return _stored(spark, tables, "stg_regioes")
 
 
 def stg_estados(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of estados: its 4 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("estados")
+    return _stored(spark, tables, "stg_estados")
 
 
 def stg_intermediarias(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of intermediarias: its 4 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("intermediarias")
+    return _stored(spark, tables, "stg_intermediarias")
 
 
 def stg_imediatas(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of imediatas: its 5 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("imediatas")
+    return _stored(spark, tables, "stg_imediatas")
 
 
 def stg_municipios(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of municipios: its 9 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("municipios")
+    return _stored(spark, tables, "stg_municipios")
 
 
 def stg_distritos(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of distritos: its 4 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("distritos")
+    return _stored(spark, tables, "stg_distritos")
 
 
 def stg_subdistritos(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of subdistritos: its 4 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("subdistritos")
+    return _stored(spark, tables, "stg_subdistritos")
 
 
 def stg_populacao(spark: SparkSession, tables: str) -> DataFrame:
     """Staging model of populacao: its 12 contract columns, values unchanged."""
-    return Marts(spark, tables).stg("populacao")
+    return _stored(spark, tables, "stg_populacao")
 
 
 def dim_regiao(spark: SparkSession, tables: str) -> DataFrame:
     """Macro-region dimension: staged regions with mart column names."""
-    return Marts(spark, tables).dim_regiao
+    return _stored(spark, tables, "dim_regiao")
 
 
 def dim_estado(spark: SparkSession, tables: str) -> DataFrame:
     """State dimension: staged states with mart column names."""
-    return Marts(spark, tables).dim_estado
+    return _stored(spark, tables, "dim_estado")
 
 
 def dim_intermediaria(spark: SparkSession, tables: str) -> DataFrame:
     """Intermediate-region dimension: staged rows with mart column names."""
-    return Marts(spark, tables).dim_intermediaria
+    return _stored(spark, tables, "dim_intermediaria")
 
 
 def dim_imediata(spark: SparkSession, tables: str) -> DataFrame:
     """Immediate-region dimension: staged rows with mart column names."""
-    return Marts(spark, tables).dim_imediata
+    return _stored(spark, tables, "dim_imediata")
 
 
 def dim_municipio(spark: SparkSession, tables: str) -> DataFrame:
     """Municipality dimension: staged rows with mart column names."""
-    return Marts(spark, tables).dim_municipio
+    return _stored(spark, tables, "dim_municipio")
 
 
 def dim_distrito(spark: SparkSession, tables: str) -> DataFrame:
     """District dimension: staged rows with mart column names."""
-    return Marts(spark, tables).dim_distrito
+    return _stored(spark, tables, "dim_distrito")
 
 
 def dim_subdistrito(spark: SparkSession, tables: str) -> DataFrame:
     """Subdistrict dimension: staged rows with mart column names."""
-    return Marts(spark, tables).dim_subdistrito
+    return _stored(spark, tables, "dim_subdistrito")
 
 
 def fato_populacao_job(spark: SparkSession, tables: str) -> DataFrame:
-    """State population fact, unpivoted with strict casts."""
-    return Marts(spark, tables).fato_populacao
+    """State population fact, unpivoted with strict casts, as a view over its stored staging table."""
+    return _stored(spark, tables, "fato_populacao")
 
 
 def fato_populacao_municipio(spark: SparkSession, tables: str) -> DataFrame:
