@@ -72,3 +72,18 @@ def test_land_raises_on_a_failed_gate_and_keeps_the_old_file(spark, sf0001):
     with pytest.raises(ValueError):
         area.land("paises", good)
     assert area.read("regioes").count() == 3
+
+
+def test_refresh_on_odd_rows_lands_what_extraction_gives(spark):
+    from geomart.plans.extract import extract_entity
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    resp = read_respostas(spark, odd)
+    area = LandingArea(spark, tempfile.mkdtemp(prefix="area-", dir="/tmp"), previous=odd)
+    verdicts = {r.entidade: r for r in area.refresh(resp).collect()}
+    for name, v in verdicts.items():
+        extracted = extract_entity(resp, name)
+        assert v.linhas == extracted.count()
+        if v.aprovado:
+            assert rows_of(area.read(name)) == rows_of(extracted)
+        else:
+            assert rows_of(area.read(name)) == rows_of(spark.read.parquet(os.path.join(odd, f"{name}.parquet")))
