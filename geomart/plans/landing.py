@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.functions.json import field, json_type
+from geomart.functions.json import field, get_bigint, get_text, json_type
 from geomart.functions.text import with_compared_name
 from geomart.operators.quality import duplicate_stats, gate_report
 from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
@@ -33,18 +33,15 @@ from geomart.sources.tables import TableStore, read_flat, read_respostas
 ENTITY_ORDER = ("regioes", "estados", "intermediarias", "imediatas", "municipios", "distritos", "subdistritos",
                 "populacao")
 
-
 def expected_type(ent: Entity, dtype: str) -> str:
     """The JSON type the gate expects: integer for ids outside the population series, else string."""
     return "integer" if dtype == BIGINT and ent.name != POPULACAO.name else "string"
 
-
 def staged_extraction(respostas: DataFrame, ent: Entity) -> DataFrame:
     """One entity's flat rows plus ``_tipos`` (JSON type per contract field) and ``_linha``."""
     recs = records(body_elements(used_exchanges(respostas, ent.name)), ent, with_totals=True)
     return staged_columns(recs, ent)
 
-
 def staged_columns(recs: DataFrame, ent: Entity) -> DataFrame:
     """Flat columns, field types and the row flag from records (``elemento``, ``_linha``).
 
@@ -53,17 +50,14 @@ def staged_columns(recs: DataFrame, ent: Entity) -> DataFrame:
     """
     return recs.select(*record_columns(ent), field_types(ent).alias("_tipos"), "_linha")
 
-
 def field_types(ent: Entity):
     """The JSON type at each contract field of a record ``elemento``, as an array."""
     return F.array(*[json_type(field(F.col("elemento"), c.path)) for c in ent.columns])
 
-
 def flat_rows(staged: DataFrame) -> DataFrame:
     """The landing rows of a staged extraction (population totals excluded)."""
     return staged.where(F.col("_linha")).drop("_tipos", "_linha")
 
-
 def field_type_counts(staged: DataFrame, ent: Entity) -> DataFrame:
     """``(campo, tipo, n)``: how many records hold each JSON type at each contract field."""
     names = F.array(*[F.lit(c.name) for c in ent.columns])
@@ -71,13 +65,11 @@ def field_type_counts(staged: DataFrame, ent: Entity) -> DataFrame:
     return (pairs.select(F.inline("p")).where(F.col("tipo").isNotNull())
             .groupBy("campo", "tipo").agg(F.count(F.lit(1)).alias("n")))
 
-
 def _field_list(spark: SparkSession, ents) -> DataFrame:
     return spark.createDataFrame([(e.name, c.name, i, expected_type(e, c.dtype))
                                   for e in ents for i, c in enumerate(e.columns)],
                                  "entidade string, campo string, ordem int, esperado string")
 
-
 def _dominant(counts: DataFrame, fields: DataFrame, keys: list[str]) -> DataFrame:
     """Dominant type per field from ``(keys..., tipo, n)`` counts; fields without values included."""
     order = F.struct((-F.col("n")).alias("neg"), F.col("tipo"))
@@ -92,13 +84,11 @@ def _dominant(counts: DataFrame, fields: DataFrame, keys: list[str]) -> DataFram
                       F.coalesce(F.col("dominante") == F.col("esperado"), F.lit(False)).alias("aprovado"),
                       "ordem")
 
-
 def dominant_types(counts: DataFrame, ent: Entity) -> DataFrame:
     """Per contract field of one entity: expected and dominant type (ties alphabetical), counts, verdict."""
     return _dominant(counts.withColumn("entidade", F.lit(ent.name)),
                      _field_list(counts.sparkSession, [ent]), ["entidade", "campo"])
 
-
 def record_field_types(recs: DataFrame, ents) -> DataFrame:
     """``(entidade, campo, tipo)`` for every contract field of every record of ``recs``.
 
@@ -113,7 +103,6 @@ def record_field_types(recs: DataFrame, ents) -> DataFrame:
         pairs = F.when(cond, arr) if pairs is None else pairs.when(cond, arr)
     return recs.select("entidade", F.inline(pairs))
 
-
 def dq_dominant_type(spark: SparkSession, tables: str) -> DataFrame:
     """Most common JSON type of every contract field of every entity's used responses.
 
@@ -128,7 +117,6 @@ def dq_dominant_type(spark: SparkSession, tables: str) -> DataFrame:
     fields = F.broadcast(_field_list(spark, ents))
     return _dominant(counts, fields, ["entidade", "campo"]).orderBy("entidade", "ordem").drop("ordem")
 
-
 def gate(staged: DataFrame, ent: Entity) -> dict:
     """The landing gate's verdict for one entity, from a staged extraction.
 
@@ -148,14 +136,11 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
     return {"entidade": ent.name, "linhas": int(stats["linhas"]), "falhas": falhas, "avisos": avisos,
             "aprovado": falhas == 0}
 
-
 REFRESH_SCHEMA = "entidade string, linhas bigint, falhas int, avisos int, aprovado boolean"
 
-
 class GateFailed(Exception):
     """A landing candidate failed its quality gate; the previous landing file is kept."""
 
-
 class LandingArea:
     """The landing files of a refresh, versioned under ``root``.
 
@@ -235,17 +220,14 @@ class LandingArea:
         TableStore(self.spark, f"{self.root}/relatorios").write("paginas_sem_resposta",
                                                                 pages_without_usable(respostas))
 
-
 def _run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/geomart/{label}-{uuid.uuid4().hex}"
 
-
 def refresh_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Daily extract-gate-land over the exchange log; the previous landing is ``tables``."""
     area = LandingArea(spark, root or _run_root(spark, "landing"), previous=tables)
     return area.refresh(read_respostas(spark, tables))
 
-
 # --- raw tables and warehouse ------------------------------------------------------------------
 
 class Warehouse:
@@ -306,26 +288,22 @@ class Warehouse:
         except Exception:
             return (name, None)
 
-
 def load_raw_tables(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Replace the eight raw tables with the landing files found in ``tables``."""
     wh = Warehouse(spark, root or _run_root(spark, "warehouse"))
     return wh.load(lambda name: read_flat(spark, tables, name))
 
-
 def build_warehouse(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Load the raw tables from ``tables`` and build the 16 models over them."""
     wh = Warehouse(spark, root or _run_root(spark, "warehouse"))
     wh.load(lambda name: read_flat(spark, tables, name))
     return wh.build()
 
-
 # --- merging and comparing with the landed refresh ----------------------------------------------
 
 def _id_columns(ent: Entity) -> list[str]:
     return ["localidade_id", "localidade_nivel_nome"] if ent.name == POPULACAO.name else [ent.id_column]
 
-
 def merge_by_id(current: DataFrame, landed: DataFrame, ent: Entity) -> tuple[DataFrame, DataFrame]:
     """Current rows plus landed rows whose id has no current row; and the merge counts.
 
@@ -342,7 +320,6 @@ def merge_by_id(current: DataFrame, landed: DataFrame, ent: Entity) -> tuple[Dat
                    F.count_if(F.col("_l").isNotNull()).alias("atualizadas")))
     return merged, counts
 
-
 def upsert_landing(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Merge each entity's current extraction into its landed table by id, replacing it atomically."""
     respostas = read_respostas(spark, tables)
@@ -363,27 +340,25 @@ def upsert_landing(spark: SparkSession, tables: str, root: str | None = None) ->
     return spark.createDataFrame(rows, "entidade string, linhas bigint, inseridas bigint, atualizadas bigint, "
                                        "mantidas bigint")
 
-
 CHANGE_ENTITIES = ("intermediarias", "imediatas", "municipios", "distritos", "subdistritos")
 
+def name_changes(current: DataFrame, landed: DataFrame) -> DataFrame:
+    """New, removed and renamed ids between two versions, per entity.
 
-def name_changes(current: DataFrame, landed: DataFrame, ent: Entity) -> DataFrame:
-    """New, removed and renamed ids between two versions of one entity.
-
-    Names compare trimmed and in NFC (case kept; null is a value). Instead of
-    collecting each id's names, distinct ``(id, name)`` pairs are tagged by side and
-    grouped twice, so no group ever holds more than one id's distinct names.
+    Both inputs have ``entidade``, ``id`` and ``nome``. Names compare trimmed and
+    in NFC (case kept; null is a value). Instead of collecting each id's names,
+    distinct ``(entity, id, name)`` triples are tagged by side and grouped twice,
+    so no group ever holds more than one id's distinct names.
     """
-    idc, namec = ent.columns[0].name, ent.columns[1].name
+    keys = ["entidade", "id"]
 
     def side(df, flag):
-        rows = df.where(F.col(idc).isNotNull()).select(F.col(idc).alias("id"), namec).distinct()
-        return (with_compared_name(rows, namec, "nome").select("id", "nome")
-                .distinct().withColumn(flag, F.lit(1)))
+        rows = df.where(F.col("id").isNotNull()).distinct()
+        return (with_compared_name(rows, "nome", "nome").distinct().withColumn(flag, F.lit(1)))
 
     pairs = (side(current, "_a").unionByName(side(landed, "_b"), allowMissingColumns=True)
-             .groupBy("id", "nome").agg(F.max("_a").alias("a"), F.max("_b").alias("b")))
-    per_id = pairs.groupBy("id").agg(
+             .groupBy(*keys, "nome").agg(F.max("_a").alias("a"), F.max("_b").alias("b")))
+    per_id = pairs.groupBy(*keys).agg(
         F.max("a").alias("a"), F.max("b").alias("b"),
         F.max(F.when(F.col("a").isNull() | F.col("b").isNull(), 1)).alias("diferente"),
         F.min(F.when(F.col("a") == 1, F.col("nome"))).alias("nome_atual"),
@@ -391,17 +366,37 @@ def name_changes(current: DataFrame, landed: DataFrame, ent: Entity) -> DataFram
     mudanca = (F.when(F.col("b").isNull(), "novo").when(F.col("a").isNull(), "removido")
                .when(F.col("diferente") == 1, "renomeado"))
     return (per_id.withColumn("mudanca", mudanca).where(F.col("mudanca").isNotNull())
-            .select(F.lit(ent.name).alias("entidade"), "id", "mudanca", "nome_atual", "nome_anterior"))
+            .select("entidade", "id", "mudanca", "nome_atual", "nome_anterior"))
 
+def current_ids_and_names(respostas: DataFrame, names=CHANGE_ENTITIES) -> DataFrame:
+    """``(entidade, id, nome)`` of every record of the given entities, from one parse of the log.
 
-def landing_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Ids that are new, gone or renamed in the current responses against the landed tables."""
-    from geomart.plans.extract import extract_entity
-    respostas = read_respostas(spark, tables)
-    frames = [name_changes(extract_entity(respostas, n), read_flat(spark, tables, n), entity(n))
-              for n in CHANGE_ENTITIES]
+    The id and name paths depend on the record's entity and are chosen by a CASE
+    over it, so the log is scanned and its bodies parsed once for all entities.
+    """
+    used = used_exchanges(respostas.where(F.col("entidade").isin(*names)))
+    recs = entity_records(body_elements(used))
+    ident = nome = None
+    for n in names:
+        e = entity(n)
+        cond = F.col("entidade") == n
+        i = get_bigint(F.col("elemento"), e.columns[0].path)
+        t = get_text(F.col("elemento"), e.columns[1].path)
+        ident = F.when(cond, i) if ident is None else ident.when(cond, i)
+        nome = F.when(cond, t) if nome is None else nome.when(cond, t)
+    return recs.select("entidade", ident.alias("id"), nome.alias("nome"))
+
+def landed_ids_and_names(spark: SparkSession, tables: str, names=CHANGE_ENTITIES) -> DataFrame:
+    frames = [read_flat(spark, tables, n).select(F.lit(n).alias("entidade"),
+                                                 F.col(entity(n).columns[0].name).alias("id"),
+                                                 F.col(entity(n).columns[1].name).alias("nome"))
+              for n in names]
     return reduce(DataFrame.unionByName, frames)
 
+def landing_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids that are new, gone or renamed in the current responses against the landed tables."""
+    current = current_ids_and_names(read_respostas(spark, tables))
+    return name_changes(current, landed_ids_and_names(spark, tables)).orderBy("entidade", "id")
 
 def _landing_changes_sql() -> str:
     from geomart.plans.extract import extract_sql
@@ -425,11 +420,9 @@ from (
 group by id""")
     return "select * from (\n" + "\nunion all\n".join(parts) + "\n) where mudanca is not null"
 
-
 # Reference SQL of the change report (DuckDB orders text by code points too).
 LANDING_CHANGES_SQL = _landing_changes_sql()
 
-
 def _upsert_landing_sql() -> str:
     from geomart.plans.extract import extract_sql
     parts = []
@@ -450,7 +443,6 @@ def _upsert_landing_sql() -> str:
     ctes = ",\n".join(f"cur_{n} as ({extract_sql(entity(n))})" for n in ENTITY_ORDER)
     return f"with {ctes}\n" + "\nunion all\n".join(parts)
 
-
 # Reference SQL of the merge counts.
 UPSERT_LANDING_SQL = _upsert_landing_sql()
 
