@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 
 INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+# Leading word of a variant's schema and the JSON type it stands for.
+TYPE_NAMES = (("TINYINT", "integer"), ("SMALLINT", "integer"), ("INT", "integer"), ("BIGINT", "integer"),
+              ("DECIMAL", "number"), ("DOUBLE", "number"), ("FLOAT", "number"),
+              ("STRING", "string"), ("BOOLEAN", "boolean"), ("OBJECT", "object"), ("ARRAY", "array"))
+
 
 def json_path(keys: Sequence[str]) -> str:
     """Variant path for a key sequence; bracket form keeps dots and hyphens literal."""
@@ -34,16 +39,13 @@ def field(v: Column, keys: Sequence[str]) -> Column:
 def json_type(v: Column) -> Column:
     """JSON type name of a variant: integer, number, string, boolean, object or array.
 
-    JSON null and a missing value both give null.
+    JSON null and a missing value both give null. The variant's schema is computed
+    once and its leading word looked up in a literal map, which keeps the
+    expression small when many fields are typed in one projection.
     """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), None)
-            .when(s.isin(*INTEGRAL), "integer")
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
-            .when(s == "STRING", "string")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array"))
+    kind = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    names = F.create_map(*[F.lit(x) for pair in TYPE_NAMES for x in pair])
+    return F.try_element_at(names, kind)
 
 
 def get_bigint(v: Column, keys: Sequence[str]) -> Column:

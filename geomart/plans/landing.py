@@ -114,6 +114,7 @@ def dq_dominant_type(spark: SparkSession, tables: str) -> DataFrame:
     recs = entity_records(body_elements(used_exchanges(read_respostas(spark, tables))))
     counts = (record_field_types(recs, ents).where(F.col("tipo").isNotNull())
               .groupBy("entidade", "campo", "tipo").agg(F.count(F.lit(1)).alias("n")))
+    # The field list comes from the entity contracts in code: its size is fixed.
     fields = F.broadcast(_field_list(spark, ents))
     return _dominant(counts, fields, ["entidade", "campo"]).orderBy("entidade", "ordem").drop("ordem")
 

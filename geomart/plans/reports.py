@@ -1,11 +1,11 @@
 """Population and territory reports over the snowflake.
 
 Reports group by names, not ids, so namesakes merge, as the warehouse's users
-expect. The state and region dimensions have a fixed, small size (a country's
-states and macro-regions), so they are broadcast; the growing tables
-(municipalities, districts, subdistricts) are left to Spark's size-checked join
-selection and adaptive execution, and large sides are aggregated before they
-are joined wherever the result allows it.
+expect. No join forces a strategy: Spark broadcasts a side only when its measured
+size is under ``spark.sql.autoBroadcastJoinThreshold`` (the state and region
+dimensions, in practice) and sort-merges otherwise, and adaptive execution
+re-checks the choice from the real shuffle sizes. Large sides are aggregated
+before they are joined wherever the result allows it.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _facts(fato: DataFrame) -> DataFrame:
 # --- over the state fact -----------------------------------------------------------------
 
 def population_by_state_df(fato: DataFrame, estado: DataFrame, ano: int = 2024) -> DataFrame:
-    joined = _facts(fato).where(F.col("ano") == ano).join(F.broadcast(estado), "id_estado")
+    joined = _facts(fato).where(F.col("ano") == ano).join(estado, "id_estado")
     return (joined.groupBy("nome_estado", "ano")
             .agg(F.sum("populacao").cast("bigint").alias("populacao_total"))
             .orderBy(F.col("populacao_total").desc(), F.col("nome_estado")))
@@ -49,8 +49,8 @@ group by e.nome_estado, f.ano
 
 
 def _fact_region(fato: DataFrame, estado: DataFrame, regiao: DataFrame) -> DataFrame:
-    return (_facts(fato).join(F.broadcast(estado.select("id_estado", "nome_estado", "id_regiao")), "id_estado")
-            .join(F.broadcast(regiao.select("id_regiao", "nome_regiao")), "id_regiao"))
+    return (_facts(fato).join(estado.select("id_estado", "nome_estado", "id_regiao"), "id_estado")
+            .join(regiao.select("id_regiao", "nome_regiao"), "id_regiao"))
 
 
 def population_by_region_year_df(fato: DataFrame, estado: DataFrame, regiao: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ select ano, cast(sum(populacao) as bigint) as populacao_total from fato_populaca
 
 
 def _growth_pair(fato: DataFrame, estado: DataFrame, inicio: int, fim: int) -> DataFrame:
-    joined = _facts(fato).where(F.col("ano").isin(inicio, fim)).join(F.broadcast(estado), "id_estado")
+    joined = _facts(fato).where(F.col("ano").isin(inicio, fim)).join(estado, "id_estado")
     return (joined.groupBy("nome_estado")
             .agg(F.max(F.when(F.col("ano") == inicio, F.col("populacao"))).alias("_ini"),
                  F.max(F.when(F.col("ano") == fim, F.col("populacao"))).alias("_fim")))
@@ -203,7 +203,7 @@ from s
 def state_rank_by_year(spark: SparkSession, tables: str) -> DataFrame:
     """States ranked by population in every year, with the move since their previous year."""
     m = Marts(spark, tables)
-    totals = (_facts(m.fato_populacao).join(F.broadcast(m.dim_estado), "id_estado")
+    totals = (_facts(m.fato_populacao).join(m.dim_estado, "id_estado")
               .groupBy("nome_estado", "ano")
               .agg(F.sum("populacao").cast("bigint").alias("populacao_total")))
     pos = F.rank().over(Window.partitionBy("ano").orderBy(F.col("populacao_total").desc())).cast("int")
@@ -231,7 +231,7 @@ def municipalities_of_state(spark: SparkSession, tables: str, nome_estado: str =
     """One named state's municipalities, sorted by name under Unicode collation."""
     m = Marts(spark, tables)
     estado = m.dim_estado.where(F.col("nome_estado") == nome_estado).select("id_estado")
-    return (m.dim_municipio.join(F.broadcast(estado), m.dim_municipio["id_uf"] == estado["id_estado"])
+    return (m.dim_municipio.join(estado, m.dim_municipio["id_uf"] == estado["id_estado"])
             .select("id_municipio", "nome_municipio")
             .orderBy(_unicode("nome_municipio"), F.col("id_municipio")))
 
@@ -251,7 +251,7 @@ def municipality_count_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """
     m = Marts(spark, tables)
     per_uf = m.dim_municipio.where(F.col("id_uf").isNotNull()).groupBy("id_uf").agg(F.count(F.lit(1)).alias("n"))
-    return (per_uf.join(F.broadcast(m.dim_estado), per_uf["id_uf"] == m.dim_estado["id_estado"])
+    return (per_uf.join(m.dim_estado, per_uf["id_uf"] == m.dim_estado["id_estado"])
             .groupBy("nome_estado", "sigla_estado")
             .agg(F.sum("n").cast("bigint").alias("total_municipios"))
             .orderBy(F.col("total_municipios").desc(), "nome_estado", "sigla_estado"))
@@ -275,7 +275,7 @@ def subdistrict_count_by_municipality(spark: SparkSession, tables: str,
     """
     m = Marts(spark, tables)
     estado = m.dim_estado.where(F.col("nome_estado") == nome_estado).select("id_estado")
-    municipio = (m.dim_municipio.join(F.broadcast(estado), m.dim_municipio["id_uf"] == estado["id_estado"])
+    municipio = (m.dim_municipio.join(estado, m.dim_municipio["id_uf"] == estado["id_estado"])
                  .select("id_municipio", "nome_municipio"))
     distrito = m.dim_distrito.join(municipio, "id_municipio").select("id_distrito", "nome_municipio")
     per_district = m.dim_subdistrito.groupBy("id_distrito").agg(F.count("id_subdistrito").alias("n"))

@@ -287,8 +287,8 @@ from e, (values (2022), (2023)) y(ano) where v21 is not null and v24 is not null
 def population_region_vs_states(spark: SparkSession, tables: str) -> DataFrame:
     """Per macro-region and year: the region's own figure against the sum of its states' figures.
 
-    State series rows link to a region through the state table (a fixed-size
-    list, broadcast); cells count when valid (digits after trimming).
+    State series rows link to a region through the state table; cells count
+    when valid (digits after trimming).
     """
     pop = read_flat(spark, tables, "populacao")
 
@@ -303,7 +303,7 @@ def population_region_vs_states(spark: SparkSession, tables: str) -> DataFrame:
               .agg(F.sum("valor").cast("bigint").alias("populacao_regiao")))
     links = (read_flat(spark, tables, "estados").where(F.col("estado_id").isNotNull() & F.col("regiao_id").isNotNull())
              .select(F.col("estado_id").alias("id"), F.col("regiao_id").alias("id_regiao")).distinct())
-    states = (level_cells(LEVEL_STATE).join(F.broadcast(links), "id")
+    states = (level_cells(LEVEL_STATE).join(links, "id")
               .groupBy("id_regiao", "ano")
               .agg(F.sum("valor").cast("bigint").alias("soma_estados"),
                    F.count(F.lit(1)).cast("bigint").alias("linhas_estados")))

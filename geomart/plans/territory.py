@@ -30,8 +30,8 @@ def territory_paths(spark: SparkSession, tables: str) -> DataFrame:
                                         F.col("microrregiao_id").alias("id_microrregiao"),
                                         F.col("mesorregiao_id").alias("id_mesorregiao"), "mesorregiao_uf_id")
     distritos = read_flat(spark, tables, "distritos").select("distrito_id", F.col("distrito_nome").alias("nome_distrito"), "municipio_id")
-    # States and regions are a country's fixed-size lists: broadcast them.
-    upper = (F.broadcast(estados).join(F.broadcast(regioes), "regiao_id")
+    # States and regions are small lists; Spark broadcasts them when their size allows.
+    upper = (estados.join(regioes, "regiao_id")
              .withColumnRenamed("regiao_id", "id_regiao"))
     chain = (distritos.join(municipios, "municipio_id")
              .join(upper, F.col("mesorregiao_uf_id") == F.col("id_estado")))
