@@ -32,6 +32,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+def latest_version_rows(log: DataFrame, version: tuple[str, ...] = ("recebido_em", "resposta_id")) -> DataFrame:
+    """The rows of ``log`` that belong to each page's latest version (greatest ``version`` tuple).
+
+    The latest version per page is an aggregation, combined map-side, so a page
+    with very many rows or copies costs one row per task before the shuffle; the
+    rows are then kept by a semi-join on page and version, whose hot keys
+    adaptive execution splits across tasks. No page is ever buffered whole.
+    """
+    latest = (log.groupBy(*PAGE).agg(F.max(F.struct(*version)).alias("_v"))
+              .select(*PAGE, *[F.col("_v")[c].alias(c) for c in version]))
+    return log.join(latest, [*PAGE, *version], "left_semi")
+
+
 def with_body(respostas: DataFrame) -> DataFrame:
     """Add ``_itens`` (the parsed array or null) and ``_utilizavel`` (usable flag)."""
     items = parse_array(F.col("corpo"))

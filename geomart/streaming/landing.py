@@ -11,10 +11,10 @@ copy replaces a page and an older or failed one changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.operators.responses import body_elements, used_exchanges
+from geomart.operators.responses import body_elements, latest_version_rows, used_exchanges
 from geomart.plans.entities import entity
 from geomart.plans.extract import record_columns, records
 from geomart.sources.tables import TableStore
@@ -41,16 +41,12 @@ def page_rows(exchanges: DataFrame, name: str) -> DataFrame:
 
 def current_rows(log: DataFrame, columns: list[str]) -> DataFrame:
     """Resolve the page log: the rows of each page's latest exchange only (markers dropped)."""
-    latest = F.max(F.struct(*VERSION)).over(Window.partitionBy("url", "pagina"))
-    return (log.withColumn("_ultima", latest)
-            .where((F.struct(*VERSION) == F.col("_ultima")) & ~F.col("_marca"))
-            .select("url", "pagina", *columns))
+    return latest_version_rows(log, VERSION).where(~F.col("_marca")).select("url", "pagina", *columns)
 
 
 def _latest_versions(log: DataFrame) -> DataFrame:
     """Rows and markers of each page's latest exchange, versions kept (the compacted form)."""
-    latest = F.max(F.struct(*VERSION)).over(Window.partitionBy("url", "pagina"))
-    return log.withColumn("_ultima", latest).where(F.struct(*VERSION) == F.col("_ultima")).drop("_ultima")
+    return latest_version_rows(log, VERSION)
 
 
 class StreamingLanding:

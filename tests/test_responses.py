@@ -73,3 +73,21 @@ def test_approximate_median_rank_window(spark, sf001):
         assert n == len(vs)
         ranks = [i + 1 for i, v in enumerate(vs) if v == med]
         assert ranks and min(abs(r - n / 2) for r in ranks) <= 0.01 * n + 1
+
+
+def test_latest_version_rows_keeps_every_row_of_the_newest_copy(spark):
+    from collections import defaultdict
+    from datetime import datetime
+
+    from geomart.operators.responses import latest_version_rows
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    # A hot page with many rows in two versions, repeated rows and a tie on time; a one-row page.
+    rows = ([("u1", 1, t1, 1, i) for i in range(50)] + [("u1", 1, t2, 2, i) for i in range(40)]
+            + [("u1", 1, t2, 2, 7)] * 5 + [("u1", 1, t2, 3, 0)] * 3 + [("u2", 1, t1, 4, 0), ("u1", 2, t1, 5, 9)])
+    log = spark.createDataFrame(rows, "url string, pagina int, recebido_em timestamp, resposta_id long, x int")
+    latest = defaultdict(tuple)
+    for u, p, t, r, _ in rows:
+        latest[(u, p)] = max(latest[(u, p)], (t, r))
+    want = sorted(r for r in rows if (r[2], r[3]) == latest[(r[0], r[1])])
+    got = sorted(tuple(r) for r in latest_version_rows(log).collect())
+    assert got == want
