@@ -37,19 +37,33 @@ def state_links(municipios: DataFrame) -> DataFrame:
             .distinct())
 
 
+# Kinds of a population cell, as counted by the completeness report.
+NULL_CELL, UNAVAILABLE_CELL, VALID_CELL, MALFORMED_CELL = 0, 1, 2, 3
+
+
+def cell_kind(c):
+    """The kind of one cell: null, not-available marker, valid count or malformed text."""
+    return (F.when(c.isNull(), NULL_CELL).when(is_unavailable(c), UNAVAILABLE_CELL)
+            .when(digits_value(c).isNotNull(), VALID_CELL).otherwise(MALFORMED_CELL))
+
+
 def population_missing_cells(spark: SparkSession, tables: str) -> DataFrame:
-    """Null, not-available, valid and malformed cells per level and year."""
+    """Null, not-available, valid and malformed cells per level and year.
+
+    Each wide row's cells are classified before the unpivot, so the text tests run
+    in the scan's projection and only small integer kinds are expanded per year.
+    """
     pop = read_flat(spark, tables, "populacao")
-    long = pop.unpivot(["localidade_nivel_nome"], [f"serie_{y}" for y in POPULATION_YEARS], "coluna", "celula")
-    valid = digits_value(F.col("celula")).isNotNull()
-    na = is_unavailable(F.col("celula"))
+    kinds = pop.select("localidade_nivel_nome",
+                       *[cell_kind(F.col(f"serie_{y}")).alias(f"serie_{y}") for y in POPULATION_YEARS])
+    long = kinds.unpivot(["localidade_nivel_nome"], [f"serie_{y}" for y in POPULATION_YEARS], "coluna", "tipo")
     return (long.withColumn("ano", F.substring_index("coluna", "_", -1).cast("int"))
             .groupBy(F.col("localidade_nivel_nome").alias("nivel"), "ano")
             .agg(F.count(F.lit(1)).alias("celulas"),
-                 F.count_if(F.col("celula").isNull()).alias("nulas"),
-                 F.count_if(na).alias("indisponiveis"),
-                 F.count_if(valid).alias("validas"),
-                 F.count_if(F.col("celula").isNotNull() & ~na & ~valid).alias("invalidas"))
+                 F.count_if(F.col("tipo") == NULL_CELL).alias("nulas"),
+                 F.count_if(F.col("tipo") == UNAVAILABLE_CELL).alias("indisponiveis"),
+                 F.count_if(F.col("tipo") == VALID_CELL).alias("validas"),
+                 F.count_if(F.col("tipo") == MALFORMED_CELL).alias("invalidas"))
             .orderBy("nivel", "ano"))
 
 
