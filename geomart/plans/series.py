@@ -347,3 +347,48 @@ select coalesce(r.id_regiao, s.id_regiao) as id_regiao, coalesce(r.ano, s.ano) a
        cast(coalesce(s.soma, 0) - r.pop as bigint) as diferenca
 from r full join s on r.id_regiao = s.id_regiao and r.ano = s.ano
 """
+
+
+def population_by_mesoregion(spark: SparkSession, tables: str) -> DataFrame:
+    """Population per meso-region and year, summed from its municipalities' series.
+
+    A municipality's figure for a year is its largest valid cell, so repeated
+    series rows count once; a municipality id linked to several meso-regions
+    counts in each. Cells are reduced per municipality and year before the link
+    join, and the meso-region sums are partial aggregations, so a meso-region
+    holding a large share of the municipalities is combined map-side.
+    """
+    per_id = (municipal_cells(read_flat(spark, tables, "populacao"))
+              .groupBy("localidade_id", "ano").agg(F.max("valor").alias("valor")))
+    mun = read_flat(spark, tables, "municipios").where(
+        F.col("municipio_id").isNotNull() & F.col("mesorregiao_id").isNotNull())
+    links = (mun.select(F.col("municipio_id").cast("string").alias("localidade_id"),
+                        F.col("mesorregiao_id").alias("id_mesorregiao"),
+                        F.col("mesorregiao_uf_id").alias("id_estado"))
+             .distinct())
+    names = mun.groupBy(F.col("mesorregiao_id").alias("id_mesorregiao")).agg(
+        F.min("mesorregiao_nome").alias("nome_mesorregiao"))
+    sums = (per_id.join(links, "localidade_id")
+            .groupBy("id_estado", "id_mesorregiao", "ano")
+            .agg(F.count(F.lit(1)).alias("municipios"), F.sum("valor").cast("bigint").alias("populacao")))
+    return (sums.join(names, "id_mesorregiao", "left")
+            .select("id_estado", "id_mesorregiao", "nome_mesorregiao", "ano",
+                    F.col("municipios").cast("bigint"), "populacao")
+            .orderBy("id_estado", "id_mesorregiao", "ano"))
+
+
+POPULATION_BY_MESOREGION_SQL = f"""
+with {_MUNI_CELLS_SQL.strip()},
+per_id as (select localidade_id, ano, max(valor) as valor from muni_cells group by 1, 2),
+meso as (
+  select distinct cast(municipio_id as varchar) as localidade_id, mesorregiao_id as id_mesorregiao,
+         mesorregiao_uf_id as id_estado
+  from municipios where municipio_id is not null and mesorregiao_id is not null),
+names as (select mesorregiao_id as id_mesorregiao, min(mesorregiao_nome) as nome_mesorregiao
+          from municipios where municipio_id is not null and mesorregiao_id is not null group by 1)
+select m.id_estado, m.id_mesorregiao, n.nome_mesorregiao, p.ano, count(*) as municipios,
+       cast(sum(p.valor) as bigint) as populacao
+from per_id p join meso m on p.localidade_id = m.localidade_id
+left join names n on n.id_mesorregiao = m.id_mesorregiao
+group by m.id_estado, m.id_mesorregiao, n.nome_mesorregiao, p.ano
+"""
