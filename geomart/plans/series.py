@@ -9,6 +9,8 @@ is left to Spark's size-checked strategy instead of a forced broadcast.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -392,3 +394,47 @@ from per_id p join meso m on p.localidade_id = m.localidade_id
 left join names n on n.id_mesorregiao = m.id_mesorregiao
 group by m.id_estado, m.id_mesorregiao, n.nome_mesorregiao, p.ano
 """
+
+
+def municipality_series_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per state: its municipalities, how many have a series row, and how many a valid figure.
+
+    A municipality is a distinct non-null ``municipio_id`` under a non-null state
+    id; it has a series when a row of level 'Município' carries its id in plain
+    decimal, and a figure when one of those rows has a valid cell in any
+    published year. Series rows are reduced to one flag per id before the join,
+    so repeated rows and a state holding a large share of the municipalities
+    cost one partial aggregation.
+    """
+    pop = read_flat(spark, tables, "populacao").where(F.col("localidade_nivel_nome") == LEVEL_MUNICIPALITY)
+    any_valid = reduce(lambda a, b: a | b,
+                       [digits_value(F.col(f"serie_{y}")).isNotNull() for y in POPULATION_YEARS])
+    series = (pop.select("localidade_id", F.coalesce(any_valid, F.lit(False)).alias("valida"))
+              .groupBy("localidade_id").agg(F.max("valida").alias("tem_valor")))
+    dim = state_links(read_flat(spark, tables, "municipios"))
+    per_state = (dim.join(series, "localidade_id", "left")
+                 .groupBy("id_estado")
+                 .agg(F.count(F.lit(1)).alias("municipios"),
+                      F.count("tem_valor").alias("com_serie"),
+                      F.count_if(F.col("tem_valor")).alias("com_valor")))
+    return (per_state.select("id_estado", F.col("municipios").cast("bigint"),
+                             F.col("com_serie").cast("bigint"), F.col("com_valor").cast("bigint"),
+                             (F.col("municipios") - F.col("com_serie")).cast("bigint").alias("sem_serie"),
+                             (F.col("com_valor") / F.col("municipios")).alias("cobertura"))
+            .orderBy("id_estado"))
+
+
+MUNICIPALITY_SERIES_COVERAGE_SQL = f"""
+with links as (
+  select distinct cast(municipio_id as varchar) as localidade_id, mesorregiao_uf_id as id_estado
+  from municipios where municipio_id is not null and mesorregiao_uf_id is not null),
+series as (
+  select localidade_id,
+         bool_or({" or ".join(f"coalesce({_VALID_SQL.format(c=f'serie_{y}')} is not null, false)" for y in POPULATION_YEARS)}) as tem_valor
+  from populacao where localidade_nivel_nome = '{LEVEL_MUNICIPALITY}' group by localidade_id)
+select l.id_estado, count(*) as municipios, count(s.localidade_id) as com_serie,
+       count(*) filter (where s.tem_valor) as com_valor, count(*) - count(s.localidade_id) as sem_serie,
+       count(*) filter (where s.tem_valor) / count(*) as cobertura
+from links l left join series s on l.localidade_id = s.localidade_id
+group by l.id_estado
+"""

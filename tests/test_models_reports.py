@@ -108,3 +108,33 @@ def test_unique_and_relationship_checks_count_exactly(spark):
     assert uniq == [("dim_regiao", "id_regiao", 1, 3)]
     rel = [tuple(r) for r in checks.check_relationships(spark, folder).collect()]
     assert rel == [("dim_estado", "id_regiao", 9, 2)]
+
+
+MUNI = "Município"
+
+
+def meso_mun(i, meso, meso_name, uf=11):
+    return (i, f"m{i}", 1, "micro", meso, meso_name, uf, "AA", "Alfa")
+
+
+def test_mesoregion_totals_take_one_figure_per_municipality(spark):
+    from geomart.plans import series
+    pop = [pop_row("1", "m1", MUNI, y2024="100"), pop_row("1", "m1", MUNI, y2024="100"),  # repeated row
+           pop_row("2", "m2", MUNI, y2024=" 50 "), pop_row("3", "m3", MUNI, y2024="..."),
+           pop_row("4", "m4", MUNI, y2024="7"),  # no municipality row: no meso-region
+           pop_row("11", "Alfa", UF, y2024="999")]
+    muns = [meso_mun(1, 10, "Leste"), meso_mun(2, 10, "Leste"), meso_mun(3, 20, "Oeste"), meso_mun(2, 30, "Sul")]
+    folder = write_tables(spark, {"populacao": (pop, POP_SCHEMA), "municipios": (muns, MUN_SCHEMA)})
+    rows = {(r.id_mesorregiao, r.ano): (r.nome_mesorregiao, r.municipios, r.populacao)
+            for r in series.population_by_mesoregion(spark, folder).collect()}
+    assert rows == {(10, 2024): ("Leste", 2, 150), (30, 2024): ("Sul", 1, 50)}
+
+
+def test_series_coverage_counts_missing_and_unusable_series(spark):
+    from geomart.plans import series
+    pop = [pop_row("1", "m1", MUNI, y2014="5"), pop_row("1", "m1", MUNI),
+           pop_row("2", "m2", MUNI, y2024="-"), pop_row("9", "m9", MUNI, y2024="1")]
+    muns = [mun(1, "a"), mun(1, "a"), mun(2, "b"), mun(3, "c"), mun(4, "d", 12), mun(5, "e", None)]
+    folder = write_tables(spark, {"populacao": (pop, POP_SCHEMA), "municipios": (muns, MUN_SCHEMA)})
+    rows = [tuple(r) for r in series.municipality_series_coverage(spark, folder).collect()]
+    assert rows == [(11, 3, 2, 1, 1, 1 / 3), (12, 1, 0, 0, 1, 0.0)]
