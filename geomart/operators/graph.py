@@ -35,15 +35,14 @@ def connected_components(vertices: DataFrame, edges: DataFrame, keys: Sequence[s
            .unionByName(edges.select(*keys, F.col("b").alias("src"), F.col("a").alias("dst")))
            .where(F.col("src") != F.col("dst"))
            .distinct())
-    und = durable(und)
-    labels = durable(und.groupBy(*keys, F.col("src").alias("v"))
-                     .agg(F.least(F.min("dst"), F.first("src")).alias("c")))
+    # Each vertex also links to itself, so taking the least label over a vertex's
+    # links already includes its own label: a step reads the labels once to
+    # propagate and once more to jump, and the plan of a round stays small.
+    closed = durable(und.unionByName(und.select(*keys, "src", F.col("src").alias("dst")).distinct()))
+    labels = durable(closed.groupBy(*keys, F.col("src").alias("v")).agg(F.min("dst").alias("c")))
     def step(current):
-        neighbour = (und.join(current.select(*keys, F.col("v").alias("dst"), F.col("c").alias("cn")),
-                              [*keys, "dst"])
-                     .groupBy(*keys, F.col("src").alias("v")).agg(F.min("cn").alias("m")))
-        stepped = (current.join(neighbour, [*keys, "v"], "left")
-                   .select(*keys, "v", F.least("c", F.coalesce("m", "c")).alias("c")))
+        stepped = (closed.join(current.select(*keys, F.col("v").alias("dst"), "c"), [*keys, "dst"])
+                   .groupBy(*keys, F.col("src").alias("v")).agg(F.min("c").alias("c")))
         return (stepped.join(stepped.select(*keys, F.col("v").alias("c"), F.col("c").alias("cc")), [*keys, "c"],
                              "left")
                 .select(*keys, "v", F.least("c", F.coalesce("cc", "c")).alias("c")))

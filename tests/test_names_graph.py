@@ -51,3 +51,16 @@ def test_clusters_match_brute_force(spark):
     df = spark.createDataFrame(rows, MUN_SCHEMA)
     got = {(r.id_estado, r.nome): (r.grupo, r.tamanho) for r in name_clusters(df).collect()}
     assert got == _brute(rows)
+
+
+def test_long_chains_and_dense_groups_match_brute_force(spark):
+    import random
+    rng = random.Random(7)
+    chain = ["b" * i + "a" * (40 - i) for i in range(41)]  # each one substitution from the next
+    dense = {"".join(rng.choice("ab") for _ in range(rng.randint(3, 6))) for _ in range(200)}
+    sparse = {"".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 5))) for _ in range(200)}
+    names = [(n, 1) for n in chain] + [(n, 2) for n in sorted(dense)] + [(n, 3) for n in sorted(sparse)]
+    rows = [(i, n, uf) for i, (n, uf) in enumerate(names)]
+    df = spark.createDataFrame(rows, MUN_SCHEMA)
+    got = {(r.id_estado, r.nome): (r.grupo, r.tamanho) for r in name_clusters(df).collect()}
+    assert got == _brute(rows)
