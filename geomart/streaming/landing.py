@@ -95,6 +95,8 @@ class StreamingLanding:
             return log
         base = self.base.read("paginas")
         upto = base.agg(F.max("lote")).scalar()
+        if upto is None:  # an empty base covers no batch yet
+            upto = -1
         newer = log.where(F.col("lote") > upto) if log is not None else None
         return base if newer is None else base.unionByName(newer)
 
