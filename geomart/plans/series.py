@@ -438,3 +438,55 @@ select l.id_estado, count(*) as municipios, count(s.localidade_id) as com_serie,
 from links l left join series s on l.localidade_id = s.localidade_id
 group by l.id_estado
 """
+
+
+def top_municipal_growth(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024,
+                         k: int = 10) -> DataFrame:
+    """The k municipalities of every state with the largest absolute growth between two years.
+
+    A municipality's figure for a year is its largest valid cell; municipalities
+    without a valid figure in both years are left out. Figures are reduced per id
+    before the link join, and ``row_number() <= k`` lets Spark keep each
+    partition's top k per state before the shuffle, so a state with very many
+    municipalities is never sorted whole in one task.
+    """
+    for ano in (inicio, fim):
+        if ano not in POPULATION_YEARS:
+            raise ValueError(f"{ano} is not a published year")
+    pop = read_flat(spark, tables, "populacao").where(F.col("localidade_nivel_nome") == LEVEL_MUNICIPALITY)
+    per_id = (pop.select("localidade_id", digits_value(F.col(f"serie_{inicio}")).alias("a"),
+                         digits_value(F.col(f"serie_{fim}")).alias("b"))
+              .groupBy("localidade_id").agg(F.max("a").alias("pop_inicio"), F.max("b").alias("pop_fim"))
+              .where(F.col("pop_inicio").isNotNull() & F.col("pop_fim").isNotNull()))
+    links = state_links(read_flat(spark, tables, "municipios"))
+    ranked = (per_id.join(links, "localidade_id")
+              .select("id_estado", F.col("localidade_id").cast("bigint").alias("id_municipio"), "pop_inicio",
+                      "pop_fim", (F.col("pop_fim") - F.col("pop_inicio")).alias("crescimento")))
+    w = Window.partitionBy("id_estado").orderBy(F.col("crescimento").desc(), F.col("id_municipio"))
+    pct = F.when(F.col("pop_inicio") != 0, F.col("crescimento") * 100.0 / F.col("pop_inicio"))
+    return (ranked.withColumn("posicao", F.row_number().over(w).cast("int"))
+            .where(F.col("posicao") <= k)
+            .select("id_estado", "posicao", "id_municipio", "pop_inicio", "pop_fim", "crescimento",
+                    pct.alias("crescimento_pct"))
+            .orderBy("id_estado", "posicao"))
+
+
+TOP_MUNICIPAL_GROWTH_SQL = f"""
+with links as (
+  select distinct cast(municipio_id as varchar) as localidade_id, mesorregiao_uf_id as id_estado
+  from municipios where municipio_id is not null and mesorregiao_uf_id is not null),
+v as (
+  select localidade_id, max({_VALID_SQL.format(c='serie_2014')}) as pop_inicio,
+         max({_VALID_SQL.format(c='serie_2024')}) as pop_fim
+  from populacao where localidade_nivel_nome = '{LEVEL_MUNICIPALITY}' group by localidade_id),
+r as (
+  select l.id_estado, cast(v.localidade_id as bigint) as id_municipio, v.pop_inicio, v.pop_fim,
+         v.pop_fim - v.pop_inicio as crescimento,
+         row_number() over (partition by l.id_estado
+                            order by v.pop_fim - v.pop_inicio desc, cast(v.localidade_id as bigint)) as posicao
+  from v join links l on v.localidade_id = l.localidade_id
+  where v.pop_inicio is not null and v.pop_fim is not null)
+select id_estado, cast(posicao as int) as posicao, id_municipio, pop_inicio, pop_fim, crescimento,
+       case when pop_inicio <> 0 then crescimento * 100.0 / pop_inicio end as crescimento_pct
+from r where posicao <= 10
+"""

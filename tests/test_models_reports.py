@@ -138,3 +138,19 @@ def test_series_coverage_counts_missing_and_unusable_series(spark):
     folder = write_tables(spark, {"populacao": (pop, POP_SCHEMA), "municipios": (muns, MUN_SCHEMA)})
     rows = [tuple(r) for r in series.municipality_series_coverage(spark, folder).collect()]
     assert rows == [(11, 3, 2, 1, 1, 1 / 3), (12, 1, 0, 0, 1, 0.0)]
+
+
+def test_municipal_growth_ranks_per_state_with_ties_and_gaps(spark):
+    from geomart.plans import series
+    pop = [pop_row("1", "m1", MUNI, y2014="10", y2024="30"), pop_row("1", "m1", MUNI, y2014="10", y2024="30"),
+           pop_row("2", "m2", MUNI, y2014="5", y2024="25"),  # same growth as 1: the smaller id ranks first
+           pop_row("3", "m3", MUNI, y2014="0", y2024="4"),  # no percentage from a zero start
+           pop_row("4", "m4", MUNI, y2024="99"),  # no 2014 figure: left out
+           pop_row("5", "m5", MUNI, y2014="50", y2024=" 40 ")]
+    muns = [mun(1, "a"), mun(2, "b"), mun(3, "c"), mun(4, "d"), mun(5, "e"), mun(5, "e", 12)]
+    folder = write_tables(spark, {"populacao": (pop, POP_SCHEMA), "municipios": (muns, MUN_SCHEMA)})
+    rows = [tuple(r) for r in series.top_municipal_growth(spark, folder, k=3).collect()]
+    assert rows == [(11, 1, 1, 10, 30, 20, 200.0), (11, 2, 2, 5, 25, 20, 400.0), (11, 3, 3, 0, 4, 4, None),
+                    (12, 1, 5, 50, 40, -10, -20.0)]
+    with pytest.raises(ValueError):
+        series.top_municipal_growth(spark, folder, inicio=2022)
