@@ -56,18 +56,26 @@ _SERIES = ("flatten(transform(try_variant_get(elemento, '$.resultados', 'array<v
            f"r -> coalesce(try_variant_get(r, '$.series', 'array<variant>'), {_NO_SERIES})))")
 
 
-def entity_records(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def entity_records(elements: DataFrame, keep: tuple[str, ...] = (), marker: str | None = None) -> DataFrame:
     """Records of every entity at once: body elements, or population series elements.
 
     One projection serves all entities: population elements expand to their
     ``resultados[].series[]`` elements, the others stay as they are. ``_linha`` is
     false for the population totals, which are records but give no flat row.
+    Rows flagged by the boolean column ``marker`` pass through unexpanded, kept,
+    with ``_linha`` false.
     """
     pop = F.col("entidade") == "populacao"
-    recs = elements.select("entidade", *keep, F.explode(
-        F.when(pop, F.expr(_SERIES)).otherwise(F.array(F.col("elemento")))).alias("elemento"))
+    expand = F.when(pop, F.expr(_SERIES)).otherwise(F.array(F.col("elemento")))
+    if marker is not None:
+        expand = F.when(F.col(marker), F.array(F.col("elemento"))).otherwise(expand)
+        keep = (*keep, marker)
+    recs = elements.select("entidade", *keep, F.explode(expand).alias("elemento"))
     level = get_text(F.col("elemento"), ("localidade", "nivel", "id"))
-    return recs.withColumn("_linha", ~pop | level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS))
+    linha = ~pop | level.isNull() | ~level.isin(*TOTAL_LEVEL_IDS)
+    if marker is not None:
+        linha = ~F.col(marker) & linha
+    return recs.withColumn("_linha", linha)
 
 
 def record_columns(ent: Entity | str) -> list:

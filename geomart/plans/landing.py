@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from geomart.functions.json import field, get_bigint, get_text, json_type
 from geomart.functions.text import with_compared_name
 from geomart.operators.quality import duplicate_stats, gate_report
-from geomart.operators.responses import body_elements, pages_without_usable, used_exchanges
+from geomart.operators.responses import body_elements, used_exchanges
 from geomart.plans.entities import BIGINT, ENTITIES, HIERARCHY, POPULACAO, Entity, entity
 from geomart.plans.extract import entity_records, record_columns, records
 from geomart.plans.models import dimension, fato_populacao, staging, staging_populacao
@@ -165,15 +165,25 @@ class LandingArea:
 
         One scan of the exchange log and one shuffle by page serve all eight
         entities; the stored VARIANT records also cut the lineage back to the bodies.
+        Each used page also leaves one marker record (``_marca``, with the page's url
+        and number), emitted by the same generator as its elements, so the pages that
+        have a usable exchange are known later without parsing the bodies again.
         """
         path = f"{self.work}/registros/{uuid.uuid4().hex}"
-        (entity_records(body_elements(used_exchanges(respostas)))
-         .write.partitionBy("entidade").parquet(path))
+        used = used_exchanges(respostas)
+        with_marker = F.concat(F.col("_itens"), F.array(F.lit(None).cast("variant")))
+        marca = F.col("posicao") == F.col("_n")
+        elements = (used.select("entidade", "url", "pagina", F.size("_itens").alias("_n"),
+                                F.posexplode(with_marker).alias("posicao", "elemento"))
+                    .select("entidade", "elemento", marca.alias("_marca"),
+                            F.when(marca, F.col("url")).alias("url"), F.when(marca, F.col("pagina")).alias("pagina")))
+        entity_records(elements, keep=("url", "pagina"), marker="_marca").write.partitionBy("entidade").parquet(path)
         return path
 
     def stage(self, records_path: str, ent: Entity) -> DataFrame:
         """Write one entity's flat rows and field types from the stored records."""
-        recs = self.spark.read.parquet(records_path).where(F.col("entidade") == ent.name)
+        recs = (self.spark.read.parquet(records_path)
+                .where((F.col("entidade") == ent.name) & ~F.col("_marca")))
         path = f"{self.work}/{ent.name}/{uuid.uuid4().hex}"
         staged_columns(recs, ent).write.parquet(path)
         return self.spark.read.parquet(path)
@@ -199,7 +209,8 @@ class LandingArea:
                 # A job that dies is a failed gate: the previous landing file stays.
                 return {"entidade": name, "linhas": None, "falhas": 1, "avisos": 0, "aprovado": False}
 
-        results = concurrently(lambda n: one(n) if n else self._report_failures(respostas), [None, *entities])
+        results = concurrently(lambda n: one(n) if n else self._report_failures(respostas, records_path),
+                               [None, *entities])
         return self.spark.createDataFrame(results[1:], REFRESH_SCHEMA)
 
     def land(self, name: str, df: DataFrame) -> str:
@@ -216,10 +227,18 @@ class LandingArea:
             raise GateFailed(f"{name}: " + ", ".join(f"{r['verificacao']}({r['coluna'] or ''})" for r in failed))
         return self.files.write(name, df.select(*ent.column_names))
 
-    def _report_failures(self, respostas: DataFrame) -> None:
-        """Keep the pages without a usable exchange beside the landing files."""
-        TableStore(self.spark, f"{self.root}/relatorios").write("paginas_sem_resposta",
-                                                                pages_without_usable(respostas))
+    def _report_failures(self, respostas: DataFrame, records_path: str) -> None:
+        """Keep the pages without a usable exchange beside the landing files.
+
+        Exchanges are counted per page from the log's small columns (no body is
+        read); the pages with a usable exchange are the markers stored with the
+        records. A page is its url and number; its entity is the one its
+        exchanges name.
+        """
+        attempts = respostas.groupBy("entidade", "url", "pagina").agg(F.count(F.lit(1)).alias("tentativas"))
+        usable = self.spark.read.parquet(records_path).where(F.col("_marca")).select("url", "pagina")
+        TableStore(self.spark, f"{self.root}/relatorios").write(
+            "paginas_sem_resposta", attempts.join(usable, ["url", "pagina"], "left_anti"))
 
 def _run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/geomart/{label}-{uuid.uuid4().hex}"
