@@ -87,3 +87,8 @@ def test_refresh_on_odd_rows_lands_what_extraction_gives(spark):
             assert rows_of(area.read(name)) == rows_of(extracted)
         else:
             assert rows_of(area.read(name)) == rows_of(spark.read.parquet(os.path.join(odd, f"{name}.parquet")))
+    # The report of pages without a usable exchange, against a direct grouping of the log.
+    from geomart.operators.responses import pages_without_usable
+    cols = ["entidade", "url", "pagina", "tentativas"]
+    report = TableStore(spark, area.root + "/relatorios").read("paginas_sem_resposta")
+    assert rows_of(report.select(*cols)) == rows_of(pages_without_usable(resp).select(*cols))
