@@ -2,13 +2,14 @@
 
 import pytest
 
-from geomart.plans import reports, requests, territory
+from geomart.plans import reports, requests, series, territory
 from tests.helpers import write_tables
 from tests.oracle import assert_same, rows_of
 
 
 @pytest.mark.parametrize("job", [reports.population_by_region_year, requests.latest_responses,
-                                 territory.territory_profile_by_state, reports.subdistrict_count_by_municipality])
+                                 territory.territory_profile_by_state, reports.subdistrict_count_by_municipality,
+                                 series.top_municipal_growth, series.population_by_mesoregion])
 def test_results_do_not_depend_on_shuffle_partitions(spark, sf0001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     try:
