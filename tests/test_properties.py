@@ -56,3 +56,27 @@ def test_a_district_holding_a_third_of_the_rows(spark):
         join estados e on m.mesorregiao_uf_id = e.estado_id where e.estado_nome = 'Alfa'
         group by m.municipio_nome""")
     assert territory.territory_paths(spark, folder).count() == 3000
+
+
+def test_a_meso_region_holding_a_third_of_the_municipalities(spark):
+    """Made-up tables where one meso-region holds a third of all municipalities and their series rows."""
+    years = (2014, 2015, 2016, 2017, 2018, 2019, 2020, 2021, 2024)
+    muns = [(i, f"m{i}", 1, "micro", 5 if i % 3 == 0 else 10 + i % 20, "meso", 11, "AA", "Alfa") for i in range(900)]
+    pop = [(str(i), "Município", f"m{i}", *[str(i + y) for y in years]) for i in range(900)]
+    folder = write_tables(spark, {
+        "municipios": (muns, "municipio_id long, municipio_nome string, microrregiao_id long, microrregiao_nome string, "
+                             "mesorregiao_id long, mesorregiao_nome string, mesorregiao_uf_id long, "
+                             "mesorregiao_uf_sigla string, mesorregiao_uf_nome string"),
+        "populacao": (pop, "localidade_id string, localidade_nivel_nome string, localidade_nome string, "
+                           + ", ".join(f"serie_{y} string" for y in years)),
+    })
+    want = {}
+    for m in muns:
+        i, meso = m[0], m[4]
+        for y in years:
+            n, total = want.get((meso, y), (0, 0))
+            want[(meso, y)] = (n + 1, total + i + y)
+    got = {(r.id_mesorregiao, r.ano): (r.municipios, r.populacao)
+           for r in series.population_by_mesoregion(spark, folder).collect()}
+    assert got == want
+    assert got[(5, 2024)][0] == 300
