@@ -80,3 +80,36 @@ def test_a_meso_region_holding_a_third_of_the_municipalities(spark):
            for r in series.population_by_mesoregion(spark, folder).collect()}
     assert got == want
     assert got[(5, 2024)][0] == 300
+
+
+def test_a_state_holding_a_third_of_the_municipalities(spark):
+    """Made-up tables where one state holds a third of all municipalities; growth top-k and coverage by brute force."""
+    years = (2014, 2015, 2016, 2017, 2018, 2019, 2020, 2021, 2024)
+    muns = [(i, f"m{i}", 1, "micro", 1, "meso", 11 if i % 3 == 0 else 12 + i % 5, "AA", "Alfa") for i in range(600)]
+    # Every seventh municipality has no series row; every fifth has no 2014 figure.
+    pop = [(str(i), "Município", f"m{i}", *[None if (y == 2014 and i % 5 == 0) else str((i * 37) % 101 + y)
+                                            for y in years])
+           for i in range(600) if i % 7]
+    folder = write_tables(spark, {
+        "municipios": (muns, "municipio_id long, municipio_nome string, microrregiao_id long, microrregiao_nome string, "
+                             "mesorregiao_id long, mesorregiao_nome string, mesorregiao_uf_id long, "
+                             "mesorregiao_uf_sigla string, mesorregiao_uf_nome string"),
+        "populacao": (pop, "localidade_id string, localidade_nivel_nome string, localidade_nome string, "
+                           + ", ".join(f"serie_{y} string" for y in years)),
+    })
+    by_state = {}
+    for m in muns:
+        by_state.setdefault(m[6], []).append(m[0])
+    want_top = []
+    for uf in sorted(by_state):
+        grown = [((i * 37) % 101 + 2024 - ((i * 37) % 101 + 2014), i) for i in by_state[uf] if i % 7 and i % 5]
+        for pos, (g, i) in enumerate(sorted(grown, key=lambda t: (-t[0], t[1]))[:10], start=1):
+            want_top.append((uf, pos, i, g))
+    got_top = [(r.id_estado, r.posicao, r.id_municipio, r.crescimento)
+               for r in series.top_municipal_growth(spark, folder).collect()]
+    assert got_top == want_top
+    want_cov = [(uf, len(ids), sum(1 for i in ids if i % 7)) for uf, ids in sorted(by_state.items())]
+    got_cov = [(r.id_estado, r.municipios, r.com_serie)
+               for r in series.municipality_series_coverage(spark, folder).collect()]
+    assert got_cov == want_cov
+    assert got_cov[0] == (11, 200, sum(1 for i in range(0, 600, 3) if i % 7))
