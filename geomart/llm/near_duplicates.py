@@ -13,8 +13,8 @@ reaches a threshold; linked documents form groups. The steps:
 3. Inside the order a document meets its ``WINDOW`` neighbours on either side,
    those with the longest common prefixes. A second, longer sketch rates each
    meeting. The best neighbours of each document are confirmed on the full sets
-   and joined into components; then every other promising meeting *between*
-   different components is confirmed as well, without a cap. No group is ever
+   and joined into groups; then every other promising meeting *between*
+   different groups is confirmed as well, without a cap. No group is ever
    expanded into all its pairs.
 
 Two documents at the threshold share a region of some tree with a probability of
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.llm.common import stored, table, work_folder
@@ -40,9 +40,10 @@ from geomart.operators.graph import connected_components
 
 TREES, DEPTH = 16, 4
 HASHES = TREES * DEPTH
-SKETCH = 256
+SKETCH = 512
 WINDOW = 200
-MARGIN = 0.08  # over three standard deviations of the sketch's estimate
+BEST = 2  # neighbours of each document confirmed first
+MARGIN = 0.055  # over three standard deviations of the sketch's estimate
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, HASHES + SKETCH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -145,8 +146,9 @@ def _meet(share: float, every: bool):
             found = [(np.flatnonzero(o >= 0), o[o >= 0]) for o in other]
         a = np.concatenate([np.zeros(0, np.int64), *(x for x, _ in found)])
         b = np.concatenate([np.zeros(0, np.int64), *(x for _, x in found)])
-        pairs = np.unique(np.sort(np.stack([ids[a], ids[b]], axis=1), axis=1), axis=0)
-        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        agree = np.count_nonzero(sketches[a] == sketches[b], axis=1)
+        pairs = np.unique(np.column_stack([np.minimum(ids[a], ids[b]), np.maximum(ids[a], ids[b]), agree]), axis=0)
+        yield pa.record_batch([pa.array(pairs[:, k]) for k in range(3)], names=["a", "b", "agree"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
@@ -190,7 +192,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85,
         order = (placed.join(contents.select("id", "sketch"), "id").join(groups, "id", "left")
                  .select("id", F.coalesce("group_id", "id").alias("group_id"), "region", "place", "sketch"))
         near = (order.repartitionByRange("region", "place").sortWithinPartitions("region", "place", "id")
-                .mapInArrow(_meet(percent / 100 - MARGIN, every), "a long, b long").distinct())
+                .mapInArrow(_meet(percent / 100 - MARGIN, every), "a long, b long, agree long").distinct())
+        if not every:
+            first = Window.partitionBy("doc").orderBy(F.desc("agree"), "a", "b")
+            near = (near.select("*", F.explode(F.array("a", "b")).alias("doc")).withColumn("rank", F.row_number().over(first))
+                    .where(F.col("rank") <= BEST).select("a", "b").distinct())
         left, right = (contents.select(F.col("id").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
         shared = F.size(F.array_intersect("of_a", "of_b"))
         return stored(near.join(left, "a").join(right, "b")
@@ -205,8 +211,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85,
     first = links(none, False, "links")
     groups = components(first)
     rest = links(groups, True, "more-links")
-    if not rest.isEmpty():
-        groups = components(first.unionByName(rest))
+    if not rest.isEmpty():  # join the groups themselves, of which there are far fewer than documents
+        of = lambda c: groups.select(F.col("id").alias(c), F.col("group_id").alias(f"of_{c}"))
+        between = stored(rest.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                         .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct(), f"{root}/between")
+        joined = components(between)
+        groups = (groups.join(joined.select(F.col("id").alias("group_id"), F.col("group_id").alias("wider")), "group_id", "left")
+                  .select("id", F.coalesce("wider", "group_id").alias("group_id")))
+        groups = groups.unionByName(joined.join(groups.select("id"), "id", "left_anti"))
 
     found = (classes.join(groups, "id", "left")
              .select("set_a", "set_b", "n_shingles", F.coalesce("group_id", "id").alias("component_id")))
