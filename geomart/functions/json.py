@@ -26,9 +26,35 @@ def json_path(keys: Sequence[str]) -> str:
     return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
 
 
+END_MARK = "end of the body"
+LARGEST_BODY = 64 << 20
+
+
+def parse_with_mark(body: Column) -> Column:
+    """The body and a closing mark, parsed as the two elements of one array.
+
+    The parser stops after a text's first value and would accept anything behind it.
+    Only if nothing else stands between the body and the mark does the result have
+    exactly two elements.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+
+
+def whole_array(both: Column) -> Column:
+    """The elements of a body parsed by :func:`parse_with_mark`, if it is one array; else null."""
+    whole = (F.size(both) == 2) & (F.try_variant_get(F.try_element_at(both, F.lit(2)), "$", "string") == END_MARK)
+    return F.when(whole, F.try_variant_get(F.try_element_at(both, F.lit(1)), "$", "array<variant>"))
+
+
 def parse_array(body: Column) -> Column:
-    """The body's top-level elements when it parses as a JSON array; else null."""
-    return F.try_variant_get(F.try_parse_json(body), "$", "array<variant>")
+    """The body's top-level elements when the whole text is one JSON array; else null."""
+    return whole_array(parse_with_mark(body))
+
+
+def refuse_oversized(items: Column, body: Column, name: Column) -> Column:
+    """``items``, or an error that names the page if a body too large for the parser gave none."""
+    text = F.concat(F.lit("body too large to parse: "), name)
+    return F.when(items.isNull() & (F.octet_length(body) > LARGEST_BODY), F.raise_error(text).cast("array<variant>")).otherwise(items)
 
 
 def field(v: Column, keys: Sequence[str]) -> Column:

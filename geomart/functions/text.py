@@ -67,6 +67,11 @@ def digits_value(c: Column) -> Column:
     return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
 
 
+def is_digits(c: Column) -> Column:
+    """Whether a cell, trimmed, is a non-empty run of digits 0-9, of any length."""
+    return trim_ws(c).rlike("^[0-9]+$")
+
+
 def is_unavailable(c: Column) -> Column:
     """The service's not-available markers, '...' and '-', after trimming."""
     return trim_ws(c).isin("...", "-")

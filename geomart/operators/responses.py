@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.json import is_object, parse_array
+from geomart.functions.json import is_object, parse_with_mark, refuse_oversized, whole_array
 from geomart.session import durable
 
 PAGE = ("url", "pagina")
+ENTITY_PAGE = ("entidade", "url", "pagina")
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -47,17 +48,21 @@ def latest_version_rows(log: DataFrame, version: tuple[str, ...] = ("recebido_em
 
 def with_body(respostas: DataFrame) -> DataFrame:
     """Add ``_itens`` (the parsed array or null) and ``_utilizavel`` (usable flag)."""
-    items = parse_array(F.col("corpo"))
-    return (spread(respostas).withColumn("_itens", items)
+    page = F.concat_ws(" page ", "url", "pagina")
+    # Each step has its own projection: Spark then parses a body once, however often the result is used.
+    return (spread(respostas).withColumn("_lido", parse_with_mark(F.col("corpo")))
+            .withColumn("_itens", whole_array(F.col("_lido"))).drop("_lido")
+            .withColumn("_itens", F.when(F.col("status") == 200, refuse_oversized(F.col("_itens"), F.col("corpo"), page)))
             .withColumn("_utilizavel", (F.col("status") == 200) & F.col("_itens").isNotNull())
             .withColumn("_utilizavel", F.coalesce(F.col("_utilizavel"), F.lit(False))))
 
 
-def used_exchanges(respostas: DataFrame, entidade: str | None = None) -> DataFrame:
+def used_exchanges(respostas: DataFrame, entidade: str | None = None, page: tuple[str, ...] = PAGE) -> DataFrame:
     """One row per page with a usable exchange: that page's latest usable exchange.
 
-    The entity filter reaches the Parquet scan, so only that entity's bodies are
-    read. Usable exchanges sort first within a page and the first row wins;
+    ``page`` names a page; pass ``ENTITY_PAGE`` where each entity chooses among its own
+    exchanges only. The filters on status and entity reach the Parquet scan, so no
+    failed exchange and no other entity's body is read. Usable exchanges sort first within a page and the first row wins;
     filtering on usability after the window keeps the body parsed once (a filter
     below the projection would parse it a second time). ``row_number() == 1``
     lets Spark keep only each partition's winner before the shuffle (a window
@@ -65,8 +70,8 @@ def used_exchanges(respostas: DataFrame, entidade: str | None = None) -> DataFra
     """
     if entidade is not None:
         respostas = respostas.where(F.col("entidade") == entidade)
-    parsed = with_body(respostas)
-    w = Window.partitionBy(*PAGE).orderBy(F.col("_utilizavel").desc(), F.col("recebido_em").desc(),
+    parsed = with_body(respostas.where(F.col("status") == 200))
+    w = Window.partitionBy(*page).orderBy(F.col("_utilizavel").desc(), F.col("recebido_em").desc(),
                                           F.col("resposta_id").desc())
     return (parsed.withColumn("_ordem", F.row_number().over(w))
             .where((F.col("_ordem") == 1) & F.col("_utilizavel"))

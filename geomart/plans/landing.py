@@ -14,6 +14,7 @@ entity or write leaves the previous table in place and readable.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from functools import reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from geomart.functions.json import field, get_bigint, get_text, json_type
 from geomart.functions.text import with_compared_name
 from geomart.operators.quality import duplicate_stats, gate_report
-from geomart.operators.responses import body_elements, used_exchanges
+from geomart.operators.responses import ENTITY_PAGE, body_elements, used_exchanges
 from geomart.plans.entities import BIGINT, ENTITIES, HIERARCHY, POPULACAO, Entity, entity
 from geomart.plans.extract import entity_records, record_columns, records
 from geomart.plans.models import dimension, fato_populacao, staging, staging_populacao
@@ -139,6 +140,12 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
 
 REFRESH_SCHEMA = "entidade string, linhas bigint, falhas int, avisos int, aprovado boolean"
 
+LOG = logging.getLogger(__name__)
+
+def count_computed(df: DataFrame) -> int:
+    """The number of rows, with every value computed: a plain count would skip casts that fail."""
+    return df.select(F.xxhash64(*df.columns).alias("h")).agg(F.count(F.lit(1)).alias("n"), F.max("h")).first()["n"]
+
 class GateFailed(Exception):
     """A landing candidate failed its quality gate; the previous landing file is kept."""
 
@@ -160,7 +167,7 @@ class LandingArea:
         df = self.files.read(name, schema=ent.schema)
         return df.select(*[F.col(c).cast(ent.schema[c].dataType) for c in ent.column_names])
 
-    def stage_records(self, respostas: DataFrame) -> str:
+    def stage_records(self, respostas: DataFrame, page: tuple[str, ...] = ENTITY_PAGE) -> str:
         """Parse every used body once and store the records of all entities, by entity.
 
         One scan of the exchange log and one shuffle by page serve all eight
@@ -170,14 +177,14 @@ class LandingArea:
         have a usable exchange are known later without parsing the bodies again.
         """
         path = f"{self.work}/registros/{uuid.uuid4().hex}"
-        used = used_exchanges(respostas)
+        used = used_exchanges(respostas, page=page)
         with_marker = F.concat(F.col("_itens"), F.array(F.lit(None).cast("variant")))
         marca = F.col("posicao") == F.col("_n")
-        elements = (used.select("entidade", "url", "pagina", F.size("_itens").alias("_n"),
+        elements = (used.select("entidade", "chave_pai", "url", "pagina", F.size("_itens").alias("_n"),
                                 F.posexplode(with_marker).alias("posicao", "elemento"))
                     .select("entidade", "elemento", marca.alias("_marca"),
-                            F.when(marca, F.col("url")).alias("url"), F.when(marca, F.col("pagina")).alias("pagina")))
-        entity_records(elements, keep=("url", "pagina"), marker="_marca").write.partitionBy("entidade").parquet(path)
+                            *[F.when(marca, F.col(c)).alias(c) for c in ("chave_pai", "url", "pagina")]))
+        entity_records(elements, keep=("chave_pai", "url", "pagina"), marker="_marca").write.partitionBy("entidade").parquet(path)
         return path
 
     def stage(self, records_path: str, ent: Entity) -> DataFrame:
@@ -207,6 +214,7 @@ class LandingArea:
                 return verdict
             except Exception:
                 # A job that dies is a failed gate: the previous landing file stays.
+                LOG.exception("landing %s failed", name)
                 return {"entidade": name, "linhas": None, "falhas": 1, "avisos": 0, "aprovado": False}
 
         results = concurrently(lambda n: one(n) if n else self._report_failures(respostas, records_path),
@@ -287,6 +295,7 @@ class Warehouse:
                 built[name] = stored
                 return (model, stored.count())
             except Exception:
+                LOG.exception("model %s failed", model)
                 return (model, None)
 
         rows = concurrently(stage, ENTITY_ORDER)
@@ -302,10 +311,11 @@ class Warehouse:
             return (name, None)
         try:
             df = define()
-            n = df.count()  # validates the view: a strict cast failure keeps the old view
+            n = count_computed(df)  # a strict cast that fails keeps the old view
             df.createOrReplaceTempView(name)
             return (name, n)
         except Exception:
+            LOG.exception("model %s failed", name)
             return (name, None)
 
 def load_raw_tables(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
@@ -394,7 +404,7 @@ def current_ids_and_names(respostas: DataFrame, names=CHANGE_ENTITIES) -> DataFr
     The id and name paths depend on the record's entity and are chosen by a CASE
     over it, so the log is scanned and its bodies parsed once for all entities.
     """
-    used = used_exchanges(respostas.where(F.col("entidade").isin(*names)))
+    used = used_exchanges(respostas.where(F.col("entidade").isin(*names)), page=ENTITY_PAGE)
     recs = entity_records(body_elements(used))
     ident = nome = None
     for n in names:

@@ -40,13 +40,6 @@ def population_by_state(spark: SparkSession, tables: str, ano: int = 2024) -> Da
     return population_by_state_df(m.fato_anos(ano), m.dim_estado, ano)
 
 
-POPULATION_BY_STATE_SQL = MARTS_SQL + """
-select e.nome_estado, f.ano, cast(sum(f.populacao) as bigint) as populacao_total
-from fato_populacao f join dim_estado e on f.id_estado = e.id_estado
-where f.ano = 2024
-group by e.nome_estado, f.ano
-"""
-
 
 def _fact_region(fato: DataFrame, estado: DataFrame, regiao: DataFrame) -> DataFrame:
     return (_facts(fato).join(estado.select("id_estado", "nome_estado", "id_regiao"), "id_estado")
@@ -66,14 +59,6 @@ def population_by_region_year(spark: SparkSession, tables: str) -> DataFrame:
     return population_by_region_year_df(m.fato_populacao, m.dim_estado, m.dim_regiao)
 
 
-POPULATION_BY_REGION_YEAR_SQL = MARTS_SQL + """
-select r.nome_regiao, f.ano, cast(sum(f.populacao) as bigint) as populacao_total
-from fato_populacao f
-join dim_estado e on f.id_estado = e.id_estado
-join dim_regiao r on e.id_regiao = r.id_regiao
-group by r.nome_regiao, f.ano
-"""
-
 
 def population_by_region_growth(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024) -> DataFrame:
     """Absolute growth of each macro-region's total between two years."""
@@ -257,12 +242,6 @@ def municipality_count_by_state(spark: SparkSession, tables: str) -> DataFrame:
             .orderBy(F.col("total_municipios").desc(), "nome_estado", "sigla_estado"))
 
 
-MUNICIPALITY_COUNT_BY_STATE_SQL = MARTS_SQL + """
-select e.nome_estado, e.sigla_estado, count(*) as total_municipios
-from dim_municipio m join dim_estado e on m.id_uf = e.id_estado
-group by e.nome_estado, e.sigla_estado
-"""
-
 
 def subdistrict_count_by_municipality(spark: SparkSession, tables: str,
                                       nome_estado: str = "Rio de Janeiro") -> DataFrame:
@@ -283,14 +262,3 @@ def subdistrict_count_by_municipality(spark: SparkSession, tables: str,
             .groupBy("nome_municipio")
             .agg(F.sum("n").cast("bigint").alias("total_subdistritos"))
             .orderBy(F.col("total_subdistritos").desc(), "nome_municipio"))
-
-
-SUBDISTRICT_COUNT_BY_MUNICIPALITY_SQL = MARTS_SQL + """
-select m.nome_municipio, count(s.id_subdistrito) as total_subdistritos
-from dim_subdistrito s
-join dim_distrito d on s.id_distrito = d.id_distrito
-join dim_municipio m on d.id_municipio = m.id_municipio
-join dim_estado e on m.id_uf = e.id_estado
-where e.nome_estado = 'Rio de Janeiro'
-group by m.nome_municipio
-"""

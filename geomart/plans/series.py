@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.text import digits_value, is_unavailable
+from geomart.functions.text import digits_value, is_digits, is_unavailable
 from geomart.operators.reshape import unpivot_years
 from geomart.plans.entities import LEVEL_MUNICIPALITY, LEVEL_REGION, LEVEL_STATE, POPULATION_YEARS
 from geomart.plans.models import MARTS_SQL, Marts
@@ -46,7 +46,7 @@ NULL_CELL, UNAVAILABLE_CELL, VALID_CELL, MALFORMED_CELL = 0, 1, 2, 3
 def cell_kind(c):
     """The kind of one cell: null, not-available marker, valid count or malformed text."""
     return (F.when(c.isNull(), NULL_CELL).when(is_unavailable(c), UNAVAILABLE_CELL)
-            .when(digits_value(c).isNotNull(), VALID_CELL).otherwise(MALFORMED_CELL))
+            .when(is_digits(c), VALID_CELL).otherwise(MALFORMED_CELL))
 
 
 def population_missing_cells(spark: SparkSession, tables: str) -> DataFrame:

@@ -151,7 +151,7 @@ def approx_distinct_subdistrict_names(spark: SparkSession, tables: str, lg_nom_e
     sub = read_flat(spark, tables, "subdistritos").where(F.col("distrito_id").isNotNull())
     return (sub.groupBy("distrito_id")
             .agg(F.count(F.lit(1)).alias("linhas"),
-                 F.theta_sketch_estimate(F.theta_sketch_agg("bairro_nome", lg_nom_entries)).alias("nomes"))
+                 F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("n"), "bairro_nome"), lg_nom_entries)).alias("nomes"))
             .select("distrito_id", "linhas", F.col("nomes").cast("bigint").alias("nomes")))
 
 
@@ -162,17 +162,18 @@ def approx_heavy_districts(spark: SparkSession, tables: str, fracao: float = 0.0
     One pass builds a frequent-items sketch (``approx_top_k``) over the district ids
     and the exact row count N; only the merged sketch reaches the final task. Its
     error is far below 0.001 * N for the default sketch size; items are reported
-    when their estimate exceeds ``(fracao - 0.0005) * N``, halfway inside the
-    tolerated band.
+    when their estimate exceeds ``(fracao - 0.0005) * N`` (half of ``fracao * N`` for
+    smaller shares), inside the tolerated band.
     """
     sub = read_flat(spark, tables, "subdistritos").where(F.col("distrito_id").isNotNull())
-    k = int(1 / max(fracao - 0.001, 1e-6)) + 1
+    least = max(fracao - 0.0005, fracao / 2)
+    k = int(1 / least) + 1
     agg = sub.agg(F.count(F.lit(1)).alias("n"),
-                  F.expr(f"approx_top_k(distrito_id, {k}, {int(max_items)})").alias("top"))
+                  F.expr(f"approx_top_k(distrito_id, {k}, {max(int(max_items), 4 * k)})").alias("top"))
     return (agg.select("n", F.explode("top").alias("t"))
             .select(F.col("t.item").cast("bigint").alias("distrito_id"),
                     F.col("t.count").cast("bigint").alias("linhas_estimadas"), "n")
-            .where(F.col("linhas_estimadas") > (fracao - 0.0005) * F.col("n"))
+            .where(F.col("linhas_estimadas") > least * F.col("n"))
             .select("distrito_id", "linhas_estimadas")
             .orderBy(F.col("linhas_estimadas").desc()))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
@@ -44,6 +45,8 @@ def read_flat(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def read_respostas(spark: SparkSession, root: str) -> DataFrame:
     """The HTTP exchange log, with its declared column types."""
+    # An object that repeats a key is valid JSON: its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = read_flat(spark, root, "respostas")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in RESPOSTAS_SCHEMA.fields])
 
@@ -84,14 +87,23 @@ class TableStore:
         return path
 
     def current_path(self, name: str) -> str | None:
+        """Folder of the newest committed version; None if nothing was ever committed.
+
+        Only a missing commit folder means that. An unreadable or damaged record is an
+        error: falling back would silently serve an older refresh.
+        """
         try:
-            log = (self.spark.read.option("basePath", self._commits)
+            log = (self.spark.read.option("basePath", self._commits).option("mode", "FAILFAST")
                    .schema("caminho string, formato string, versao string")
                    .json(f"{self._commits}/tabela={name}"))
-            row = log.agg(F.max_by("caminho", "versao").alias("p")).first()
-        except Exception:
-            return None
-        return row["p"] if row else None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        newest = log.orderBy(F.desc("versao")).first()
+        if newest is None or newest["caminho"] is None:
+            raise ValueError(f"the newest commit record of table {name!r} under {self.root} is damaged")
+        return newest["caminho"]
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None

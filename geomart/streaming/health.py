@@ -56,9 +56,12 @@ class ResponseHealthMonitor:
         return self.store.read("saude_respostas")
 
 
-def stream_response_health(spark: SparkSession, tables: str) -> DataFrame:
-    """Run the monitor over the whole exchange log and return its final result."""
-    monitor = ResponseHealthMonitor(spark, table_glob(tables, "respostas"), run_folder(spark, "saude"))
+def stream_response_health(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Run the monitor over the whole exchange log and return its final result.
+
+    Run again with the same ``root``, it goes on from where a stopped run got to.
+    """
+    monitor = ResponseHealthMonitor(spark, table_glob(tables, "respostas"), root or run_folder(spark, "saude"))
     monitor.start().awaitTermination()
     return monitor.result()
 

@@ -11,6 +11,7 @@ copy replaces a page and an older or failed one changes nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +86,10 @@ class StreamingLanding:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.log_path)
-        except Exception:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":  # no batch yet
+                return None
+            raise
 
     def _pending(self) -> DataFrame | None:
         """The compacted base plus the log batches written after it."""
@@ -115,8 +118,11 @@ class StreamingLanding:
         return current_rows(pending, columns)
 
 
-def stream_land_subdistritos(spark: SparkSession, tables: str) -> DataFrame:
-    """Land the subdistricts from the whole exchange log as a stream; return the current table."""
-    landing = StreamingLanding(spark, table_glob(tables, "respostas"), run_folder(spark, "fluxo-subdistritos"))
+def stream_land_subdistritos(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Land the subdistricts from the whole exchange log as a stream; return the current table.
+
+    Run again with the same ``root``, it goes on from where a stopped run got to.
+    """
+    landing = StreamingLanding(spark, table_glob(tables, "respostas"), root or run_folder(spark, "fluxo-subdistritos"))
     landing.start().awaitTermination()
     return landing.table()
