@@ -125,13 +125,6 @@ def _matrix(column: pa.Array, width: int, from_end: bool = False) -> tuple[np.nd
     return np.where(step < size[:, None], padded, 0).astype(np.uint8), size
 
 
-def _runs(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, first, last) of the runs of set flags in each row."""
-    edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
-    row, first = np.nonzero(edge == 1)
-    return row, first, np.nonzero(edge == -1)[1] - 1
-
-
 def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
@@ -139,7 +132,10 @@ def _induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = rows.combine_chunks()
         names = rows["anchor"].to_numpy()
         group = np.cumsum(np.concatenate([[0], names[1:] != names[:-1]]))
-        row, first, last = _runs(shared_starts(group, *_matrix(rows["before"], SHIFTS, True), *_matrix(rows["after"], LENGTH)))
+        found = shared_starts(group, *_matrix(rows["before"], SHIFTS, True), *_matrix(rows["after"], LENGTH))
+        row = np.flatnonzero(found.any(axis=1))
+        # All strings around an anchor hold it, so together they cover one run of bytes.
+        first, last = found[row].argmax(axis=1), SHIFTS - found[row, ::-1].argmax(axis=1)
         take = pa.array(row)
         return pa.record_batch([rows["anchor"].take(take).combine_chunks(), rows["around"].take(take).combine_chunks(),
                                 pa.array(-last), pa.array(LENGTH - first)], names=["anchor", "around", "low", "high"])
@@ -230,10 +226,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                .select("anchor", "around", F.concat("before", "after").alias("bytes"), F.length("before").cast("long").alias("ahead"))
                .mapInArrow(_hash_strings, "anchor long, around long, name long, ahead long"))
     twice = strings.groupBy("anchor", "name", "ahead").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "name", "ahead")
-    crowded = (strings.join(twice, ["anchor", "name", "ahead"])
-               .select("anchor", "around", (-F.col("ahead")).alias("low"), (LENGTH - F.col("ahead")).alias("high")))
+    crowded = (strings.join(twice, ["anchor", "name", "ahead"]).groupBy("anchor", "around")
+               .agg((-F.max("ahead")).alias("low"), (LENGTH - F.min("ahead")).alias("high")))
     whole = kinds.where("n > 1").select("anchor", "around", F.lit(-SHIFTS).cast("long").alias("low"), F.lit(LENGTH).cast("long").alias("high"))
-    repeats = whole.unionByName(shared).unionByName(crowded)
+    repeats = (whole.unionByName(shared).unionByName(crowded).groupBy("anchor", "around")
+               .agg(F.min("low").alias("low"), F.max("high").alias("high")))
 
     runs = (places.join(repeats, ["anchor", "around"])
             .select(*keys, F.greatest(F.col("place") + F.col("low"), F.lit(0)).alias("low"), (F.col("place") + F.col("high")).alias("high"))
