@@ -31,7 +31,9 @@ from geomart.llm.text_arrays import pieces, text_bytes, words
 
 LIMIT = 18
 STRIDE = 256
-PIECE_BYTES = 1 << 22
+PIECE_BYTES = 1 << 21
+KNOWN_PARTS = 1_000_000  # remembered at once; forgotten ones are tokenized again
+_SHARED: dict = {}
 END_ID = 1
 _BLOCK = "before long, docs array<long>, sizes array<int>, ids binary"
 
@@ -54,6 +56,18 @@ class PartTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.by_part = Tokenizer.from_str(definition), by_part
+        self._forget()
+
+    @classmethod
+    def shared(cls, definition: str, by_part: bool) -> PartTokenizer:
+        """One tokenizer per Python worker: the tasks it runs in turn share the parts already seen."""
+        key = (definition, by_part)
+        if key not in _SHARED:
+            _SHARED.clear()
+            _SHARED[key] = cls(definition, by_part)
+        return _SHARED[key]
+
+    def _forget(self) -> None:
         self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -69,11 +83,10 @@ class PartTokenizer:
             found[k] = e.ids
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.ids = np.concatenate([self.ids, np.fromiter((i for f in found for i in f), np.uint32, int(sizes.sum()))])
-        self.at = np.concatenate([self.at, np.arange(len(keys)) + len(self.first) - 1])
+        place = np.searchsorted(self.keys, keys)  # both sorted
+        self.at = np.insert(self.at, place, np.arange(len(keys)) + len(self.first) - 1)
+        self.keys = np.insert(self.keys, place, keys)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
-        self.keys = np.concatenate([self.keys, keys])
-        order = np.argsort(self.keys, kind="stable")
-        self.keys, self.at = self.keys[order], self.at[order]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column in turn, and the number of ids of each text."""
@@ -90,6 +103,8 @@ class PartTokenizer:
         spaced[place] = raw
         ends = (at + np.searchsorted(cut, at, "left")).astype(np.int64)
         w = words(pa.Array.from_buffers(pa.large_string(), len(column), [None, pa.py_buffer(ends), pa.py_buffer(spaced)]))
+        if len(self.keys) > KNOWN_PARTS:
+            self._forget()
         keys, some, back = np.unique(w.hash, return_index=True, return_inverse=True)
         known = np.searchsorted(self.keys, keys)
         new = np.ones(len(keys), bool)
@@ -107,7 +122,7 @@ class PartTokenizer:
 
 def _tokenize(definition: str, by_part: bool, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, before = PartTokenizer(definition, by_part), 0
+        tokenizer, before = PartTokenizer.shared(definition, by_part), 0
         for piece in pieces(batches, size=PIECE_BYTES):
             ids, sizes = tokenizer.encode(piece.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), end_id)
