@@ -232,9 +232,11 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     repeats = (whole.unionByName(shared).unionByName(crowded).groupBy("anchor", "around")
                .agg(F.min("low").alias("low"), F.max("high").alias("high")))
 
-    runs = (places.join(repeats, ["anchor", "around"])
-            .select(*keys, F.greatest(F.col("place") + F.col("low"), F.lit(0)).alias("low"), (F.col("place") + F.col("high")).alias("high"))
-            .distinct().groupBy(*keys).agg(F.collect_list(F.struct("low", "high")).alias("runs")))
+    # A text that repeats itself has the same surroundings many times over: one row holds them all.
+    held = places.groupBy(*keys, "anchor", "around").agg(F.collect_set("place").alias("places"))
+    span = lambda place: F.struct(F.greatest(place + F.col("low"), F.lit(0)).alias("low"), (place + F.col("high")).alias("high"))
+    runs = (held.join(repeats, ["anchor", "around"]).select(*keys, F.transform("places", span).alias("runs"))
+            .groupBy(*keys).agg(F.flatten(F.collect_list("runs")).alias("runs")))
     cut = texts.join(runs, keys, "left").select("row", "text", "runs")
     return cut.mapInArrow(_cut, f"row {cut.schema['row'].dataType.simpleString()}, n_removed long, n_spans long, kept binary, rest string")
 
