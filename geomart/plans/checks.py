@@ -3,6 +3,7 @@ conflicting hierarchy rows, text defects, namesakes and landing duplicates."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,16 +65,15 @@ def check_relationships(spark: SparkSession, tables: str) -> DataFrame:
     return _union([orphan_values(m.model(c), col, m.model(p), pcol, c) for c, col, p, pcol in RELATIONSHIP_TESTS])
 
 
-def test_warehouse(spark: SparkSession, tables: str) -> DataFrame:
-    """All 47 declared tests with their violation counts: 38 not-null, 5 unique, 4 foreign keys."""
-    m = Marts(spark, tables)
-    nn = _union([null_counts(m.model(name), name) for name in NOT_NULL_MODELS]).select(
+def constraint_tests(model_rows: Callable[[str], DataFrame]) -> DataFrame:
+    """All 47 declared tests over the marts that ``model_rows`` gives by name, with their violation counts."""
+    nn = _union([null_counts(model_rows(name), name) for name in NOT_NULL_MODELS]).select(
         "modelo", "coluna", F.lit("not_null").alias("teste"), F.col("nulos").alias("violacoes"))
-    un = [duplicate_keys(m.model(model), model, col).agg(F.count(F.lit(1)).alias("violacoes"))
+    un = [duplicate_keys(model_rows(model), model, col).agg(F.count(F.lit(1)).alias("violacoes"))
           .select(F.lit(model).alias("modelo"), F.lit(col).alias("coluna"), F.lit("unique").alias("teste"),
                   "violacoes")
           for model, col in UNIQUE_TESTS]
-    rel = [orphan_values(m.model(c), col, m.model(p), pcol, c)
+    rel = [orphan_values(model_rows(c), col, model_rows(p), pcol, c)
            .agg(F.coalesce(F.sum("linhas"), F.lit(0)).alias("violacoes"))
            .select(F.lit(c).alias("modelo"), F.lit(col).alias("coluna"), F.lit("relationships").alias("teste"),
                    "violacoes")
@@ -82,6 +82,11 @@ def test_warehouse(spark: SparkSession, tables: str) -> DataFrame:
     return out.withColumn("aprovado", F.col("violacoes") == 0)
 
 
+def test_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """All 47 declared tests with their violation counts: 38 not-null, 5 unique, 4 foreign keys."""
+    return constraint_tests(Marts(spark, tables).model)
+
+
 def orphan_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Dangling and null parent references on all seven hierarchy edges."""
     m = Marts(spark, tables)
@@ -140,16 +145,18 @@ DEPENDENCIES = (("intermediarias", "intermediaria_id", ("intermediaria_nome", "u
 def hierarchy_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     """Key values whose rows disagree on a dependent column (null counts as a value).
 
-    One grouping per (table, key) computes every dependent's variant count.
+    Least, greatest and missing values tell which keys disagree, combined before the
+    shuffle; only the rows of those few keys go on to the counting of variants.
     """
     frames = []
     for table, key, deps in DEPENDENCIES:
-        df = read_flat(spark, tables, table).where(F.col(key).isNotNull())
-        aggs = [F.count(F.lit(1)).alias("linhas")]
-        for d in deps:
-            aggs.append((F.count_distinct(d) + F.max(F.col(d).isNull().cast("int"))).alias(d))
-        g = df.groupBy(F.col(key).alias("valor")).agg(*aggs)
-        long = g.unpivot(["valor", "linhas"], list(deps), "dependente", "variantes")
+        rows = read_flat(spark, tables, table).where(F.col(key).isNotNull()).select(F.col(key).alias("valor"), *deps)
+        differs = reduce(lambda a, b: a | b, [
+            (F.min(d) != F.max(d)) | ((F.count(d) > 0) & (F.count(d) < F.count(F.lit(1)))) for d in deps])
+        keys = rows.groupBy("valor").agg(F.coalesce(differs, F.lit(False)).alias("difere")).where("difere").select("valor")
+        variants = [(F.count_distinct(d) + F.max(F.col(d).isNull().cast("int"))).alias(d) for d in deps]
+        counted = rows.join(keys, "valor", "left_semi").groupBy("valor").agg(F.count(F.lit(1)).alias("linhas"), *variants)
+        long = counted.unpivot(["valor", "linhas"], list(deps), "dependente", "variantes")
         frames.append(long.where(F.col("variantes") > 1).select(
             F.lit(table).alias("tabela"), F.lit(key).alias("chave"), "dependente", "valor",
             F.col("variantes").cast("bigint"), F.col("linhas").cast("bigint")))
