@@ -149,7 +149,8 @@ def _duck_path(keys) -> str:
     return "$" + "".join(f'."{k}"' for k in keys)
 
 
-def _used_sql(entidade: str) -> str:
+def extracted_elements_sql(entidade: str) -> str:
+    """Reference SQL of an entity's body elements, as common table expressions."""
     return f"""used as (
   select * from (
     select r.*, row_number() over (partition by url, pagina order by recebido_em desc, resposta_id desc) as rn
@@ -166,7 +167,7 @@ def extract_sql(ent: Entity | str) -> str:
     if ent.name == "populacao":
         cols = ",\n  ".join(
             f"json_extract_string(s, '{_duck_path(c.path)}') as {c.name}" for c in ent.columns)
-        return f"""with {_used_sql(ent.name)},
+        return f"""with {extracted_elements_sql(ent.name)},
 res as (select unnest(from_json(json_extract(el, '$.resultados'), '["JSON"]')) as r from elements
         where json_type(el, '$.resultados') = 'ARRAY'),
 ser as (select unnest(from_json(json_extract(r, '$.series'), '["JSON"]')) as s from res
@@ -183,7 +184,7 @@ where json_extract_string(s, '$.localidade.nivel.id') is null
                         f"then cast(json_extract(el, '{p}') as bigint) end as {c.name}")
         else:
             cols.append(f"json_extract_string(el, '{p}') as {c.name}")
-    return f"with {_used_sql(ent.name)}\nselect " + ",\n  ".join(cols) + "\nfrom elements"
+    return f"with {extracted_elements_sql(ent.name)}\nselect " + ",\n  ".join(cols) + "\nfrom elements"
 
 
 # Reference SQL of each entity's extraction.
