@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.functions.text import nfc_where_needed, trim_ws, with_compared_name
+from geomart.functions.text import maybe_not_nfc, nfc, trim_ws, with_compared_name
 from geomart.operators.constraints import duplicate_keys, null_counts, orphan_summary, orphan_values
 from geomart.operators.quality import duplicate_stats, gate_report
 from geomart.plans.entities import ENTITIES
@@ -181,10 +181,9 @@ NAME_COLUMNS = (("regioes", "regiao_nome"), ("estados", "estado_nome"),
 
 
 def text_defects(c):
-    """Defect flags of a text value, as (name, condition) pairs."""
+    """Defect flags of a text value that need no Python, as (name, condition) pairs."""
     letters = F.length(F.regexp_replace(c, r"[^\p{L}]", ""))
     return (("espacos", trim_ws(c) != c),
-            ("nao_nfc", nfc_where_needed(c) != c),
             ("mojibake", c.rlike("[ÃÂ][\u0080-¿]")),
             ("interrogacao", c.contains("¿")),
             ("maiusculas", (letters >= 2) & ~c.rlike(r"\p{Ll}")),
@@ -195,8 +194,8 @@ def text_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Rows per table, name column and defect: outer blanks, non-NFC, mojibake, stray '¿',
     all capitals and overlong values.
 
-    One aggregation per table counts every defect; only values holding a character
-    NFC could change reach the Python normaliser.
+    One aggregation per table counts every defect but the NFC form, which has a branch of
+    its own: only values with a character that NFC could change reach the Python normaliser.
     """
     frames = []
     by_table: dict[str, list[str]] = {}
@@ -216,6 +215,10 @@ def text_anomalies(spark: SparkSession, tables: str) -> DataFrame:
                                   F.split("chave", r"\|").getItem(0).alias("coluna"),
                                   F.split("chave", r"\|").getItem(1).alias("defeito"),
                                   F.col("linhas").cast("bigint")))
+        values = F.inline(F.array(*[F.struct(F.lit(c).alias("coluna"), F.col(c).alias("valor")) for c in cols]))
+        frames.append(df.select(values).where(maybe_not_nfc(F.col("valor"))).where(nfc("valor") != F.col("valor"))
+                      .groupBy("coluna").agg(F.count(F.lit(1)).alias("linhas"))
+                      .select(F.lit(t).alias("tabela"), "coluna", F.lit("nao_nfc").alias("defeito"), "linhas"))
     return _union(frames).where(F.col("linhas") > 0)
 
 

@@ -11,7 +11,7 @@ components of those links are the clusters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.functions.text import with_compared_name
@@ -27,10 +27,10 @@ def edit_links(names: DataFrame) -> DataFrame:
     """Edges ``(id_estado, a, b)`` between names one insertion, deletion or substitution apart."""
     dels = (names.where(F.char_length("nome") > 0)
             .select("id_estado", "nome", F.char_length("nome").alias("n"), F.inline(F.expr(_DELETIONS))))
-    # Substitutions: star each (state, length, position, remainder) group around its least name.
-    hub = (dels.groupBy("id_estado", "n", "pos", "resto").agg(F.min("nome").alias("a")))
-    subs = (dels.join(hub, ["id_estado", "n", "pos", "resto"])
-            .where(F.col("nome") != F.col("a"))
+    # Substitutions: star each (state, length, position, remainder) group around its least name. A group
+    # has at most one name per character, so it is small.
+    group = Window.partitionBy("id_estado", "n", "pos", "resto")
+    subs = (dels.withColumn("a", F.min("nome").over(group)).where(F.col("nome") != F.col("a"))
             .select("id_estado", "a", F.col("nome").alias("b")))
     # Insertions/deletions: a deletion of b that is itself a name.
     shorter = names.select("id_estado", F.col("nome").alias("resto"))

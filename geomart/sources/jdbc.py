@@ -1,10 +1,11 @@
 """Relational database export: write tables over JDBC and read them back.
 
-Spark's JDBC writer replaces a table by dropping (or truncating) and refilling
-it, which is not atomic. ``replace_table`` therefore writes to a side table
-first, checks its row count, and only then overwrites the target, so a failed
-write never touches the previous table. Any JDBC database whose driver is on the
-classpath works; the connection is passed in by the caller.
+Spark's JDBC writer replaces a table by dropping (or truncating) and refilling it,
+which is not atomic. ``replace_table`` therefore fills and reads a side table first: a
+failure there leaves the target as it was. A failure during the refill itself can lose
+the target's earlier rows; the new ones are then complete in the side table, which is
+kept for that. Any JDBC database whose driver is on the classpath works; the connection
+is passed in by the caller.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from geomart.plans import extract, reports, series
+from geomart.plans import checks, extract, reports, series
 
 
 def plan(df) -> str:
@@ -36,3 +36,9 @@ def test_entity_filter_reaches_the_scan_and_bodies_parse_once(spark, sf0001):
     text = plan(extract.extract_subdistritos(spark, sf0001))
     assert "EqualTo(entidade,subdistritos)" in text
     assert text.count("parseJson") == 1
+
+
+def test_only_suspect_names_reach_the_normaliser(spark, sf0001):
+    text = plan(checks.text_anomalies(spark, sf0001))
+    for branch in text.split("ArrowEvalPython")[1:]:
+        assert "RLIKE" in branch.split("FileScan")[0]
