@@ -14,12 +14,16 @@ reaches a threshold; linked documents form groups. The steps:
    those with the longest common prefixes. A second, longer sketch rates each
    meeting. The best neighbours of each document are confirmed on the full sets
    and joined into groups; then every other promising meeting *between*
-   different groups is confirmed as well, without a cap. No group is ever
-   expanded into all its pairs.
-
-Two documents at the threshold share a region of some tree with a probability of
-about 0.99999, so the method is approximate only in which pairs it looks at; each
-link is exact. Null and empty texts have no shingles and stay alone. A text with
+   different groups is confirmed as well.
+4. A region with more documents than a window holds leaves pairs that never meet.
+   The documents of such regions form crowds, which are cut into blocks. Every two
+   blocks of a crowd count the shared shingles of all their documents that are still
+   in different groups, so no pair of a crowd is left out. Blocks inside one large
+   group are not compared, and only links between groups leave a task.
+
+Two documents that are 85 % alike share a region of some tree with a probability of
+about 0.99999 (80 %: 0.9998), so the method is approximate only in which pairs it
+looks at; each link is exact. Null and empty texts have no shingles and stay alone. A text with
 fewer words than a shingle is one shingle. Rows that repeat an id are one document
 twice and fall in one group. Rows with a null id are returned ungrouped. Other
 columns are ignored.
@@ -44,6 +48,8 @@ SKETCH = 512
 WINDOW = 200
 BEST = 2  # neighbours of each document confirmed first
 MARGIN = 0.055  # over three standard deviations of the sketch's estimate
+BLOCK = 1 << 21  # shingles in a block of a crowd, where each document counts as a thousand more
+PARTS = 6  # least number of blocks of a crowd
 _FACTORS = np.random.default_rng(7).integers(0, 2**64, HASHES + SKETCH, dtype=np.uint64) | np.uint64(1)
 
 
@@ -165,6 +171,55 @@ def _meet(share: float, every: bool):
     return run
 
 
+def shared_counts(sets: pa.ListArray, split: int) -> np.ndarray:
+    """Sizes of the intersections of the first ``split`` sets with the others; of all sets with all where none are left."""
+    sizes, values = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+    n, after = len(sizes), split if split < len(sizes) else 0
+    row = np.repeat(np.arange(n), sizes)
+    order = np.argsort(values, kind="stable")
+    row, values = row[order], values[order]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    times = np.diff(np.append(first, len(values)))
+    name = np.repeat(np.arange(len(first)), times)
+    shared = np.zeros((split, n - after), np.float32)
+
+    # Shingles of many sets by matrix products, those of few sets pair by pair.
+    many = times > max(8, n // 32)
+    column = np.cumsum(many) - 1
+    often = many[name]
+    at, of = column[name[often]], row[often]
+    for low in range(0, int(many.sum()), 2048):
+        part = slice(*np.searchsorted(at, [low, low + 2048]))
+        holds = np.zeros((n, 2048), np.float32)
+        holds[of[part], at[part] - low] = 1
+        shared += holds[:split] @ holds[after:].T
+    name, row = name[~often], row[~often]
+    for step in range(1, max(8, n // 32)):
+        low = np.flatnonzero(name[:-step] == name[step:])
+        if not len(low):
+            break
+        a, b = row[low], row[low + step]
+        across = (a < split) & (b >= after)
+        np.add.at(shared, (a[across], b[across] - after), 1)
+    return shared
+
+
+def _link_blocks(percent: int):
+    """Pairs of groups that some link between two blocks joins."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("side").combine_chunks()
+        groups, side = rows["group_id"].to_numpy(), rows["side"].to_numpy()
+        split = int(np.searchsorted(side, 1))
+        sets = rows["shingles"].combine_chunks()
+        sizes, after = np.diff(sets.offsets.to_numpy()), split if split < len(side) else 0
+        shared = shared_counts(sets, split)
+        a, b = np.nonzero(100 * shared >= percent * (sizes[:split, None] + sizes[None, after:] - shared))
+        a, b = groups[a], groups[b + after]
+        pairs = np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)])[a != b], axis=0)
+        return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+    return run
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` (the least id of its group) and ``kept``.
@@ -182,17 +237,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85,
                      f"{root}/classes")
 
     placed = classes.select("id", "signature").mapInArrow(_regions, "id long, region long, place binary")
-    crowded = placed.groupBy("region").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    placed = stored(placed.join(crowded.select("region"), "region", "left_semi"), f"{root}/placed")
+    shared = placed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    placed = stored(placed.join(shared.select("region", (F.col("n") > WINDOW + 1).alias("crowded")), "region"), f"{root}/placed")
     contents = stored(texts.join(placed.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
                       .mapInArrow(_contents(shingle_words), "id long, shingles array<long>, sketch binary"), f"{root}/contents")
 
     def links(groups: DataFrame, every: bool, name: str) -> DataFrame:
         """Confirmed links among the neighbours of the forest that lie in different ``groups`` (id, group_id)."""
         order = (placed.join(contents.select("id", "sketch"), "id").join(groups, "id", "left")
-                 .select("id", F.coalesce("group_id", "id").alias("group_id"), "region", "place", "sketch"))
-        near = (order.repartitionByRange("region", "place").sortWithinPartitions("region", "place", "id")
-                .mapInArrow(_meet(percent / 100 - MARGIN, every), "a long, b long, agree long").distinct())
+                 .select("id", F.coalesce("group_id", "id").alias("group_id"), "region", "place", "sketch",
+                         F.when(F.col("crowded"), F.col("place")).alias("cut")))  # only crowded regions may be parted
+        near = (order.repartitionByRange("region", "cut").sortWithinPartitions("region", "place", "id")
+                .select("id", "group_id", "region", "sketch").mapInArrow(_meet(percent / 100 - MARGIN, every), "a long, b long, agree long").distinct())
         if not every:
             first = Window.partitionBy("doc").orderBy(F.desc("agree"), "a", "b")
             near = (near.select("*", F.explode(F.array("a", "b")).alias("doc")).withColumn("rank", F.row_number().over(first))
@@ -207,18 +263,49 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85,
         ends = edges.select(F.explode(F.array("a", "b")).alias("v"))
         return connected_components(ends, edges).select(F.col("v").alias("id"), F.col("componente").alias("group_id"))
 
-    none = spark.createDataFrame([], "id long, group_id long")
-    first = links(none, False, "links")
-    groups = components(first)
+    def joined(groups: DataFrame, between: DataFrame) -> DataFrame:
+        """``groups`` after links ``between`` them, of which there are far fewer than between documents."""
+        wider = components(between)
+        known = (groups.join(wider.select(F.col("id").alias("group_id"), F.col("group_id").alias("wider")), "group_id", "left")
+                 .select("id", F.coalesce("wider", "group_id").alias("group_id")))
+        return known.unionByName(wider.join(groups.select("id"), "id", "left_anti"))
+
+    def crowd_links(groups: DataFrame) -> DataFrame:
+        """Links between different ``groups`` among all documents whose crowded regions hang together."""
+        regions = placed.where("crowded").groupBy("id").agg(F.min("region").alias("v"), F.collect_set("region").alias("all"))
+        edges = stored(regions.select(F.col("v").alias("a"), F.explode("all").alias("b")).distinct(), f"{root}/regions")
+        crowds = connected_components(edges.select(F.col("a").alias("v")), edges).withColumnRenamed("componente", "crowd")
+        members = stored(regions.select("id", "v").join(F.broadcast(crowds), "v").join(groups, "id", "left")
+                         .join(contents.select("id", F.size("shingles").alias("size")), "id")
+                         .select("id", "crowd", F.coalesce("group_id", "id").alias("group_id"), (F.col("size") + 1000).alias("size")),
+                         f"{root}/crowds")
+        # A group that fills a block has blocks of its own; all others share blocks.
+        large = members.groupBy("crowd", "group_id").agg(F.sum("size").alias("total")).where(F.col("total") >= BLOCK)
+        owned = (members.join(F.broadcast(large.select("crowd", "group_id", F.lit(True).alias("large"))), ["crowd", "group_id"], "left")
+                 .withColumn("owner", F.when(F.col("large"), F.struct("group_id"))).withColumn("share", F.struct("crowd", "owner")))
+        parts = owned.groupBy("share").agg(F.greatest(F.lit(PARTS), F.ceil(F.sum("size") / BLOCK)).alias("parts"))
+        dealt = stored(owned.join(F.broadcast(parts), "share")
+                       .select("id", "group_id", F.struct("share", F.pmod(F.xxhash64("id"), "parts").alias("part")).alias("block")), f"{root}/dealt")
+        blocks = dealt.select("block").distinct()
+        one, two = (F.col(f"{side}.block") for side in ("one", "two"))
+        meetings = (blocks.alias("one").join(blocks.alias("two"), (one.share.crowd == two.share.crowd) & (one <= two)
+                                             & (one.share.owner.isNull() | two.share.owner.isNull() | (one.share.owner != two.share.owner)))
+                    .select(F.struct(one.alias("one"), two.alias("two")).alias("meeting")))
+        sides = (meetings.select("meeting", F.col("meeting.one").alias("block"), F.lit(0).alias("side"))
+                 .unionByName(meetings.where("meeting.one != meeting.two").select("meeting", F.col("meeting.two").alias("block"), F.lit(1).alias("side"))))
+        return (dealt.join(contents.select("id", "shingles"), "id").join(F.broadcast(sides), "block")
+                .select(F.xxhash64("meeting").alias("meeting"), "side", "group_id", "shingles")
+                .groupBy("meeting").applyInArrow(_link_blocks(percent), "a long, b long").distinct())
+
+    groups = components(links(spark.createDataFrame([], "id long, group_id long"), False, "links"))
     rest = links(groups, True, "more-links")
-    if not rest.isEmpty():  # join the groups themselves, of which there are far fewer than documents
+    if not rest.isEmpty():
         of = lambda c: groups.select(F.col("id").alias(c), F.col("group_id").alias(f"of_{c}"))
-        between = stored(rest.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                         .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct(), f"{root}/between")
-        joined = components(between)
-        groups = (groups.join(joined.select(F.col("id").alias("group_id"), F.col("group_id").alias("wider")), "group_id", "left")
-                  .select("id", F.coalesce("wider", "group_id").alias("group_id")))
-        groups = groups.unionByName(joined.join(groups.select("id"), "id", "left_anti"))
+        groups = joined(groups, stored(rest.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                                       .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).distinct(), f"{root}/between"))
+    if not placed.where("crowded").isEmpty():
+        between = stored(crowd_links(groups), f"{root}/crowd-links")
+        groups = groups if between.isEmpty() else joined(groups, between)
 
     found = (classes.join(groups, "id", "left")
              .select("set_a", "set_b", "n_shingles", F.coalesce("group_id", "id").alias("component_id")))

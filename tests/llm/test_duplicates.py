@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,31 @@ def test_groups_equal_brute_force(spark, n, percent):
     assert len(got) == len(texts)
 
 
+def test_links_in_a_template_group_far_larger_than_the_window(spark):
+    # Made-up letters of one template with 5 words changed, each with a copy that changes 6 more.
+    rng, n = random.Random(3), 2400
+    texts = []
+    for k in range(n):
+        text = list(texts[-1]) if k % 2 else [f"w{place}" for place in range(260)]
+        for place in rng.sample([p for p in range(0, 260, 4) if text[p] == f"w{p}"], 6 if k % 2 else 5):
+            text[place] = f"own{k}x{place}"
+        texts.append(text)
+    rows = [(k, " ".join(t)) for k, t in enumerate(texts)]
+    sets = [shingles(t, 3) for _, t in rows]
+    times = Counter(s for x in sets for s in x)
+    common = {s: column for column, s in enumerate(s for s in times if times[s] > 1)}
+    holds = np.zeros((n, len(common)), np.float32)
+    for k, x in enumerate(sets):
+        holds[k, [common[s] for s in x if s in common]] = 1
+    shared, size = holds @ holds.T, np.array([len(x) for x in sets])
+    label = np.arange(n)
+    for a, b in np.argwhere(np.triu(100 * shared >= 85 * (size[:, None] + size - shared), 1)):
+        label[label == max(label[a], label[b])] = min(label[a], label[b])
+    assert n / 3 < len(set(label)) < n
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, rows)).collect()}
+    assert [got[k] for k in range(n)] == label.tolist()
+
+
 def test_repeated_and_unnamed_rows(spark):
     got = near_duplicates(documents(spark, [(4, "a b c d"), (4, "a b c d"), (None, "a b c d"), (9, "A b c d")])).collect()
     assert sorted((r["doc_id"] or -1, r["component_id"] or -1, r["kept"]) for r in got) == [
