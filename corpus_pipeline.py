@@ -38,8 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Cut passages that stand in several places from the texts; the documents themselves stay."""
-    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Cut passages of more than 50 words that stand in several places from the texts; the documents themselves stay."""
+    return without_repeats(docs, length=51, in_words=True).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

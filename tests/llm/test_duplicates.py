@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import without_repeated_passages
 from geomart.llm.near_duplicates import near_duplicates
 from geomart.llm.repeated_passages import cut_repeats, without_repeats
 from tests.llm.helpers import ODD, documents, prose, words
@@ -115,6 +116,16 @@ def test_crowded_anchors_give_the_same_cuts(spark, monkeypatch):
     assert [got[k] for k in range(len(texts))] == [n for n, _, _ in removed(texts)]
 
 
+def test_passages_of_more_than_fifty_words_are_cut(spark):
+    passage = [f"p{k}" for k in range(51)]
+    unspaced = "".join(chr(0x4E00 + k * 37 % 5000) for k in range(200))
+    texts = ["a1 " + " ".join(passage) + " a2", "b1 b2\n" + "  ".join(passage) + " b3", "c1 " + " ".join(passage[:50]) + " c2",
+             "d1 " + unspaced + "d", "e1 e" + unspaced + " e2", None, ""]
+    got = without_repeated_passages(spark, documents(spark, list(enumerate(texts))), "").collect()
+    assert {r["doc_id"]: r["text"].split() for r in got} == {
+        0: ["a1", "a2"], 1: ["b1", "b2", "b3"], 2: texts[2].split(), 3: ["d1", "d"], 4: ["e1", "e", "e2"], 5: [], 6: []}
+
+
 def test_other_columns_stay(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     assert without_repeats(docs).orderBy("doc_id").collect() == docs.fillna("", ["text"]).orderBy("doc_id").collect()
