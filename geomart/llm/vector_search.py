@@ -6,8 +6,9 @@ node keeps a vantage vector and the median distance that parts its near from its
 far half. For a block of queries the triangle inequality gives every leaf a lower
 bound on its distance; a leaf is read only for the queries whose k-th best
 distance so far reaches ``factor`` times that bound. A factor of one is exact
-search, larger factors skip more leaves and may miss neighbours. The best of every
-shard are merged per query.
+search, larger factors skip more leaves and may miss neighbours. All vectors as near
+as the last one found are then ranked by score and id, however many tie. The best of
+every shard are merged per query.
 
 Vectors that are null, all zero, or hold a null or non-finite component take no
 part, neither as query nor as candidate; vectors of different lengths are never
@@ -22,6 +23,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from geomart.llm.common import stored, table, work_folder
 
 SHARD_ROWS = 1 << 13
 LEAF_ROWS = 128
+QUERY_ROWS = 64  # queries whose ties are settled at once
 ROUNDING = 1e-7  # of a distance between unit vectors; keeps ties at the k-th place
 
 
@@ -94,6 +97,17 @@ class VantagePointTree:
             read(leaf, np.flatnonzero((nearest != leaf) & (bound[:, leaf] * factor <= reach)))
         return found
 
+    def within(self, queries: np.ndarray, reach: np.ndarray, factor: float = 1.0) -> tuple[np.ndarray, np.ndarray]:
+        """(query, row) of all vectors at most ``reach`` from each query."""
+        bound, who, rows = self.bounds(queries) * factor, [], []
+        for leaf, (low, high) in enumerate(self.leaves):
+            asks = np.flatnonzero(bound[:, leaf] <= reach)
+            if len(asks):
+                a, b = np.nonzero(_distance(queries[asks] @ self.unit[low:high].T) <= reach[asks, None])
+                who.append(asks[a])
+                rows.append(self.order[low + b])
+        return np.concatenate(who), np.concatenate(rows)
+
 
 def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosine))
@@ -106,10 +120,23 @@ def _search_shard(k: int, factor: float):
             return pa.table([pa.array([], pa.int64()), pa.array([], pa.list_(pa.int64())), pa.array([], pa.float64())], names)
         v, q = _matrix(vectors["vector"], vectors.num_rows), _matrix(queries["vector"], queries.num_rows)
         norm_v, norm_q = (np.sqrt(np.einsum("ij,ij->i", x, x)) for x in (v, q))
-        found = VantagePointTree(v / norm_v[:, None]).search(q / norm_q[:, None], k + 2, factor)
-        who, column = np.nonzero(found >= 0)
-        row = found[who, column]
-        score = np.einsum("ij,ij->i", q[who], v[row]) / (norm_q[who] * norm_v[row])
+        unit_v, unit_q = v / norm_v[:, None], q / norm_q[:, None]
+        tree, least = VantagePointTree(unit_v), pc.list_element(vectors["ids"], 0).to_numpy()
+        found = tree.search(unit_q, k + 2, factor)
+        best = []
+        for low in range(0, len(q), QUERY_ROWS):
+            part = slice(low, low + QUERY_ROWS)
+            distance = _distance(np.einsum("ij,ikj->ik", unit_q[part], unit_v[found[part]]))
+            reach = np.where(found[part] >= 0, distance, np.inf).max(axis=1) + ROUNDING
+            who, row = tree.within(unit_q[part], reach, factor)
+            who += low
+            score = np.concatenate([np.einsum("ij,ij->i", q[who[at:at + SHARD_ROWS]], v[row[at:at + SHARD_ROWS]])
+                                    for at in range(0, len(who), SHARD_ROWS)]) / (norm_q[who] * norm_v[row])
+            order = np.lexsort((least[row], -score, who))
+            who, row, score = who[order], row[order], score[order]
+            first = np.arange(len(who)) - np.searchsorted(who, who) < k + 2
+            best.append((who[first], row[first], score[first]))
+        who, row, score = (np.concatenate(x) for x in zip(*best))
         return pa.table([queries["id"].combine_chunks().take(pa.array(who)), vectors["ids"].combine_chunks().take(pa.array(row)),
                          pa.array(score)], names)
     return run

@@ -127,3 +127,9 @@ def test_parts_are_tokenized_once():
     tokenizer = PartTokenizer(definition())
     ids, sizes = tokenizer.encode(pa.array(["a b a.", None, "A"]))
     assert sizes.tolist() == [4, 0, 1] and len(tokenizer.keys) == 3
+
+
+def test_many_equal_scores_rank_by_id(spark):
+    rows = [(k, [2.0 ** (k * 7 % 40), 0.0]) for k in range(1, 41)] + [(0, [1.0, 1.0])]
+    got = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0)
+    assert [r["vec_id"] for r in got.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
