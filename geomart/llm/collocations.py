@@ -9,10 +9,11 @@ the flow through its node: the edges that leave it, and those that end there.
 A path without branches carries one flow from end to end. Its shorter stretches always
 go on the same way, so only the whole path is a phrase of its own.
 
-No phrase can be more frequent than its rarest word. A first pass counts the words; the
-frequent ones are marked in a bitmap of fixed size (``MARKS`` bits), and edges end
-before a word without a mark. Words that share a mark only cost time, so the counts are
-exact at any size; a word counts by a 64-bit hash there and by its text elsewhere.
+No phrase can be more frequent than its rarest word or its rarest pair of neighbours. A
+first pass counts the words, a second one the pairs of frequent words. The frequent ones
+of either are marked in a bitmap of fixed size (``MARKS`` bits), and edges end before a
+word or a link without a mark. What shares a mark only costs time, so the counts are
+exact at any size; words and pairs count by a 64-bit hash there, phrases by their text.
 
 A-Z are lower-cased. Pieces end at ``. , ; : ! ?``, line ends, form feeds and the ends
 of the text; words at spaces and tabs. Null and empty texts hold no words, a null
@@ -54,6 +55,14 @@ class PieceWords:
     lang: np.ndarray
     key: np.ndarray
 
+    def pairs(self) -> np.ndarray:
+        """A hash of each word with the next one."""
+        return mix(self.key[:-1] + mix(self.key[1:] + np.uint64(1)))
+
+    def links(self, marked: np.ndarray) -> np.ndarray:
+        """Where a word and the next one are marked and stand in one piece."""
+        return marked[:-1] & marked[1:] & (self.piece[1:] == self.piece[:-1])
+
 
 def piece_words(texts: pa.Array, langs: pa.Array) -> PieceWords:
     raw, at = text_bytes(texts)
@@ -76,41 +85,45 @@ def piece_words(texts: pa.Array, langs: pa.Array) -> PieceWords:
     return PieceWords(row, np.cumsum(stop)[begin] + row, text, start, end, lang, mix(range_hashes(text, start, end) + lang))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tally = Tally()
+def _has_mark(marks, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(MARKS - 1)
+    return (np.frombuffer(marks.value, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _count(word_marks=None):
+    """Counts of all words; with their marks given, of all pairs of marked words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
 
-    def counted() -> pa.RecordBatch:
-        keys, n = tally.flush()
-        return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+        def counted() -> pa.RecordBatch:
+            keys, n = tally.flush()
+            return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    for part in pieces(batches, size=PIECE_BYTES):
-        tally.add(piece_words(part.column("text"), part.column("lang")).key)
-        if tally.full:
-            yield counted()
-    yield counted()
+        for part in pieces(batches, size=PIECE_BYTES):
+            words = piece_words(part.column("text"), part.column("lang"))
+            tally.add(words.pairs()[words.links(_has_mark(word_marks, words.key))] if word_marks else words.key)
+            if tally.full:
+                yield counted()
+        yield counted()
+    return run
 
 
-def edges(words: PieceWords, marked: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+def edges(words: PieceWords, marked: np.ndarray, linked: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the place in ``text`` where its edge ends, and the number of words on it; none from an unmarked word."""
-    total = len(words.row)
-    goes_on = np.zeros(total, bool)
-    goes_on[:-1] = marked[:-1] & marked[1:] & (words.piece[1:] == words.piece[:-1])
-    halts = np.flatnonzero(~goes_on)
-    here = np.arange(total)
+    here = np.arange(len(words.row))
+    halts = np.flatnonzero(~np.append(linked, False))
     count = np.where(marked, np.minimum(longest, halts[np.searchsorted(halts, here)] - here + 1), 0)
     return np.where(marked, words.end[here + np.maximum(count, 1) - 1], words.start), count
 
 
-def _count_edges(marks, longest: int):
+def _count_edges(word_marks, pair_marks, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(marks.value, np.uint8)
         for part in pieces(batches, size=PIECE_BYTES):
             words = piece_words(part.column("text"), part.column("lang"))
             if not len(words.row):
                 continue
-            place = words.key & np.uint64(MARKS - 1)
-            marked = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            end, count = edges(words, marked, longest)
+            marked = _has_mark(word_marks, words.key)
+            end, count = edges(words, marked, words.links(marked) & _has_mark(pair_marks, words.pairs()), longest)
             _, some, n = np.unique(mix(range_hashes(words.text, words.start, end) + words.lang), return_index=True, return_counts=True)
             begin, size = words.start[some], end[some] - words.start[some]
             at = np.concatenate([[0], np.cumsum(size)])
@@ -122,7 +135,7 @@ def _count_edges(marks, longest: int):
 
 
 def _marks(frequent: DataFrame) -> bytes:
-    """The bitmap of the frequent words' keys; at most ``MARKS`` bits reach the driver, whatever the number of words."""
+    """The bitmap of the frequent keys; at most ``MARKS`` bits reach the driver, whatever their number."""
     place = F.col("key").bitwiseAND(F.lit(MARKS - 1)) + 1  # Spark's bitmap positions count from one
     found = (frequent.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
@@ -143,9 +156,13 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
     """(lang, phrase, words, n) of all phrases with at least ``least`` occurrences; (lang, total) words of each language."""
     spark, root = docs.sparkSession, work_folder(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    words = texts.mapInArrow(_count_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    marks = spark.sparkContext.broadcast(_marks(words.where(F.col("n") >= least)))
-    graph = stored(texts.mapInArrow(_count_edges(marks, longest), "lang string, phrase string, words int, n long")
+
+    def frequent_marks(word_marks=None):
+        counts = texts.mapInArrow(_count(word_marks), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        return spark.sparkContext.broadcast(_marks(counts.where(F.col("n") >= least)))
+
+    words = frequent_marks()
+    graph = stored(texts.mapInArrow(_count_edges(words, frequent_marks(words), longest), "lang string, phrase string, words int, n long")
                    .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), f"{root}/edges")
     nodes, found = None, []
     for size in range(longest, 0, -1):

@@ -52,8 +52,12 @@ def test_phrases_equal_a_plain_count(spark):
     assert collocations(df.limit(0)).count() == 0
 
 
-def test_an_edge_ends_with_its_piece_and_before_an_unmarked_word():
-    w = piece_words(pa.array(["a b  c, d", None, "e f"]), pa.array(["en"] * 3))
-    end, count = edges(w, np.array([True, True, True, True, True, False]), 2)
-    assert count.tolist() == [2, 2, 1, 1, 1, 0]
-    assert [w.text[a:b].tobytes().decode() for a, b in zip(w.start, end)] == ["a b", "b c", "c", "d", "e", ""]
+def test_an_edge_ends_with_its_piece_and_before_what_has_no_mark():
+    w = piece_words(pa.array(["a b  c, d", None, "e f g h i"]), pa.array(["en"] * 3))
+    marked = np.array([True] * 5 + [False] + [True] * 3)
+    linked = w.links(marked)
+    assert linked.tolist() == [True, True, False, False, False, False, True, True]
+    linked[7] = False  # a rare pair of frequent words
+    end, count = edges(w, marked, linked, 2)
+    assert count.tolist() == [2, 2, 1, 1, 1, 0, 2, 1, 1]
+    assert [w.text[a:b].tobytes().decode() for a, b in zip(w.start, end)] == ["a b", "b c", "c", "d", "e", "", "g h", "h", "i"]
