@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from geomart.llm.common import table
 from geomart.llm.text_arrays import pieces, range_hashes, text_bytes
 
-PIECE_BYTES = 1 << 20
-KNOWN_PARTS = 1_000_000  # remembered at once; forgotten ones are encoded again
+PIECE_BYTES = 1 << 19
+KNOWN = 300_000  # parts, and pairs of pieces, remembered at once; forgotten ones are worked out again
 SPACE = "▁"  # stands for a space inside pieces
 _SHARED: dict = {}
 
@@ -88,10 +88,10 @@ class PieceModel:
 
     def fit(self, left: int, right: int) -> bool:
         """Whether two pieces stay as they are when their joint text is merged again; ``left`` is -1 at the start."""
-        key = (left, right)
+        key = left * len(self.text) + right
         known = self.fits.get(key)
         if known is None:
-            pair = [self.text[i] for i in key if i >= 0]
+            pair = [self.text[i] for i in (left, right) if i >= 0]
             known = self.fits[key] = self.merged("".join(pair)) == pair
         return known
 
@@ -143,8 +143,9 @@ class PieceModel:
         start, end = bounds[:-1], bounds[1:]
         _, some, back = np.unique(range_hashes(data, start, end), return_index=True, return_inverse=True)
         whole, encoded = data.tobytes(), []
-        if len(self.parts) > KNOWN_PARTS:
-            self.parts.clear()
+        for known in (self.parts, self.fits):
+            if len(known) > KNOWN:
+                known.clear()
         for a, b in zip(start[some].tolist(), end[some].tolist()):
             part = whole[a:b]
             ids = self.parts.get(part)
@@ -152,9 +153,9 @@ class PieceModel:
                 ids = self.parts[part] = self.encode_part(part)
             encoded.append(ids)
         size = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        begin, known = np.cumsum(size) - size, np.frombuffer(b"".join(encoded), np.int32)
+        begin, held = np.cumsum(size) - size, np.frombuffer(b"".join(encoded), np.int32)
         total = np.concatenate([[0], np.cumsum(size[back])])
-        ids = known[np.arange(total[-1]) + np.repeat(begin[back] - total[:-1], size[back])]
+        ids = held[np.arange(total[-1]) + np.repeat(begin[back] - total[:-1], size[back])]
         return ids, np.diff(total[np.searchsorted(start, first)])
 
     def _encode_written_spaces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,10 +177,12 @@ def _encode(model: bytes):
 
 def _decode(model: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = PieceModel.shared(model).library
+        from sentencepiece import SentencePieceProcessor
+
+        library = SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            for low in range(0, batch.num_rows, 64):
-                part = batch.slice(low, 64)
+            for low in range(0, batch.num_rows, 8):
+                part = batch.slice(low, 8)
                 texts = [library.decode(ids) for ids in part.column("ids").to_pylist()]
                 yield pa.record_batch([part.column("id"), part.column("ids"), pa.array(texts, pa.string())], names=["id", "ids", "text"])
     return run
