@@ -4,6 +4,11 @@ A body is parsed once with ``try_parse_json`` (malformed or truncated text gives
 null); fields are then read by path with ``variant_get``. Typed reads follow the
 landing contracts: an id column takes only JSON integers (a quoted id is null) and
 a text column keeps strings as they are and other scalars as their JSON text.
+
+VARIANT keeps a number's value, not its characters: ``1.50`` would come back as
+``1.5``. Numbers it would rewrite are therefore parsed as texts behind
+``NUMBER_MARK``, a code point that Unicode sets aside for internal use, and every
+reader here takes them for the numbers they are.
 """
 
 from __future__ import annotations
@@ -26,6 +31,25 @@ def json_path(keys: Sequence[str]) -> str:
     return "$" + "".join("['" + k.replace("'", "\\'") + "']" for k in keys)
 
 
+NUMBER_MARK = "\ufdd0"
+
+# Numbers that VARIANT may rewrite: with a fraction or an exponent, of 19 digits or more, and minus zero.
+_MAY_REWRITE = r"[0-9][.eE]|[0-9]{19}|-0"
+# One of them, behind any stretch of whole strings, plain integers and other characters.
+_PLAIN = r'[^"0-9-]|"(?:[^"\\]|\\.)*+"|(?:-?[1-9][0-9]{0,17}|0)(?![0-9.eE])'
+_REWRITTEN = rf"\G((?:{_PLAIN})*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=[\s,\]}}])"
+
+
+def keep_numbers(text: Column) -> Column:
+    """JSON text with each number that VARIANT would rewrite as a marked string; invalid text stays invalid."""
+    return F.when(text.rlike(_MAY_REWRITE), F.regexp_replace(text, _REWRITTEN, f'$1"{NUMBER_MARK}$2"')).otherwise(text)
+
+
+def element_text(v: Column) -> Column:
+    """The JSON text of an element, its numbers as they were written."""
+    return F.regexp_replace(F.to_json(v), f'"{NUMBER_MARK}([^"]*)"', "$1")
+
+
 END_MARK = "end of the body"
 LARGEST_BODY = 64 << 20
 
@@ -37,7 +61,7 @@ def parse_with_mark(body: Column) -> Column:
     Only if nothing else stands between the body and the mark does the result have
     exactly two elements.
     """
-    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), keep_numbers(body), F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
 
 
 def whole_array(both: Column) -> Column:
@@ -71,18 +95,24 @@ def json_type(v: Column) -> Column:
     """
     kind = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
     names = F.create_map(*[F.lit(x) for pair in TYPE_NAMES for x in pair])
-    return F.try_element_at(names, kind)
+    # A marked number counts by its characters: no fraction and no exponent make an integer.
+    number = F.when(kind == "STRING", F.regexp_extract(F.try_variant_get(v, "$", "string"), f"^{NUMBER_MARK}-?[0-9]+([.eE]?)", 0))
+    marked = F.when(number.rlike("[.eE]$"), "number").when(F.length(number) > 0, "integer")
+    return F.coalesce(marked, F.try_element_at(names, kind))
 
 
 def get_bigint(v: Column, keys: Sequence[str]) -> Column:
     """A JSON integer at a path as bigint; any other type (a quoted number too) is null."""
     f = field(v, keys)
-    return F.when(F.schema_of_variant(f).isin(*INTEGRAL), F.try_variant_get(f, "$", "bigint"))
+    marked = F.regexp_extract(F.try_variant_get(f, "$", "string"), f"^{NUMBER_MARK}(-?[0-9]+)$", 1)
+    kind = F.schema_of_variant(f)
+    return (F.when(kind.isin(*INTEGRAL), F.try_variant_get(f, "$", "bigint"))
+            .when(kind == "STRING", marked.try_cast("bigint")))
 
 
 def get_text(v: Column, keys: Sequence[str]) -> Column:
     """A string at a path unchanged; other scalars as their JSON text; JSON null is null."""
-    return F.try_variant_get(v, json_path(keys), "string")
+    return F.ltrim(F.try_variant_get(v, json_path(keys), "string"), F.lit(NUMBER_MARK))
 
 
 def is_object(v: Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomart.functions.json import is_object, parse_with_mark, refuse_oversized, whole_array
+from geomart.functions.json import element_text, is_object, parse_with_mark, refuse_oversized, whole_array
 from geomart.session import durable
 
 PAGE = ("url", "pagina")
@@ -127,7 +127,7 @@ def parse_response_records(respostas: DataFrame) -> DataFrame:
             .select("resposta_id", "entidade", "url", "pagina",
                     F.col("posicao").cast("int").alias("posicao"),
                     is_object(F.col("elemento")).alias("objeto"),
-                    F.to_json(F.col("elemento")).alias("registro")))
+                    element_text(F.col("elemento")).alias("registro")))
 
 
 def pages_without_usable(respostas: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from geomart.functions.text import trim_ws, with_compared_name
 from geomart.plans.entities import POPULATION_YEARS, entity
-from geomart.plans.extract import EXTRACT_POPULACAO_SQL, extract_populacao, record_columns
+from geomart.plans.extract import EXTRACT_POPULACAO_SQL, extract_entity, record_columns
 from geomart.plans.landing import LandingArea
 from geomart.sources.tables import TableStore, read_flat, read_respostas
 from geomart.streaming.common import run_folder
@@ -37,7 +37,7 @@ def population_revisions(spark: SparkSession, tables: str) -> DataFrame:
     Both sides are reduced to one row per place before they meet, so repeated rows cost nothing.
     """
     before, now = (_figures(df).alias(side) for df, side in ((read_flat(spark, tables, "populacao"), "antes"),
-                                                             (extract_populacao(spark, tables), "agora")))
+                                                             (extract_entity(read_respostas(spark, tables), "populacao"), "agora")))
     years = F.array(*[F.struct(F.lit(y).alias("ano"), F.col(f"antes.f{y}").alias("valor_anterior"),
                                F.col(f"agora.f{y}").alias("valor_atual")) for y in POPULATION_YEARS])
     change = (F.when(F.col("valor_anterior").isNull(), "publicado").when(F.col("valor_atual").isNull(), "retirado")

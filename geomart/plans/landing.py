@@ -138,6 +138,8 @@ def gate(staged: DataFrame, ent: Entity) -> dict:
     return {"entidade": ent.name, "linhas": int(stats["linhas"]), "falhas": falhas, "avisos": avisos,
             "aprovado": falhas == 0}
 
+RECORDS_SCHEMA = ("chave_pai bigint, url string, pagina int, _marca boolean, elemento variant, _linha boolean, "
+                  "entidade string")
 REFRESH_SCHEMA = "entidade string, linhas bigint, falhas int, avisos int, aprovado boolean"
 
 LOG = logging.getLogger(__name__)
@@ -160,7 +162,9 @@ class LandingArea:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = TableStore(spark, f"{self.root}/landing", fmt="json", fallback=previous)
+        self.reports = TableStore(spark, f"{self.root}/relatorios")
         self.work = f"{self.root}/_trabalho"
+        self.staged: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         ent = entity(name)
@@ -187,13 +191,17 @@ class LandingArea:
         entity_records(elements, keep=("chave_pai", "url", "pagina"), marker="_marca").write.partitionBy("entidade").parquet(path)
         return path
 
+    def records(self, records_path: str) -> DataFrame:
+        """The records and page markers that :meth:`stage_records` stored, of any number of entities or none."""
+        return self.spark.read.schema(RECORDS_SCHEMA).parquet(records_path)
+
     def stage(self, records_path: str, ent: Entity) -> DataFrame:
-        """Write one entity's flat rows and field types from the stored records."""
-        recs = (self.spark.read.parquet(records_path)
-                .where((F.col("entidade") == ent.name) & ~F.col("_marca")))
+        """Write one entity's flat rows and field types from the stored records; they stay in ``staged`` too."""
+        recs = self.records(records_path).where((F.col("entidade") == ent.name) & ~F.col("_marca"))
         path = f"{self.work}/{ent.name}/{uuid.uuid4().hex}"
         staged_columns(recs, ent).write.parquet(path)
-        return self.spark.read.parquet(path)
+        self.staged[ent.name] = self.spark.read.parquet(path)
+        return self.staged[ent.name]
 
     def refresh(self, respostas: DataFrame, entities=ENTITY_ORDER) -> DataFrame:
         """Extract, gate and land each entity; one failing entity stops no other.
@@ -244,9 +252,8 @@ class LandingArea:
         exchanges name.
         """
         attempts = respostas.groupBy("entidade", "url", "pagina").agg(F.count(F.lit(1)).alias("tentativas"))
-        usable = self.spark.read.parquet(records_path).where(F.col("_marca")).select("url", "pagina")
-        TableStore(self.spark, f"{self.root}/relatorios").write(
-            "paginas_sem_resposta", attempts.join(usable, ["url", "pagina"], "left_anti"))
+        usable = self.records(records_path).where(F.col("_marca")).select("url", "pagina")
+        self.reports.write("paginas_sem_resposta", attempts.join(usable, ["url", "pagina"], "left_anti"))
 
 def _run_root(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/geomart/{label}-{uuid.uuid4().hex}"

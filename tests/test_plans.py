@@ -4,6 +4,7 @@ import contextlib
 import io
 
 from geomart.plans import checks, extract, reports, series
+from geomart.sources.tables import read_respostas
 
 
 def plan(df) -> str:
@@ -33,7 +34,7 @@ def test_subdistricts_are_counted_before_any_join(spark, sf0001):
 
 
 def test_entity_filter_reaches_the_scan_and_bodies_parse_once(spark, sf0001):
-    text = plan(extract.extract_subdistritos(spark, sf0001))
+    text = plan(extract.extract_entity(read_respostas(spark, sf0001), "subdistritos"))
     assert "EqualTo(entidade,subdistritos)" in text
     assert text.count("parseJson") == 1
 

@@ -29,7 +29,7 @@ def test_parsed_records_round_trip_as_json(spark, sf0001):
 
 def test_streaming_landing_equals_batch_extraction(spark, sf0001):
     streamed = stream_land_subdistritos(spark, sf0001)
-    assert rows_of(streamed.drop("url", "pagina")) == rows_of(extract.extract_subdistritos(spark, sf0001))
+    assert rows_of(streamed.drop("url", "pagina")) == rows_of(extract.extract_entity(read_respostas(spark, sf0001), "subdistritos"))
     pages = {(r.url, r.pagina) for r in streamed.select("url", "pagina").distinct().collect()}
     resp = read_respostas(spark, sf0001).where(F.col("entidade") == "subdistritos")
     assert pages <= {(r.url, r.pagina) for r in resp.select("url", "pagina").collect()}
