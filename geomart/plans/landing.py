@@ -43,13 +43,13 @@ def staged_extraction(respostas: DataFrame, ent: Entity) -> DataFrame:
     recs = records(body_elements(used_exchanges(respostas, ent.name)), ent, with_totals=True)
     return staged_columns(recs, ent)
 
-def staged_columns(recs: DataFrame, ent: Entity) -> DataFrame:
+def staged_columns(recs: DataFrame, ent: Entity, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flat columns, field types and the row flag from records (``elemento``, ``_linha``).
 
     Flattening and type detection come from one pass over the parsed records, so
     the gate and the landing file read the same rows.
     """
-    return recs.select(*record_columns(ent), field_types(ent).alias("_tipos"), "_linha")
+    return recs.select(*record_columns(ent), field_types(ent).alias("_tipos"), "_linha", *keep)
 
 def field_types(ent: Entity):
     """The JSON type at each contract field of a record ``elemento``, as an array."""
@@ -57,7 +57,7 @@ def field_types(ent: Entity):
 
 def flat_rows(staged: DataFrame) -> DataFrame:
     """The landing rows of a staged extraction (population totals excluded)."""
-    return staged.where(F.col("_linha")).drop("_tipos", "_linha")
+    return staged.where(F.col("_linha")).drop("_tipos", "_linha", "chave_pai")
 
 def field_type_counts(staged: DataFrame, ent: Entity) -> DataFrame:
     """``(campo, tipo, n)``: how many records hold each JSON type at each contract field."""
@@ -186,8 +186,8 @@ class LandingArea:
         marca = F.col("posicao") == F.col("_n")
         elements = (used.select("entidade", "chave_pai", "url", "pagina", F.size("_itens").alias("_n"),
                                 F.posexplode(with_marker).alias("posicao", "elemento"))
-                    .select("entidade", "elemento", marca.alias("_marca"),
-                            *[F.when(marca, F.col(c)).alias(c) for c in ("chave_pai", "url", "pagina")]))
+                    .select("entidade", "elemento", marca.alias("_marca"), "chave_pai",
+                            *[F.when(marca, F.col(c)).alias(c) for c in ("url", "pagina")]))
         entity_records(elements, keep=("chave_pai", "url", "pagina"), marker="_marca").write.partitionBy("entidade").parquet(path)
         return path
 
@@ -196,10 +196,10 @@ class LandingArea:
         return self.spark.read.schema(RECORDS_SCHEMA).parquet(records_path)
 
     def stage(self, records_path: str, ent: Entity) -> DataFrame:
-        """Write one entity's flat rows and field types from the stored records; they stay in ``staged`` too."""
+        """Write one entity's flat rows, field types and parent keys from the stored records; they stay in ``staged`` too."""
         recs = self.records(records_path).where((F.col("entidade") == ent.name) & ~F.col("_marca"))
         path = f"{self.work}/{ent.name}/{uuid.uuid4().hex}"
-        staged_columns(recs, ent).write.parquet(path)
+        staged_columns(recs, ent, ("chave_pai",)).write.parquet(path)
         self.staged[ent.name] = self.spark.read.parquet(path)
         return self.staged[ent.name]
 
