@@ -123,17 +123,6 @@ def population_growth(spark: SparkSession, tables: str, inicio: int = 2014, fim:
     return population_growth_df(m.fato_anos(inicio, fim), m.dim_estado, inicio, fim)
 
 
-POPULATION_GROWTH_SQL = MARTS_SQL + """
-select e.nome_estado,
-       max(case when f.ano = 2014 then f.populacao end) as pop_2014,
-       max(case when f.ano = 2024 then f.populacao end) as pop_2024,
-       cast(max(case when f.ano = 2024 then f.populacao end) - max(case when f.ano = 2014 then f.populacao end) as int) as crescimento
-from fato_populacao f join dim_estado e on f.id_estado = e.id_estado
-where f.ano in (2014, 2024)
-group by e.nome_estado
-"""
-
-
 def population_growth_pct(spark: SparkSession, tables: str, inicio: int = 2014, fim: int = 2024) -> DataFrame:
     """Relative growth per state name between two years, in percent."""
     m = Marts(spark, tables)
@@ -221,13 +210,6 @@ def municipalities_of_state(spark: SparkSession, tables: str, nome_estado: str =
             .orderBy(_unicode("nome_municipio"), F.col("id_municipio")))
 
 
-MUNICIPALITIES_OF_STATE_SQL = MARTS_SQL + """
-select m.id_municipio, m.nome_municipio
-from dim_municipio m join dim_estado e on m.id_uf = e.id_estado
-where e.nome_estado = 'Rio de Janeiro'
-"""
-
-
 def municipality_count_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Municipality rows per state, largest first.
 
