@@ -13,8 +13,8 @@ Documents stream past the items, which are sent to the tasks in blocks of
 ``BLOCK_ITEMS`` (one pass over the documents per block), so neither a large benchmark
 nor a passage that a third of all documents hold gathers anywhere.
 
-Items of fewer than five words, empty and null ones match nothing; neither do null and
-empty texts. Repeated items each match; rows that repeat a document's id are searched
+Items of fewer than five words match where their words stand in a row, unchanged but for
+the case of A-Z. Empty and null items match nothing; neither do null and empty texts. Repeated items each match; rows that repeat a document's id are searched
 separately. Items are identified by their own id column, documents by theirs; other
 columns are ignored.
 """
@@ -112,11 +112,42 @@ class Items:
         return hashes, *found.T
 
 
-def _search(items: Items):
+class ShortItems:
+    """Items of fewer words than a shingle: each is one sequence, found only word for word."""
+
+    def __init__(self, ids: list, texts: pa.Array):
+        w = words(texts)
+        self.sizes: dict[int, dict[int, list]] = {}
+        for n in range(1, SHINGLE):
+            rows, hashes = ngrams(w, n, short=False)
+            for row, h in zip(rows.tolist(), hashes.tolist()):
+                if w.counts[row] == n:
+                    self.sizes.setdefault(n, {}).setdefault(h, []).append(ids[row])
+
+    def find(self, w: Words) -> Iterator[tuple]:
+        """(row, item, first word, words) of each text's first place of each item."""
+        for n, items in self.sizes.items():
+            rows, hashes = ngrams(w, n, short=False)
+            hit = np.flatnonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))
+            _, first = np.unique(np.stack([rows[hit].astype(np.uint64), hashes[hit]], axis=1), axis=0, return_index=True)
+            for at in hit[first].tolist():
+                for item in items[int(hashes[at])]:
+                    yield int(rows[at]), item, at - int(np.searchsorted(rows, rows[at])), n
+
+
+def _search(items: Items | None, short: ShortItems):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = HammingIndex(simhash(items.bags))
+        index = HammingIndex(simhash(items.bags)) if items else None
         for piece in pieces(batches):
             w = words(piece.column("text"))
+            exact = list(short.find(w))
+            if exact:
+                at, item, start, size = zip(*exact)
+                yield pa.record_batch([piece.column("id").take(pa.array(at)), pa.array(item), pa.array(start, pa.int64()),
+                                       pa.array(size, pa.int64()), pa.array([1.0] * len(at))],
+                                      names=["id", "item_id", "start_word", "n_words", "similarity"])
+            if not items:
+                continue
             hashes, row, start, stop = items.windows(w)
             if not len(row):
                 continue
@@ -156,8 +187,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 
 def _block_matches(texts: DataFrame, block: list, schema: str) -> DataFrame:
-    items = Items.of([r["item"] for r in block], pa.array([r["text"] for r in block], pa.string())) if block else None
-    return texts.mapInArrow(_search(items), schema) if items else texts.sparkSession.createDataFrame([], schema)
+    if not block:
+        return texts.sparkSession.createDataFrame([], schema)
+    ids, wanted = [r["item"] for r in block], pa.array([r["text"] for r in block], pa.string())
+    return texts.mapInArrow(_search(Items.of(ids, wanted), ShortItems(ids, wanted)), schema)
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -67,6 +67,16 @@ def test_benchmark_items_are_found_whole_or_nearly(spark):
     assert benchmark_matches(documents(spark, [(1, items[0])]), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "To be"), (2, "or  not to"), (3, "be"), (4, " "), (5, None), (6, "to BE"), (7, "not be")],
+                                      "item_id long, text string")
+    texts = ["x to be or not to be", "to", "tobe", "TO\nbe", None, "or not"]
+    got = {(r["doc_id"], r["item_id"], r["start_word"], r["n_words"], r["similarity"])
+           for r in benchmark_matches(documents(spark, enumerate(texts)), benchmark).collect()}
+    assert got == {(0, 1, 1, 2, 1.0), (0, 6, 1, 2, 1.0), (0, 2, 3, 3, 1.0), (0, 3, 2, 1, 1.0), (3, 1, 0, 2, 1.0), (3, 6, 0, 2, 1.0),
+                   (3, 3, 1, 1, 1.0)}
+
+
 def test_bucket_bounds_are_optimal():
     counts = np.array([0, 5, 0, 1, 7, 2, 0, 3, 1])
     lengths = np.flatnonzero(counts)
