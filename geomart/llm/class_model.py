@@ -10,7 +10,10 @@ from every training document:
    frequent words or, for all other words, one of 256 groups of word endings. Their
    bigram table has a fixed largest size, so the driver can cluster it: items move
    between classes while that raises the mutual information of neighbours.
-3. Score all texts in one pass. Words beyond the frequent ones are looked up in
+3. Exchange the other frequent words too: the tasks count the classes on either side
+   of each, and every word goes to the class where these counts add the most mutual
+   information. Only words beyond the frequent ones keep the class of their ending.
+4. Count neighbouring classes again, and score all texts in one pass. Words beyond the frequent ones are looked up in
    the distributed counts by a join, so no count is ever left out.
 
 Words are those of ``text_arrays``; every document ends with one end token, which
@@ -40,6 +43,7 @@ CLASSES = 48
 SWEEPS = 8
 SMOOTHING = 0.1
 _END = ITEMS + ENDINGS  # the item of the end token, which also stands before a text
+_CLASS = _END + 1  # from here on, an item stands for a class itself
 
 
 def word_ids(w: Words) -> np.ndarray:
@@ -157,6 +161,71 @@ def exchange_classes(bigrams: np.ndarray, classes: int = CLASSES, sweeps: int =
     return of
 
 
+def _count_surroundings(vocabulary: Vocabulary, of: np.ndarray):
+    """How often each class stands before and after each frequent word without an item of its own."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+
+        def counted() -> pa.RecordBatch:
+            keys, n = (x.astype(np.int64) for x in tally.flush())
+            return pa.record_batch([pa.array(keys // (2 * CLASSES)), pa.array(keys % (2 * CLASSES)), pa.array(n)], names=["place", "beside", "n"])
+
+        for piece in pieces(batches):
+            w = words(piece.column("text"))
+            ids = word_ids(w)
+            before, itself = (of[x] for x in _neighbours(vocabulary.find(ids)[1], w.first))
+            at = np.arange(len(ids)) + w.rows  # each text before has one end token
+            place = np.minimum(np.searchsorted(vocabulary.ids, ids), len(vocabulary.ids) - 1)
+            open_ = (vocabulary.ids[place] == ids) & (vocabulary.items[place] < 0)
+            key = place[open_] * 2 * CLASSES
+            tally.add(np.concatenate([key + before[at[open_]], key + CLASSES + itself[at[open_] + 1]]).astype(np.uint64))
+            if tally.full:
+                yield counted()
+        yield counted()
+    return run
+
+
+def _best_classes(worth: np.ndarray):
+    """The class whose neighbours suit a word's own best; ``worth`` has a row per neighbouring class, before and after."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beside, n = batch.column("beside"), batch.column("n")
+            first = beside.offsets.to_numpy() - beside.offsets[0].as_py()
+            gain = np.add.reduceat(worth[beside.flatten().to_numpy()] * n.flatten().to_numpy()[:, None], first[:-1], axis=0) \
+                if batch.num_rows else np.zeros((0, worth.shape[1]))
+            yield pa.record_batch([batch.column("place"), pa.array(gain.argmax(axis=1))], names=["place", "class"])
+    return run
+
+
+def assigned(training: DataFrame, vocabulary: Vocabulary, of: np.ndarray, joint: np.ndarray) -> Vocabulary:
+    """The vocabulary with a class for every frequent word; at most ``FREQUENT`` rows reach the driver."""
+    if not len(vocabulary.ids):
+        return vocabulary
+    smooth = joint + SMOOTHING
+    mutual = np.log(smooth * smooth.sum() / np.outer(smooth.sum(axis=1), smooth.sum(axis=0)))
+    worth = np.concatenate([mutual, mutual.T])  # a class before the word, then one after it
+    worth[:, -1] = -np.inf  # the end token's own class
+    found = (training.mapInArrow(_count_surroundings(vocabulary, of), "place long, beside long, n long")
+             .groupBy("place", "beside").agg(F.sum("n").alias("n"))
+             .groupBy("place").agg(F.collect_list(F.struct("beside", "n")).alias("counts"))
+             .select("place", F.col("counts.beside").alias("beside"), F.col("counts.n").alias("n"))
+             .mapInArrow(_best_classes(worth), "place long, class long").toPandas())
+    items = vocabulary.items.copy()
+    items[found["place"].to_numpy(np.int64)] = _CLASS + found["class"].to_numpy(np.int64)
+    return Vocabulary(vocabulary.ids, vocabulary.counts, items)
+
+
+def _count_classes(vocabulary: Vocabulary, of: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CLASSES * CLASSES, np.int64)
+        for piece in pieces(batches):
+            w = words(piece.column("text"))
+            before, after = (of[x] for x in _neighbours(vocabulary.find(word_ids(w))[1], w.first))
+            seen += np.bincount(before * CLASSES + after, minlength=len(seen))
+        yield pa.record_batch([pa.array(np.arange(len(seen))), pa.array(seen)], names=["pair", "n"])
+    return run
+
+
 @dataclass
 class ClassModel:
     """Classes of items, log10 transition probabilities, and the log10 total of each class's words."""
@@ -216,20 +285,26 @@ def class_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text
     bigrams = bigrams.reshape(_END + 1, -1)
     of = exchange_classes(bigrams)
     member = np.eye(CLASSES)[of]
-    joint = member.T @ bigrams @ member
+    vocabulary = assigned(training, vocabulary, of, member.T @ bigrams @ member)
+    of = np.concatenate([of, np.arange(CLASSES)])
+    pairs = training.mapInArrow(_count_classes(vocabulary, of), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    joint = np.zeros(CLASSES ** 2)
+    joint[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    joint = joint.reshape(CLASSES, -1)
     transition = np.log10((joint + SMOOTHING) / (joint.sum(axis=1, keepdims=True) + SMOOTHING * CLASSES))
 
-    # Words and tokens of each class: those with items of their own, and the rest by ending.
-    named = items >= 0
+    # Words and tokens of each item: those with a class of their own, and the rest by ending.
+    named = vocabulary.items >= 0
+    items, n = vocabulary.items[named], vocabulary.counts[named]
+    ending = (vocabulary.ids[named] & np.uint64(ENDINGS - 1)).astype(np.int64) + ITEMS
     by_ending = counts.groupBy(F.pmod("word", F.lit(ENDINGS)).alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    tokens, kinds = np.zeros(_END + 1), np.zeros(_END + 1)
-    tokens[ITEMS + by_ending["ending"].to_numpy(np.int64)] = by_ending["n"]
-    kinds[ITEMS + by_ending["ending"].to_numpy(np.int64)] = by_ending["words"]
-    ending = (ids[named] & np.uint64(ENDINGS - 1)).astype(np.int64) + ITEMS
-    np.subtract.at(tokens, ending, top["n"].to_numpy()[named])
-    np.subtract.at(kinds, ending, 1)
-    tokens[items[named]], kinds[items[named]] = top["n"].to_numpy()[named], 1
+    tokens, kinds = np.zeros(len(of)), np.zeros(len(of))
+    for total, held, each in ((tokens, "n", n), (kinds, "words", 1)):
+        total[ITEMS + by_ending["ending"].to_numpy(np.int64)] = by_ending[held]
+        np.subtract.at(total, ending, each)
+        np.add.at(total, items, each)
     tokens[_END], kinds[_END] = end_count, end_count > 0
+    member = np.eye(CLASSES)[of]
     total = np.log10(member.T @ tokens + SMOOTHING * (member.T @ kinds + 1))
 
     model = ClassModel(vocabulary, of, transition, total, end_count)

@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from geomart.llm.class_model import class_scores, exchange_classes
+from geomart.llm.class_model import (_CLASS, _END, CLASSES, Vocabulary, assigned, class_scores, exchange_classes,
+                                     word_ids)
 from geomart.llm.common import fold
 from geomart.llm.languages import chain, fit_field, languages
 from geomart.llm.quality import quality_scores
+from geomart.llm.text_arrays import words as text_words
 from geomart.llm.toxicity import Landmarks, subsequence_kernel, toxicity_scores
 from tests.llm.helpers import ODD, documents, prose, words
 
@@ -105,3 +107,18 @@ def test_exchange_recovers_alternating_classes():
     bigrams[:4, 4:8] = bigrams[4:8, :4] = np.random.default_rng(5).integers(5, 20, (4, 4))
     of = exchange_classes(bigrams, classes=3)
     assert len(set(of[:4])) == len(set(of[4:8])) == 1 and of[0] != of[4] and of[8] == 2
+
+
+def test_a_rare_word_joins_the_class_its_neighbours_ask_for(spark):
+    """Made-up words: ``a`` and ``b`` take turns, and every other word stands where one of them would."""
+    w = text_words(pa.array(["a b r1 r2 s1 s2"]))
+    ids = word_ids(w)
+    order = np.argsort(ids)
+    vocabulary = Vocabulary(ids[order], np.ones(6, np.int64), np.array([0, 1, -1, -1, -1, -1])[order])
+    of = np.full(_END + 1, 5)
+    of[[0, 1, _END]] = 0, 1, CLASSES - 1
+    joint = np.zeros((CLASSES, CLASSES))
+    joint[0, 1] = joint[1, 0] = 1000
+    texts = spark.createDataFrame([("b r1 b r2 b",), ("a s1 a s2 a",), (None,), ("",)], "text string")
+    items = assigned(texts, vocabulary, of, joint).items[np.argsort(order)]
+    assert (items[2:] - _CLASS).tolist() == [0, 0, 1, 1] and items[:2].tolist() == [0, 1]
