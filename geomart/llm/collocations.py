@@ -79,7 +79,8 @@ def piece_words(texts: pa.Array, langs: pa.Array) -> PieceWords:
     text = data[np.arange(int(size.sum())) + np.repeat(begin - start, size)]
     text[start + size - 1] = 32
     lang_data, lang_at = text_bytes(langs)
-    lang = range_hashes(lang_data, lang_at[:-1], lang_at[1:])[row]
+    # Mixed once more: the word "es" in the language "en" must not meet "en" in "es".
+    lang = mix(range_hashes(lang_data, lang_at[:-1], lang_at[1:]) + np.uint64(1))[row]
     end = start + size - 1
     # Stops and rows both only grow along the text, so their sum changes where either does.
     return PieceWords(row, np.cumsum(stop)[begin] + row, text, start, end, lang, mix(range_hashes(text, start, end) + lang))

@@ -44,6 +44,7 @@ def test_phrases_equal_a_plain_count(spark):
     word = lambda: rng.choice(["lo", "Mi", "té", "ka", "or", "as", "x" * rng.randrange(1, 40)])
     mark = lambda: rng.choice([" "] * 12 + ["\t ", ", ", ".", "\n", "! ", " ; "])
     rows = [("".join(word() + mark() for _ in range(rng.randrange(80))), rng.choice(["en", "en", "pt", None])) for _ in range(300)]
+    rows += [("pt lo pt lo", "en"), ("en lo en lo", "pt")] * 40  # words that are names of languages
     rows += [("Alpha beta gamma delta epsilon zeta. alpha  beta\tgamma", "pt")] * 30 + [(t, "en") for t in ODD]
     df = spark.createDataFrame([(t, la, "x", 1) for t, la in rows], "text string, lang string, phrase string, n long")
     for least, longest, top in ((20, 5, 2000), (7, 3, 10)):
