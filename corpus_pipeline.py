@@ -19,22 +19,35 @@ from geomart.llm.quality import quality_scores
 from geomart.llm.repeated_passages import without_repeats
 
 LEAST_QUALITY = 0.3
+KEY = "row_of_documents"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a number of each row's own as ``KEY``.
+
+    Ids may be null, and rows that share one may hold different texts: decisions are made and applied by row.
+    """
+    return stored(docs.withColumn(KEY, F.monotonically_increasing_id()), f"{work_folder(docs.sparkSession)}/numbered")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = quality_scores(docs, table(spark, tables, "labels"), held_out=F.lit(False))
-    return docs.join(scores.where(F.col("score") < LEAST_QUALITY).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    labels = table(spark, tables, "labels").select("doc_id", "quality").join(rows.select("doc_id", KEY), "doc_id")
+    scores = quality_scores(rows, labels, held_out=F.lit(False), id_col=KEY)
+    return rows.join(scores.where(F.col("score") < LEAST_QUALITY).select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates (five-word shingles, 80 % alike).
 
-    Rows that repeat an id are the same document, of which one row stays.
+    Documents without words belong to no group and stay.
     """
-    groups = near_duplicates(docs, shingle_words=5, percent=80)
-    named = docs.where("doc_id is not null").join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    return named.dropDuplicates(["doc_id"]).select(docs.columns).unionByName(docs.where("doc_id is null"))
+    rows = numbered(docs)
+    groups = near_duplicates(rows, shingle_words=5, percent=80, id_col=KEY).select(KEY, "component_id")
+    first = (groups.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)).alias("first")))
+    return rows.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -44,8 +57,9 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str)
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    found = benchmark_matches(docs, table(spark, tables, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = benchmark_matches(rows, table(spark, tables, "benchmark"), id_col=KEY)
+    return rows.join(found.select(KEY), KEY, "left_anti").select(docs.columns)
 
 
 def training_batches(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
