@@ -12,7 +12,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
@@ -82,19 +82,27 @@ class TableStore:
         if self.fmt == "json":
             writer = writer.option("ignoreNullFields", False)
         writer.save(path)
-        record = self.spark.createDataFrame([(path, self.fmt)], "caminho string, formato string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/tabela={name}/versao={version}")
+        self._commit(name, version, path)
         return path
 
+    def _commit(self, name: str, version: str, path: str, key: str | None = None, buckets: int | None = None) -> None:
+        record = self.spark.createDataFrame([(path, self.fmt, key, buckets)], "caminho string, formato string, chave string, baldes int")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self._commits}/tabela={name}/versao={version}")
+
     def current_path(self, name: str) -> str | None:
-        """Folder of the newest committed version; None if nothing was ever committed.
+        """Folder of the newest committed version; None if nothing was ever committed."""
+        newest = self._newest(name)
+        return newest and newest["caminho"]
+
+    def _newest(self, name: str) -> Row | None:
+        """The newest commit record of a table; None if nothing was ever committed.
 
         Only a missing commit folder means that. An unreadable or damaged record is an
         error: falling back would silently serve an older refresh.
         """
         try:
             log = (self.spark.read.option("basePath", self._commits).option("mode", "FAILFAST")
-                   .schema("caminho string, formato string, versao string")
+                   .schema("caminho string, formato string, chave string, baldes int, versao string")
                    .json(f"{self._commits}/tabela={name}"))
         except AnalysisException as e:
             if e.getCondition() == "PATH_NOT_FOUND":
@@ -103,7 +111,7 @@ class TableStore:
         newest = log.orderBy(F.desc("versao")).first()
         if newest is None or newest["caminho"] is None:
             raise ValueError(f"the newest commit record of table {name!r} under {self.root} is damaged")
-        return newest["caminho"]
+        return newest
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
