@@ -107,8 +107,9 @@ def anchors(data: np.ndarray, at: np.ndarray, size: int = LENGTH) -> tuple[np.nd
     return np.searchsorted(at, place, "right") - 1, place, hashes[place]
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
+def _lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
+    values = values if isinstance(values, pa.Array) else pa.array(values)
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), values)
 
 
 def _find_anchors(length: int):
@@ -119,10 +120,17 @@ def _find_anchors(length: int):
             begin, end = np.maximum(place - (length - length // 2), at[row]), np.minimum(place + length, at[row + 1])
             around = range_hashes(data, begin, end) if len(place) else hashes
             around = mix(around + (place - begin).astype(np.uint64))
-            counts = np.bincount(row, minlength=piece.num_rows)
-            yield pa.record_batch([piece.column("key_a"), piece.column("key_b"), _lists((place - at[row]).astype(np.int64), counts),
-                                   _lists(hashes.view(np.int64), counts), _lists(around.view(np.int64), counts)],
-                                  names=["key_a", "key_b", "place", "anchor", "around"])
+            # A text that repeats itself has the same surroundings many times over: one entry holds their places.
+            sort = np.lexsort((place, around, hashes, row))
+            row, place, hashes, around = row[sort], place[sort], hashes[sort], around[sort]
+            new = np.ones(len(row), bool)
+            new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1]) | (around[1:] != around[:-1])
+            first = np.flatnonzero(new)
+            counts = np.bincount(row[first], minlength=piece.num_rows)
+            places = _lists((place - at[row]).astype(np.int64), np.diff(np.append(first, len(row))))
+            yield pa.record_batch([piece.column("key_a"), piece.column("key_b"), _lists(places, counts),
+                                   _lists(hashes[first].view(np.int64), counts), _lists(around[first].view(np.int64), counts)],
+                                  names=["key_a", "key_b", "places", "anchor", "around"])
     return run
 
 
@@ -265,12 +273,13 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keys = ["key_a", "key_b"]
 
     found = stored(texts.where(F.octet_length("text") >= least).select(*keys, code.alias("text"))
-                   .mapInArrow(_find_anchors(length), "key_a long, key_b long, place array<long>, anchor array<long>, around array<long>"),
+                   .mapInArrow(_find_anchors(length), "key_a long, key_b long, places array<array<long>>, anchor array<long>, around array<long>"),
                    f"{root}/anchors")
-    places = found.select(*keys, F.explode(F.arrays_zip("place", "anchor", "around")).alias("a")).select(*keys, "a.*")
-    again = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    places = found.select(*keys, F.explode(F.arrays_zip("places", "anchor", "around")).alias("a")).select(*keys, "a.*")
+    again = places.groupBy("anchor").agg(F.sum(F.size("places")).alias("n")).where("n > 1").select("anchor")
     places = stored(places.join(again, "anchor"), f"{root}/places")
-    kinds = stored(places.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(F.struct(*keys, "place")).alias("one")),
+    kinds = stored(places.groupBy("anchor", "around")
+                   .agg(F.sum(F.size("places")).alias("n"), F.min(F.struct(*keys, F.col("places")[0].alias("place"))).alias("one")),
                    f"{root}/surroundings")
 
     # One example of each kind of surroundings, for anchors that have several kinds.
@@ -294,11 +303,9 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     repeats = (whole.unionByName(shared).unionByName(crowded).groupBy("anchor", "around")
                .agg(F.min("low").alias("low"), F.max("high").alias("high")))
 
-    # A text that repeats itself has the same surroundings many times over: one row holds them all.
-    held = places.groupBy(*keys, "anchor", "around").agg(F.collect_set("place").alias("places"))
     span = lambda place: F.struct(F.greatest(place + F.col("low"), F.lit(0)).alias("low"), (place + F.col("high")).alias("high"))
-    runs = (held.join(repeats, ["anchor", "around"]).select(*keys, F.transform("places", span).alias("runs"))
-            .groupBy(*keys).agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    runs = (places.join(repeats, ["anchor", "around"]).select(*keys, F.transform("places", span).alias("runs"))
+            .groupBy(*keys).agg(F.flatten(F.collect_set("runs")).alias("runs")))
     cut = texts.join(runs, keys, "left").select("row", "text", "runs")
     return cut.mapInArrow(_cut(in_words), f"row {cut.schema['row'].dataType.simpleString()}, n_removed long, n_spans long, kept binary, rest string")
 
