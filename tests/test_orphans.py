@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from geomart.plans.extract import extract_entity
 from geomart.sources.tables import RESPOSTAS_SCHEMA, read_respostas
-from geomart.streaming.orphans import EDGES, OrphanWatch, stream_orphan_keys
+from geomart.streaming.orphans import EDGES, OrphanWatch, alarm_changes, key_changes, page_keys, stream_orphan_keys
 
 
 def by_batch(log):
@@ -41,3 +41,16 @@ def test_an_alarm_goes_when_the_parent_arrives_late_after_a_restart(spark, scrat
         watch.start().awaitTermination()
         assert {(r.valor, r.linhas) for r in watch.orphans(spark).where("tabela = 'distritos'").collect()} == want, k
     assert watch.changes(spark).where("tabela = 'distritos'").count() == 6  # each change once
+
+
+def test_batches_of_one_file_each_add_up_to_the_whole_log(spark, sf0001, scratch):
+    """Every exchange comes twice, in different batches, and no plan runs Python for single keys."""
+    log = read_respostas(spark, sf0001)
+    for half in (log.where("resposta_id % 2 = 0"), log, log.where("resposta_id % 2 = 1")):
+        half.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    watch = OrphanWatch(spark, f"{scratch}/log", f"{scratch}/watch", max_files_per_trigger=1)
+    watch.start().awaitTermination()
+    assert {tuple(r) for r in watch.orphans(spark).collect()} == by_batch(log)
+    assert spark.read.parquet(f"{scratch}/watch/paginas").select("lote").distinct().count() == 3
+    plan = alarm_changes(key_changes(page_keys(log).withColumn("lote", F.lit(0)), 0).withColumn("lote", F.lit(0)), 0)
+    assert "Python" not in (text := plan._jdf.queryExecution().toString()) and "Pandas" not in text
