@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from geomart.operators.responses import spread
 from geomart.plans import extract, requests, territory
 from geomart.sources.tables import read_respostas
 from geomart.streaming.landing import stream_land_subdistritos
@@ -91,3 +92,10 @@ def test_latest_version_rows_keeps_every_row_of_the_newest_copy(spark):
     want = sorted(r for r in rows if (r[2], r[3]) == latest[(r[0], r[1])])
     got = sorted(tuple(r) for r in latest_version_rows(log).collect())
     assert got == want
+
+
+def test_a_task_parses_only_part_of_a_file_block(spark, sf0001):
+    log = read_respostas(spark, sf0001)
+    dealt = spread(log)
+    assert dealt.rdd.getNumPartitions() >= 8 * log.rdd.getNumPartitions()
+    assert dealt.exceptAll(log).isEmpty() and log.exceptAll(dealt).isEmpty()
