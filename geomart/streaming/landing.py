@@ -15,9 +15,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomart.operators.responses import body_elements, latest_version_rows, used_exchanges
+from geomart.operators.responses import latest_version_rows, marked_elements, used_exchanges
 from geomart.plans.entities import entity
-from geomart.plans.extract import record_columns, records
+from geomart.plans.extract import entity_records, record_columns
 from geomart.sources.tables import TableStore
 from geomart.streaming.common import respostas_stream, run_folder, table_glob
 
@@ -33,11 +33,8 @@ def page_rows(exchanges: DataFrame, name: str) -> DataFrame:
     """
     ent = entity(name)
     used = used_exchanges(exchanges, name)
-    rows = (records(body_elements(used, extra=("recebido_em",)), ent, PAGE_KEYS)
-            .select(*PAGE_KEYS, *record_columns(ent), F.lit(False).alias("_marca")))
-    marks = used.select(*PAGE_KEYS, *[F.lit(None).cast(c.dtype).alias(c.name) for c in ent.columns],
-                        F.lit(True).alias("_marca"))
-    return rows.unionByName(marks)
+    return (entity_records(marked_elements(used, PAGE_KEYS), PAGE_KEYS, "_marca").where("_marca or _linha")
+            .select(*PAGE_KEYS, *record_columns(ent), "_marca"))
 
 
 def current_rows(log: DataFrame, columns: list[str]) -> DataFrame:
