@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geomart.operators.responses import spread
 from geomart.plans import extract, requests, territory
+from geomart.plans.restart import page_records
 from geomart.sources.tables import read_respostas
 from geomart.streaming.landing import page_rows, stream_land_subdistritos
 from tests.oracle import duck, rows_of
@@ -102,7 +103,7 @@ def test_a_task_parses_only_part_of_a_file_block(spark, sf0001):
     assert dealt.exceptAll(log).isEmpty() and log.exceptAll(dealt).isEmpty()
 
 
-@pytest.mark.parametrize("batch", [lambda log: page_rows(log, "subdistritos")])
+@pytest.mark.parametrize("batch", [page_records, lambda log: page_rows(log, "subdistritos")])
 def test_a_batch_of_a_stream_is_parsed_once(spark, sf0001, batch):
     plan = batch(read_respostas(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") == 1
