@@ -35,8 +35,11 @@ def fetch_responses(spark: SparkSession, tables: str, service: Transport | None
 def fanout_retry_rounds(spark: SparkSession, tables: str, service: Transport | None = None, root: str | None = None,
                         max_rounds: int = 3) -> DataFrame:
     """Fetch all planned pages, those without a usable answer again in further rounds; a summary per entity."""
-    planned = planned_pages(spark, tables)
-    log, missing = fetch_with_retries(spark, planned, root or run_folder(spark, "rodadas"),
+    root = root or run_folder(spark, "rodadas")
+    store = TableStore(spark, root)
+    store.write("pedidos", planned_pages(spark, tables))
+    planned = store.read("pedidos")
+    log, missing = fetch_with_retries(spark, planned, root,
                                       service or RecordedLog(read_respostas(spark, tables)), max_rounds)
     counts = [df.groupBy("entidade").agg(F.count(F.lit(1)).alias(name))
               for df, name in ((planned, "pedidos"), (log, "trocas"), (missing, "sem_resposta"))]

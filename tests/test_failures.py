@@ -15,7 +15,7 @@ from tests.oracle import rows_of
 
 @pytest.mark.parametrize("body, size", [
     ("[]", 0), (' [1, {"a": [2]}]\n', 2), ('[{"id":1,"id":2}]', 1), ("[1] lixo", None), ("[1][2]", None), ("[1],[2]", None),
-    ('{"a": 1}', None), ("[1", None), ("", None), ("null", None), ("7", None), ('[1],"x"', None), (None, None)])
+    ('{"a": 1}', None), ("[1", None), ("", None), ("null", None), ("7", None), ('[1],"x"', None), ('[1],"end of the body",null', None), (None, None)])
 def test_only_a_whole_array_is_usable(spark, body, size):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = spark.createDataFrame([(body,)], "b string").select(F.size(parse_array(F.col("b"))).alias("n"))

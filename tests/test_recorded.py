@@ -1,6 +1,7 @@
 """Fetching from a recorded log instead of the service."""
 
 from geomart.plans.refetch import fanout_retry_rounds, fetch_responses
+from geomart.plans.retry import missing_requests
 from geomart.sources.tables import read_respostas
 
 
@@ -18,3 +19,9 @@ def test_rounds_recover_what_the_log_recovered(spark, sf0001):
     for r in summary.values():
         assert r.com_resposta + r.sem_resposta == r.pedidos and r.trocas >= r.pedidos
     assert sum(r.trocas for r in summary.values()) > sum(r.pedidos for r in summary.values())
+
+
+def test_looking_for_missing_pages_parses_a_body_once(spark, sf0001):
+    log = read_respostas(spark, sf0001)
+    plan = missing_requests(log.select("entidade", "chave_pai", "url", "pagina"), log)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
