@@ -6,7 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from geomart.plans.landing import LandingArea
+from geomart.plans.entities import entity
+from geomart.plans.landing import LandingArea, upsert_landing
 from geomart.plans.restart import RestartableRefresh
 from geomart.sources.tables import TableStore, read_respostas
 from tests.oracle import rows_of
@@ -92,3 +93,8 @@ def test_refresh_on_odd_rows_lands_what_extraction_gives(spark):
     cols = ["entidade", "url", "pagina", "tentativas"]
     report = TableStore(spark, area.root + "/relatorios").read("paginas_sem_resposta")
     assert rows_of(report.select(*cols)) == rows_of(pages_without_usable(resp).select(*cols))
+
+
+def test_a_merge_stores_landing_rows_without_field_types(spark, sf0001, scratch):
+    upsert_landing(spark, sf0001, scratch)
+    assert spark.read.parquet(f"{scratch}/_trabalho/distritos/*").columns == entity("distritos").column_names
