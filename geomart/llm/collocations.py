@@ -9,11 +9,14 @@ the flow through its node: the edges that leave it, and those that end there.
 A path without branches carries one flow from end to end. Its shorter stretches always
 go on the same way, so only the whole path is a phrase of its own.
 
-No phrase can be more frequent than its rarest word or its rarest pair of neighbours. A
-first pass counts the words, a second one the pairs of frequent words. The frequent ones
-of either are marked in a bitmap of fixed size (``MARKS`` bits), and edges end before a
-word or a link without a mark. What shares a mark only costs time, so the counts are
-exact at any size; words and pairs count by a 64-bit hash there, phrases by their text.
+No phrase can be more frequent than its rarest word, pair of neighbours or triple. A
+first pass counts the words, a second one the pairs of frequent words, a third one the
+triples of frequent pairs. The frequent ones of each are marked in a bitmap of fixed size
+(``MARKS`` bits), and edges end before they would hold one without a mark: few different
+edges are left. What shares a mark only costs time, so the counts are exact at any size;
+words, pairs and triples count by a 32-bit hash there, phrases by their text. Most pairs
+are rare, and there are nearly as many as words in the texts: their counts travel packed,
+in two to three bytes each.
 
 A-Z are lower-cased. Pieces end at ``. , ; : ! ?``, line ends, form feeds and the ends
 of the text; words at spaces and tabs. Null and empty texts hold no words, a null
@@ -32,10 +35,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geomart.llm.common import stored, table, work_folder
-from geomart.llm.text_arrays import Tally, mix, pieces, range_hashes, text_bytes
+from geomart.llm.text_arrays import Tally, mix, pieces, range_hashes, summed, text_bytes
 
 MARKS = 1 << 27
 PIECE_BYTES = 1 << 20
+HASH = np.uint64((1 << 32) - 1)
+RANGE_BITS = np.uint64(20)
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -55,13 +60,9 @@ class PieceWords:
     lang: np.ndarray
     key: np.ndarray
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next one."""
-        return mix(self.key[:-1] + mix(self.key[1:] + np.uint64(1)))
-
     def links(self, marked: np.ndarray) -> np.ndarray:
-        """Where a word and the next one are marked and stand in one piece."""
-        return marked[:-1] & marked[1:] & (self.piece[1:] == self.piece[:-1])
+        """Where a word (or the pair that begins there) and the next one are marked and stand in one piece."""
+        return marked[:-1] & marked[1:] & (self.piece[1:len(marked)] == self.piece[:len(marked)][:-1])
 
 
 def piece_words(texts: pa.Array, langs: pa.Array) -> PieceWords:
@@ -91,40 +92,72 @@ def _has_mark(marks, keys: np.ndarray) -> np.ndarray:
     return (np.frombuffer(marks.value, np.uint8)[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _count(word_marks=None):
-    """Counts of all words; with their marks given, of all pairs of marked words."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
+def packed(keys: np.ndarray, counts: np.ndarray, least: int) -> pa.RecordBatch:
+    """Counts of sorted 32-bit keys, one row for each range of keys.
+
+    Counts stop at ``least``, which is all that tells whether their sum reaches it. The
+    bytes of a range lie by their place in the number, so that compression removes all
+    but the lowest two of a key.
+    """
+    both = (np.minimum(counts, least).astype(np.uint64) << np.uint64(32)) | keys
+    part = (keys >> RANGE_BITS).astype(np.int32)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = [x.view(np.uint8).reshape(-1, 8).T.tobytes() for x in np.split(both, first[1:])] if len(first) else []
+    return pa.record_batch([pa.array(part[first]), pa.array(rows, pa.binary())], names=["part", "counts"])
+
+
+def frequent_keys(rows: pa.ChunkedArray, least: int) -> np.ndarray:
+    """The keys whose counts in the packed ``rows`` add up to ``least`` or more."""
+    both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint8).reshape(8, -1).T.ravel() for x in rows]).view(np.uint64)
+    keys, n = summed(both & HASH, both >> np.uint64(32))
+    return keys[n >= least]
 
-        def counted() -> pa.RecordBatch:
-            keys, n = tally.flush()
-            return pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
 
+def _stretches(words: PieceWords, marks: list) -> tuple[list[np.ndarray], np.ndarray]:
+    """Where the marked words, pairs and so on begin, one array for each of ``marks``; hashes of what is made of the last ones."""
+    found, possible, hashes = [], np.ones(len(words.key), bool), words.key
+    for size, mark in enumerate(marks, 1):
+        found.append(possible & _has_mark(mark, hashes))
+        possible = words.links(found[-1])
+        hashes = mix(hashes[:-1] + mix(words.key[size:] + np.uint64(1)))
+    return found, hashes[possible]
+
+
+def _count(least: int, marks: list):
+    """Packed counts of all words; with their marks given, of all pairs of marked words; with those too, of triples."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
         for part in pieces(batches, size=PIECE_BYTES):
             words = piece_words(part.column("text"), part.column("lang"))
-            tally.add(words.pairs()[words.links(_has_mark(word_marks, words.key))] if word_marks else words.key)
+            tally.add(_stretches(words, marks)[1] & HASH)
             if tally.full:
-                yield counted()
-        yield counted()
+                yield packed(*tally.flush(), least)
+        yield packed(*tally.flush(), least)
     return run
 
 
-def edges(words: PieceWords, marked: np.ndarray, linked: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, the place in ``text`` where its edge ends, and the number of words on it; none from an unmarked word."""
+def edges(words: PieceWords, marked: np.ndarray, linked: np.ndarray, longest: int,
+          onward: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, the place in ``text`` where its edge ends, and the number of words on it; none from an unmarked word.
+
+    ``onward`` tells where three words may stand on one edge: by default, wherever they are linked.
+    """
     here = np.arange(len(words.row))
-    halts = np.flatnonzero(~np.append(linked, False))
-    count = np.where(marked, np.minimum(longest, halts[np.searchsorted(halts, here)] - here + 1), 0)
+    onward = linked[:-1] & linked[1:] if onward is None else onward
+    halts = np.flatnonzero(~np.append(onward, [False, False]))
+    more = np.where(np.append(linked, False), halts[np.searchsorted(halts, here)] - here + 1, 0)
+    count = np.where(marked, np.minimum(longest, more + 1), 0)
     return np.where(marked, words.end[here + np.maximum(count, 1) - 1], words.start), count
 
 
-def _count_edges(word_marks, pair_marks, longest: int):
+def _count_edges(marks: list, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, size=PIECE_BYTES):
             words = piece_words(part.column("text"), part.column("lang"))
             if not len(words.row):
                 continue
-            marked = _has_mark(word_marks, words.key)
-            end, count = edges(words, marked, words.links(marked) & _has_mark(pair_marks, words.pairs()), longest)
+            marked, linked, *onward = _stretches(words, marks)[0]
+            end, count = edges(words, marked, linked, longest, *onward)
             _, some, n = np.unique(mix(range_hashes(words.text, words.start, end) + words.lang), return_index=True, return_counts=True)
             begin, size = words.start[some], end[some] - words.start[some]
             at = np.concatenate([[0], np.cumsum(size)])
@@ -158,12 +191,12 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5, text_col:
     spark, root = docs.sparkSession, work_folder(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
 
-    def frequent_marks(word_marks=None):
-        counts = texts.mapInArrow(_count(word_marks), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        return spark.sparkContext.broadcast(_marks(counts.where(F.col("n") >= least)))
-
-    words = frequent_marks()
-    graph = stored(texts.mapInArrow(_count_edges(words, frequent_marks(words), longest), "lang string, phrase string, words int, n long")
+    marks = []
+    for _ in range(3):
+        frequent = (texts.mapInArrow(_count(least, marks), "part int, counts binary").groupBy("part")
+                    .applyInArrow(lambda t: pa.table({"key": frequent_keys(t.column("counts"), least).view(np.int64)}), "key long"))
+        marks.append(spark.sparkContext.broadcast(_marks(frequent)))
+    graph = stored(texts.mapInArrow(_count_edges(marks, longest), "lang string, phrase string, words int, n long")
                    .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")), f"{root}/edges")
     nodes, found = None, []
     for size in range(longest, 0, -1):

@@ -6,8 +6,9 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from geomart.llm.collocations import collocations, edges, piece_words
+from geomart.llm.collocations import collocations, edges, frequent_keys, packed, piece_words
 from tests.llm.helpers import LOWER, ODD
 
 
@@ -62,3 +63,30 @@ def test_an_edge_ends_with_its_piece_and_before_what_has_no_mark():
     end, count = edges(w, marked, linked, 2)
     assert count.tolist() == [2, 2, 1, 1, 1, 0, 2, 1, 1]
     assert [w.text[a:b].tobytes().decode() for a, b in zip(w.start, end)] == ["a b", "b c", "c", "d", "e", "", "g h", "h", "i"]
+
+
+def test_an_edge_ends_before_a_rare_triple():
+    w = piece_words(pa.array(["a b c d e", "f g", "h"]), pa.array(["en"] * 3))
+    marked = np.ones(8, bool)
+    linked = w.links(marked)
+    onward = w.links(linked)
+    assert onward.tolist() == [True, True, True, False, False, False]
+    assert edges(w, marked, linked, 5)[1].tolist() == [5, 4, 3, 2, 1, 2, 1, 1]
+    onward[1] = False  # "b c d" is rare
+    assert edges(w, marked, linked, 5, onward)[1].tolist() == [3, 2, 3, 2, 1, 2, 1, 1]
+    one = piece_words(pa.array(["a"]), pa.array(["en"]))
+    assert edges(one, np.ones(1, bool), np.zeros(0, bool), 5)[1].tolist() == [1]
+
+
+def test_counts_of_rare_pairs_travel_in_few_bytes_and_add_up():
+    rng = np.random.default_rng(3)
+    parts = [np.unique(rng.integers(0, 1 << 32, 1_000_000, dtype=np.uint64)) for _ in range(2)]
+    often = parts[0][::1000]
+    parts[1] = np.union1d(parts[1], often)
+    rows = [packed(keys, np.where(np.isin(keys, often), 60, 1), 100) for keys in parts]
+    sizes = [len(pa.compress(b"".join(r.column("counts").to_pylist()), "lz4", asbytes=True)) for r in rows]
+    assert sum(sizes) < 3 * sum(map(len, parts))
+    table = pa.Table.from_batches(rows)
+    found = [frequent_keys(table.filter(pc.equal(table["part"], p))["counts"], 100) for p in table["part"].unique()]
+    assert np.array_equal(np.sort(np.concatenate(found)), often)
+    assert packed(often[:0], often[:0], 100).num_rows == 0
