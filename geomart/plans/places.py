@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomart.functions.text import compared_name
+from geomart.operators.responses import spread
 from geomart.plans.checks import text_defects
 from geomart.sources.tables import TableStore, read_flat
 from geomart.streaming.common import run_folder
@@ -58,10 +59,18 @@ def consolidated(rows: DataFrame) -> DataFrame:
         *key, "nome", "id_pai", ((F.col("nomes") > 1) | (F.coalesce("pais", F.lit(0)) > 1)).alias("conflito"), "linhas")
 
 
-def consolidate_places(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
-    """Consolidate the places of five landed tables and store them as the table ``lugares`` under ``root``."""
+def place_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows of the five landed tables as entidade, id, nome and id_pai, dealt over small tasks.
+
+    A file block holds millions of short rows: counted block by block, one task would keep them all in memory.
+    """
     rows = [read_flat(spark, tables, t).select(F.lit(t).alias("entidade"), F.col(i).alias("id"), F.col(n).alias("nome"), F.col(p).alias("id_pai"))
             for t, i, n, p in PLACES]
+    return spread(reduce(DataFrame.unionByName, rows))
+
+
+def consolidate_places(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Consolidate the places of five landed tables and store them as the table ``lugares`` under ``root``."""
     store = TableStore(spark, root or run_folder(spark, "lugares"))
-    store.write("lugares", consolidated(reduce(DataFrame.unionByName, rows)))
+    store.write("lugares", consolidated(place_rows(spark, tables)))
     return store.read("lugares")

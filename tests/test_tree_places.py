@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from geomart.operators.order import numbered
-from geomart.plans.places import PLACES, consolidate_places, consolidated, repaired
+from geomart.plans.places import PLACES, consolidate_places, consolidated, place_rows, repaired
 from geomart.plans.tree import LEVELS, POPULATION_ROLLUP_SQL, beneath, memberships, population_rollup, territory_tree
 from geomart.sources.tables import read_flat
 from tests.oracle import assert_same
@@ -117,3 +117,11 @@ def test_places_equal_a_plain_consolidation(spark, sf0001, scratch):
                ("m", 3, "JoÃ£o", 5), ("m", 3, "João", 5), ("m", 4, "x y", 9), ("m", 4, "x z", 9), ("m", 4, "x z", 9)]
     df = spark.createDataFrame(made_up, "entidade string, id long, nome string, id_pai long")
     assert {tuple(r) for r in consolidated(df).collect()} == set(by_hand(made_up))
+
+
+def test_no_task_counts_a_whole_file_of_places(spark, scratch):
+    for table, *columns in PLACES:
+        made_up = spark.range(0, 4000, 1, 1).select(*[F.col("id").cast("string" if "nome" in c else "long").alias(c) for c in columns])
+        made_up.write.parquet(f"{scratch}/{table}.parquet")
+    held = [r["count"] for r in place_rows(spark, scratch).groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(held) == 4000 * len(PLACES) and max(held) < 2000
