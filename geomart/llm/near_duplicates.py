@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geomart.llm.common import stored, table, work_folder
+from geomart.llm.common import remove_stored, stored, table, work_folder
 from geomart.llm.text_arrays import distinct, ngrams, pieces, words
 from geomart.operators.graph import connected_components
 
@@ -311,8 +311,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, percent: int = 85,
              .select("set_a", "set_b", "n_shingles", F.coalesce("group_id", "id").alias("component_id")))
     grouped = signed.where(~alone).join(found, ["set_a", "set_b", "n_shingles"]).select("id", "n_shingles", "component_id")
     single = signed.where(alone).select("id", "n_shingles", F.col("id").alias("component_id"))
-    return grouped.unionByName(single).select(F.col("id").alias(id_col), "n_shingles", "component_id",
-                                              F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    found = stored(grouped.unionByName(single), f"{root}/groups")
+    remove_stored(spark, root, keep=("groups",))
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id",
+                        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near duplicates and repeated passages against brute force."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import without_repeated_passages
 from geomart.llm.near_duplicates import near_duplicates
 from geomart.llm.repeated_passages import cut_repeats, without_repeats
+from geomart.session import shared_dir
 from tests.llm.helpers import ODD, documents, prose, words
 
 
@@ -129,3 +131,13 @@ def test_passages_of_more_than_fifty_words_are_cut(spark):
 def test_other_columns_stay(spark):
     docs = documents(spark, [(1, "a b"), (2, None)])
     assert without_repeats(docs).orderBy("doc_id").collect() == docs.fillna("", ["text"]).orderBy("doc_id").collect()
+
+
+@pytest.mark.parametrize("job, left", [(near_duplicates, ["groups"]), (cut_repeats, ["runs"])])
+def test_only_the_table_that_the_result_reads_stays_stored(spark, job, left):
+    shared = shared_dir(spark).removeprefix("file:")
+    before, text = set(os.listdir(shared)), prose(1, 120)
+    out = job(documents(spark, [(1, text), (2, text + " end"), (3, prose(2, 120)), (4, None)]))
+    new = [f for f in set(os.listdir(shared)) - before if f.startswith("llm-")]
+    assert sorted(name for f in new for name in os.listdir(f"{shared}/{f}") if not name.endswith(".crc")) == left
+    assert out.count() == 4
